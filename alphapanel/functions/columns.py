@@ -1,0 +1,37 @@
+"""Column expressions: code and date normalisation, NaN handling, safe ratios."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def normalize_code(c: str | Column) -> Column:
+    """Symbol or index code trimmed of surrounding spaces and upper-cased."""
+    return F.upper(F.trim(_col(c)))
+
+
+def parse_compact_date(c: str | Column) -> Column:
+    """Date from an 8-digit yyyyMMdd string naming a real calendar day, else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+
+
+def null_if_nan(c: str | Column) -> Column:
+    """NaN becomes NULL, so that every aggregate treats it as missing."""
+    return F.nanvl(_col(c), F.lit(None).cast("double"))
+
+
+def ratio(numerator: str | Column, denominator: str | Column) -> Column:
+    """numerator / denominator; NULL when either is NULL or the denominator is 0."""
+    n, d = _col(numerator), _col(denominator)
+    return F.when(d != 0, n / d)
+
+
+def month_end(c: str | Column) -> Column:
+    """Calendar month end of a date."""
+    return F.last_day(_col(c))
