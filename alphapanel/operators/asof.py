@@ -1,19 +1,18 @@
 """Backward as-of lookups: the latest reference date on or before each probe date.
 
-Spark has no as-of join in the DataFrame API, so the lookup is written as a
-union of probes and reference dates followed by a running ``last`` over a window
-ordered by date, with reference rows sorting before probes on equal dates.
-Partitioned by a key (a symbol) this is one sort per key; for a market-wide
-calendar the window is unpartitioned, which is bounded by the number of
-distinct dates, never by the number of rows.
+Spark has no as-of join in the DataFrame API, so the lookup is a union of probes
+and reference dates followed by a running ``last`` over a window ordered by
+date, with reference rows sorting before probes on equal dates. Partitioned by a
+key (a symbol) this is one sort per key; for a market-wide calendar the window
+is unpartitioned, which is bounded by the number of distinct dates, never by
+the number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def asof_backward(probes: DataFrame, reference: DataFrame, probe_date: str, ref_date: str,
@@ -23,28 +22,15 @@ def asof_backward(probes: DataFrame, reference: DataFrame, probe_date: str, ref_
     ``probes`` rows are kept one for one; NULL when no reference date precedes.
     """
     keys = list(keys)
-    ref = reference.select(*keys, F.col(ref_date).alias("_d")).distinct()
-    probe_cols = probes.columns
-    p = probes.select(*[F.col(c) for c in probe_cols], F.col(probe_date).alias("_d"),
-                      F.lit(1).alias("_side"), F.lit(None).cast("date").alias("_ref"))
-    r_cols = [F.lit(None).cast(probes.schema[c].dataType).alias(c) if c not in keys else F.col(c)
-              for c in probe_cols]
-    r = ref.select(*r_cols, "_d", F.lit(0).alias("_side"), F.col("_d").alias("_ref"))
-    w = Window.orderBy("_d", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if keys:
-        w = Window.partitionBy(*keys).orderBy("_d", "_side").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-    both = p.unionByName(r).withColumn(out, F.last("_ref", ignorenulls=True).over(w))
-    return both.filter(F.col("_side") == 1).select(*probe_cols, out)
-
-
-def date_floor_map(calendar: DataFrame, date: str, first: str, last: str) -> DataFrame:
-    """Map every calendar day in [first, last] to the latest calendar date on or before it.
-
-    ``calendar`` holds distinct dates; ``first``/``last`` are date literals. The
-    result has at most one row per day of the range, a bounded table that is
-    safe to broadcast into equi-joins on the day.
-    """
-    days = calendar.sparkSession.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("day"))
-    return asof_backward(days, calendar.select(F.col(date).alias("_cal")), "day", "_cal", "floor")
+    pcols = probes.columns
+    types = {f.name: f.dataType.simpleString() for f in probes.schema.fields}
+    ref_select = ", ".join([*(f"CAST(NULL AS {types[c]}) AS {c}" if c not in keys else c for c in pcols)])
+    part = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    text = (
+        f"WITH both AS ("
+        f"SELECT {', '.join(pcols)}, {probe_date} AS _d, 1 AS _side, CAST(NULL AS DATE) AS _ref FROM {{p}} "
+        f"UNION ALL SELECT {ref_select}, _d, 0 AS _side, _d AS _ref FROM "
+        f"(SELECT DISTINCT {', '.join([*keys, f'{ref_date} AS _d'])} FROM {{r}})) "
+        f"SELECT {', '.join(pcols)}, {out} FROM (SELECT *, last(_ref, true) OVER ({part}ORDER BY _d, _side "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {out} FROM both) WHERE _side = 1")
+    return probes.sparkSession.sql(text, p=probes, r=reference)

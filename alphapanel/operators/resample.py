@@ -5,64 +5,61 @@ of its last date, optionally extended. Each value column independently takes its
 last non-null value within the month and then carries forward without limit, so
 one monthly row can mix values of different days.
 
-Physical plan: the input is expected clustered by the symbol key. The month
-aggregation, the per-symbol bounds, the spine join and the forward-fill window
-all reuse that clustering, so resampling adds no shuffle of its own.
+Physical plan: the input is clustered by the symbol key once (a REPARTITION
+hint); the month aggregation, the per-symbol bounds, the spine join and the
+forward-fill window all reuse that clustering, so resampling adds no further
+shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from alphapanel.functions.expressions import cumulative
 
-def month_spine(bounds: DataFrame, key: str, first: str, last: str,
-                extend_months: int = 0, out: str = "month_end") -> DataFrame:
-    """One row per key and calendar month end between two dates of that key."""
-    start = F.trunc(F.col(first), "month")
-    stop = F.add_months(F.trunc(F.col(last), "month"), extend_months)
-    months = F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
-    return bounds.select(key, months.alias("_month")).select(key, F.last_day("_month").alias(out))
 
+def spine_sql(bounds: str, key: str, first: str, last: str, extend_months: int = 0,
+              out: str = "month_end") -> str:
+    """SELECT of one row per key and calendar month end between two dates of that key."""
+    return (f"SELECT {key}, last_day(_m) AS {out} FROM {bounds} LATERAL VIEW "
+            f"explode(sequence(trunc({first}, 'MM'), add_months(trunc({last}, 'MM'), {extend_months}), "
+            f"INTERVAL 1 MONTH)) _s AS _m")
 
-def forward_fill(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
-    """Carry each column's last non-null value forward within a key, without limit."""
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
 
-
-def last_non_null_in_month(df: DataFrame, key: str, date: str, columns: Sequence[str],
-                           order: Sequence[str | Column] | None = None,
-                           out: str = "month_end") -> DataFrame:
-    """Per key and month: each column's value on the latest row where it is non-null.
+def resample_monthly(df: DataFrame, key: str, date: str, columns: Sequence[str],
+                     order: Sequence[str] | None = None, extend_months: int = 0,
+                     out: str = "month_end", cluster: bool = True) -> DataFrame:
+    """Gap-free monthly series per key: last non-null value per column, then forward fill.
 
     ``order`` ranks rows within a month (default: the date); extra entries break
     ties, e.g. a delivery sequence number for restated statements.
+    ``extend_months`` lengthens each key's grid past the month of its last date.
     """
-    rank = F.struct(*(order or [date]))
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in columns]
-    return df.groupBy(key, F.last_day(F.col(date)).alias(out)).agg(*aggs)
-
-
-def resample_monthly(df: DataFrame, key: str, date: str, columns: Sequence[str],
-                     order: Sequence[str | Column] | None = None,
-                     extend_months: int = 0, out: str = "month_end") -> DataFrame:
-    """Gap-free monthly series per key: last non-null per column, then forward fill.
-
-    ``extend_months`` lengthens each key's grid past the month of its last date;
-    the extra months carry the last values forward.
-    """
-    monthly = last_non_null_in_month(df, key, date, columns, order, out)
-    bounds = df.groupBy(key).agg(F.min(date).alias("_first"), F.max(date).alias("_last"))
-    spine = month_spine(bounds, key, "_first", "_last", extend_months, out)
-    grid = spine.join(monthly, [key, out], "left")
-    return forward_fill(grid, key, out, columns).select(key, out, *columns)
+    rank = f"struct({', '.join(order or [date])})"
+    aggs = ", ".join(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN {rank} END) AS {c}" for c in columns)
+    fills = ", ".join(f"last(m.{c}, true) {cumulative('s.' + key, 's.' + out)} AS {c}" for c in columns)
+    hint = f"/*+ REPARTITION({key}) */" if cluster else ""
+    text = (
+        f"WITH src AS (SELECT {hint} * FROM {{src}}), "
+        f"m AS (SELECT {key}, last_day({date}) AS {out}, {aggs} FROM src GROUP BY {key}, last_day({date})), "
+        f"b AS (SELECT {key}, min({date}) AS _f, max({date}) AS _l FROM src GROUP BY {key}), "
+        f"s AS ({spine_sql('b', key, '_f', '_l', extend_months, out)}) "
+        f"SELECT s.{key}, s.{out}, {fills} FROM s LEFT JOIN m ON s.{key} = m.{key} AND s.{out} = m.{out}")
+    return df.sparkSession.sql(text, src=df)
 
 
 def month_grid(df: DataFrame, key: str, date: str, extend_months: int = 0,
                out: str = "month_end") -> DataFrame:
     """Only the month grid of each key: the months a table covers, gaps included."""
-    bounds = df.groupBy(key).agg(F.min(date).alias("_first"), F.max(date).alias("_last"))
-    return month_spine(bounds, key, "_first", "_last", extend_months, out)
+    text = (f"WITH b AS (SELECT {key}, min({date}) AS _f, max({date}) AS _l FROM {{src}} GROUP BY {key}) "
+            f"{spine_sql('b', key, '_f', '_l', extend_months, out)}")
+    return df.sparkSession.sql(text, src=df)
+
+
+def forward_fill(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """Carry each column's last non-null value forward within a key, without limit."""
+    fills = ", ".join(f"last({c}, true) {cumulative(key, order)} AS {c}" for c in columns)
+    rest = ", ".join(c for c in df.columns if c not in columns)
+    return df.sparkSession.sql(f"SELECT {rest}, {fills} FROM {{src}}", src=df)

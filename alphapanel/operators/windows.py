@@ -1,27 +1,17 @@
-"""Rolling and positional window expressions over each symbol's ordered rows."""
+"""Rolling and positional window expressions over each symbol's ordered rows, as SQL text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
+from alphapanel.functions.expressions import trailing
 
 
-def ordered(key: str, order: str) -> WindowSpec:
-    return Window.partitionBy(key).orderBy(order)
-
-
-def trailing(key: str, order: str, n: int) -> WindowSpec:
-    """Frame of the current row and the n - 1 rows before it."""
-    return ordered(key, order).rowsBetween(-(n - 1), Window.currentRow)
-
-
-def full_frame_mean(c: str, key: str, order: str, n: int) -> Column:
+def full_frame_mean(c: str, key: str, order: str, n: int) -> str:
     """Mean over the trailing n rows, NULL until the frame holds n values."""
     w = trailing(key, order, n)
-    return F.when(F.count(F.col(c)).over(w) == n, F.avg(c).over(w))
+    return f"CASE WHEN count({c}) {w} = {n} THEN avg({c}) {w} END"
 
 
-def full_frame_stddev(c: str, key: str, order: str, n: int) -> Column:
+def full_frame_stddev(c: str, key: str, order: str, n: int) -> str:
     """Sample standard deviation over the trailing n rows, NULL until the frame is full."""
     w = trailing(key, order, n)
-    return F.when(F.count(F.col(c)).over(w) == n, F.stddev_samp(c).over(w))
+    return f"CASE WHEN count({c}) {w} = {n} THEN stddev_samp({c}) {w} END"

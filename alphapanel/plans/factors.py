@@ -23,15 +23,14 @@ All windows are partitioned by ts_code, the partitioning the panel already has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from alphapanel.functions.columns import ratio
-from alphapanel.operators.windows import full_frame_mean, full_frame_stddev, ordered, trailing
+from alphapanel.functions.expressions import div
+from alphapanel.operators.asof import asof_backward
+from alphapanel.operators.windows import full_frame_mean, full_frame_stddev
 from alphapanel.plans import ingest, monthly
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.plans.monthly import MonthlyTables
-from alphapanel.plans.sqltext import div
 from alphapanel.session import tune
 from alphapanel.sources.store import TableStore
 
@@ -59,57 +58,56 @@ FACTOR_DOUBLE_COLUMNS = [c for c in FACTOR_PANEL_COLUMNS if c not in ("trade_dat
 MA_WINDOWS = (3, 6, 9, 12)
 VOLATILITY_WINDOW = 24
 RSI_WINDOW = 14
+KEY, ORDER = "ts_code", "month_end"
+_W = f"OVER (PARTITION BY {KEY} ORDER BY {ORDER})"
 
 
 # ---------------------------------------------------------------- panel
 
 def align_panel(tables: MonthlyTables) -> DataFrame:
-    """Nine-way inner alignment on (ts_code, month_end); the first table wins shared names."""
-    key = ["ts_code", "month_end"]
-    panel = tables.quotes().select(*key, "close")
-    panel = panel.join(tables.daily_basic().select(*key, *[c for c in monthly.MONTHLY_BASIC_COLUMNS
-                                                           if c in PANEL_COLUMNS and c != "close"]), key)
-    for t in ("price_limits", "adj_factors", "money_flows"):
-        panel = panel.join(tables.aux(t), key, "left_semi")
-    panel = panel.join(tables.fin_indicators(), key)
-    panel = panel.join(tables.income(), key)
-    panel = panel.join(tables.balance(), key)
-    panel = panel.join(tables.aux("cash_flows"), key, "left_semi")
-    return panel.select(*key, *PANEL_COLUMNS)
+    """Nine-way inner alignment on (ts_code, month_end); the first table wins shared names.
+
+    The four tables that supply no column are semi-joins: they only remove months.
+    """
+    frames = {"q": tables.quotes(), "b": tables.daily_basic(), "pl": tables.aux("price_limits"),
+              "af": tables.aux("adj_factors"), "mf": tables.aux("money_flows"), "f": tables.fin_indicators(),
+              "i": tables.income(), "bs": tables.balance(), "cf": tables.aux("cash_flows")}
+    owner = {"close": "q"}
+    for alias, names in (("b", ["pe", "pe_ttm", "pb", "ps_ttm", "dv_ratio"]), ("f", monthly.MONTHLY_FIN_COLUMNS),
+                         ("i", monthly.MONTHLY_INCOME_COLUMNS), ("bs", monthly.MONTHLY_BALANCE_COLUMNS)):
+        owner.update({c: alias for c in names})
+    select = ", ".join(f"{owner[c]}.{c}" for c in PANEL_COLUMNS)
+
+    def on(alias: str) -> str:
+        return f"{alias}.ts_code = q.ts_code AND {alias}.month_end = q.month_end"
+
+    text = (f"SELECT q.ts_code, q.month_end, {select} FROM {{q}} q "
+            + " ".join(f"JOIN {{{a}}} {a} ON {on(a)}" for a in ("b", "f", "i", "bs"))
+            + " " + " ".join(f"LEFT SEMI JOIN {{{a}}} {a} ON {on(a)}" for a in ("pl", "af", "mf", "cf")))
+    return tables.inputs.spark.sql(text, **frames)
 
 
 def panel_of(spark: SparkSession, input_dir: str, index_code: str = ingest.MAIN_INDEX,
              inputs: CuratedInputs | None = None) -> DataFrame:
     inputs = inputs or CuratedInputs(spark, input_dir)
-    members = inputs.table("index_members")
-    symbols = ingest.universe(members, index_code)
+    symbols = ingest.universe(inputs.table("index_members"), index_code)
     return align_panel(MonthlyTables(inputs, symbols))
 
 
-# ---------------------------------------------------------------- factor expressions
+# ---------------------------------------------------------------- factor expressions (SQL text)
 
-def value_exprs() -> dict[str, Column]:
-    return {
-        "ep": ratio(F.lit(1.0), "pe"),
-        "ep_cut": ratio(F.lit(1.0), "pe_ttm"),
-        "bp": ratio(F.lit(1.0), "pb"),
-        "sp": ratio(F.lit(1.0), "ps_ttm"),
-        "dp": F.col("dv_ratio"),
-        "g_pe": F.col("netprofit_yoy") * F.col("pe"),
-    }
+def value_exprs() -> dict[str, str]:
+    return {"ep": div("1.0", "pe"), "ep_cut": div("1.0", "pe_ttm"), "bp": div("1.0", "pb"),
+            "sp": div("1.0", "ps_ttm"), "dp": "dv_ratio", "g_pe": "netprofit_yoy * pe"}
 
 
-def _any_null(trigger: str, key: str = "ts_code") -> Column:
-    """True in every row of a symbol whose ``trigger`` is NULL in any of its rows."""
-    return F.max(F.col(trigger).isNull().cast("int")).over(Window.partitionBy(key)) == 1
+def _fallback(primary: str, fallback: str, trigger: str, mode: str) -> str:
+    switch = (f"max(CAST({trigger} IS NULL AS INT)) OVER (PARTITION BY {KEY}) = 1" if mode == "series"
+              else f"{trigger} IS NULL")
+    return f"CASE WHEN {switch} THEN {fallback} ELSE {primary} END"
 
 
-def _fallback(primary: str, fallback: Column, trigger: str, mode: str) -> Column:
-    switch = _any_null(trigger) if mode == "series" else F.col(trigger).isNull()
-    return F.when(switch, fallback).otherwise(F.col(primary))
-
-
-def fundamental_exprs(mode: str = "series", corrected: bool = False) -> dict[str, Column]:
+def fundamental_exprs(mode: str = "series", corrected: bool = False) -> dict[str, str]:
     """roe, roa, current_ratio, margins and debt ratios with their fallbacks.
 
     ``mode`` is "series" (a trigger NULL anywhere switches the symbol's whole
@@ -117,98 +115,79 @@ def fundamental_exprs(mode: str = "series", corrected: bool = False) -> dict[str
     switch on its own NULLs, uses current assets over current liabilities and
     expresses the fallbacks of percent ratios in percent.
     """
-    pct = 100.0 if corrected else 1.0
-    equity = F.col("total_assets") - F.col("total_liab")
-    current = (ratio("total_cur_assets", "total_cur_liab") if corrected
-               else ratio("total_cur_liab", "total_cur_assets"))
+    pct = "100.0 * " if corrected else ""
+    equity = "total_assets - total_liab"
+    current = div("total_cur_assets", "total_cur_liab") if corrected else div("total_cur_liab", "total_cur_assets")
     return {
-        "roe": _fallback("roe", ratio("n_income", equity) * pct, "roe" if corrected else "roa", mode),
-        "roa": _fallback("roa", ratio("n_income", "total_assets") * pct, "roa", mode),
+        "roe": _fallback("roe", pct + div("n_income", equity), "roe" if corrected else "roa", mode),
+        "roa": _fallback("roa", pct + div("n_income", "total_assets"), "roa", mode),
         "current_ratio": _fallback("current_ratio", current, "current_ratio", mode),
-        "grossprofit_margin": _fallback("grossprofit_margin", ratio("operate_profit", "revenue") * pct,
+        "grossprofit_margin": _fallback("grossprofit_margin", pct + div("operate_profit", "revenue"),
                                         "grossprofit_margin", mode),
-        "netprofit_margin": _fallback("netprofit_margin", ratio("n_income", "revenue") * pct,
-                                      "netprofit_margin", mode),
-        "debt_ratio": _fallback("debt_to_assets", ratio("total_liab", "total_assets") * pct,
-                                "debt_to_assets", mode),
-        "debt_to_equity_ratio": _fallback("debt_to_eqt", ratio("total_liab", equity), "debt_to_eqt", mode),
+        "netprofit_margin": _fallback("netprofit_margin", pct + div("n_income", "revenue"), "netprofit_margin",
+                                      mode),
+        "debt_ratio": _fallback("debt_to_assets", pct + div("total_liab", "total_assets"), "debt_to_assets", mode),
+        "debt_to_equity_ratio": _fallback("debt_to_eqt", div("total_liab", equity), "debt_to_eqt", mode),
     }
 
 
-def growth_exprs() -> dict[str, Column]:
+def growth_exprs() -> dict[str, str]:
     f = fundamental_exprs()
-    return {"netprofit_yoy": F.col("netprofit_yoy"), "eps_yoy": F.col("basic_eps_yoy"),
-            "roe": f["roe"], "roa": f["roa"]}
+    return {"netprofit_yoy": "netprofit_yoy", "eps_yoy": "basic_eps_yoy", "roe": f["roe"], "roa": f["roa"]}
 
 
-def financial_exprs() -> dict[str, Column]:
+def financial_exprs() -> dict[str, str]:
     f = fundamental_exprs()
-    return {"total_assets": F.col("total_assets"), "total_liabilities": F.col("total_liab"),
-            "equity": F.col("total_assets") - F.col("total_liab"), "current_ratio": f["current_ratio"],
+    return {"total_assets": "total_assets", "total_liabilities": "total_liab",
+            "equity": "total_assets - total_liab", "current_ratio": f["current_ratio"],
             "grossprofit_margin": f["grossprofit_margin"], "netprofit_margin": f["netprofit_margin"]}
 
 
-def leverage_exprs() -> dict[str, Column]:
+def leverage_exprs() -> dict[str, str]:
     f = fundamental_exprs()
     return {"debt_ratio": f["debt_ratio"], "debt_to_equity_ratio": f["debt_to_equity_ratio"]}
 
 
-def technical_exprs(key: str = "ts_code", order: str = "month_end", price: str = "close") -> dict[str, Column]:
-    w = ordered(key, order)
-    prev = F.lag(price).over(w)
-    exprs: dict[str, Column] = {f"ma{n}": full_frame_mean(price, key, order, n) for n in MA_WINDOWS}
-    exprs["momentum"] = F.col(price) - prev
-    exprs["volatility"] = full_frame_stddev(price, key, order, VOLATILITY_WINDOW)
-    return exprs
+def label_exprs(price: str = "close") -> dict[str, str]:
+    nxt, prev = f"lead({price}) {_W}", f"lag({price}) {_W}"
+    return {"predict_value": div(f"100.0 * ({nxt} - {price})", price),
+            "shift_predict_value": div(f"100.0 * ({price} - {prev})", prev)}
 
 
-def rsi_expr(key: str = "ts_code", order: str = "month_end", price: str = "close") -> Column:
-    """RSI with simple means: 100 * gains / (gains + losses) over the trailing 14 rows.
-
-    The first row's change counts as 0; NULL in the first 13 rows and when the
-    frame has neither gains nor losses.
-    """
-    w = ordered(key, order)
-    d = F.coalesce(F.col(price) - F.lag(price).over(w), F.when(F.row_number().over(w) == 1, F.lit(0.0)))
-    frame = trailing(key, order, RSI_WINDOW)
-    gains = F.sum(F.greatest(d, F.lit(0.0))).over(frame)
-    losses = F.sum(F.greatest(-d, F.lit(0.0))).over(frame)
-    full = F.row_number().over(w) >= RSI_WINDOW
-    return F.when(full & ((gains + losses) != 0), 100.0 * gains / (gains + losses))
-
-
-def label_exprs(key: str = "ts_code", order: str = "month_end", price: str = "close") -> dict[str, Column]:
-    w = ordered(key, order)
-    nxt, prev = F.lead(price).over(w), F.lag(price).over(w)
-    return {
-        "predict_value": ratio(100.0 * (nxt - F.col(price)), F.col(price)),
-        "shift_predict_value": ratio(100.0 * (F.col(price) - prev), prev),
-    }
-
-
-def with_technicals(panel: DataFrame) -> DataFrame:
-    """Add the technical factors; the flags compare moving averages already computed."""
-    df = panel.withColumns({**technical_exprs(), "rsi": rsi_expr()})
-    return df.withColumns({
-        "ma3_cross_ma9": F.when(F.col("ma3") > F.col("ma9"), 1).otherwise(0).cast("int"),
-        "ma3_cross_ma12": F.when(F.col("ma3") > F.col("ma12"), 1).otherwise(0).cast("int"),
-    })
+def technicals_sql(src: str = "{src}", price: str = "close") -> str:
+    """SELECT adding the technical factors (and helper columns _d, _g, _l, _rn)."""
+    ma = ", ".join(f"{full_frame_mean(price, KEY, ORDER, n)} AS ma{n}" for n in MA_WINDOWS)
+    vol = full_frame_stddev(price, KEY, ORDER, VOLATILITY_WINDOW)
+    rsi_frame = f"OVER (PARTITION BY {KEY} ORDER BY {ORDER} ROWS BETWEEN {RSI_WINDOW - 1} PRECEDING AND CURRENT ROW)"
+    step = (f"SELECT *, coalesce({price} - lag({price}) {_W}, CASE WHEN row_number() {_W} = 1 THEN 0.0 END) AS _d "
+            f"FROM {src}")
+    sums = (f"SELECT *, sum(greatest(_d, 0.0)) {rsi_frame} AS _g, sum(greatest(-_d, 0.0)) {rsi_frame} AS _l, "
+            f"row_number() {_W} AS _rn FROM ({step})")
+    tech = (f"SELECT *, {ma}, {price} - lag({price}) {_W} AS momentum, {vol} AS volatility, "
+            f"CASE WHEN _rn >= {RSI_WINDOW} AND _g + _l <> 0 THEN 100.0 * _g / (_g + _l) END AS rsi FROM ({sums})")
+    flags = ", ".join(f"CAST(CASE WHEN ma3 > ma{n} THEN 1 ELSE 0 END AS INT) AS ma3_cross_ma{n}" for n in (9, 12))
+    return f"SELECT * EXCEPT (_d, _g, _l, _rn), {flags} FROM ({tech})"
 
 
 def factor_panel_of(panel: DataFrame) -> DataFrame:
     """The 32-column factor panel, in modelling column order."""
-    df = with_technicals(panel).withColumns(label_exprs())
-    exprs = {**value_exprs(), **growth_exprs(), **financial_exprs(), **leverage_exprs()}
-    df = df.select("*", *[e.alias(f"_f_{n}") for n, e in exprs.items()])
-    cols = []
+    exprs = {**value_exprs(), **growth_exprs(), **financial_exprs(), **leverage_exprs(), **label_exprs()}
+    computed = ", ".join(f"{e} AS _f_{n}" for n, e in exprs.items())
+    final = []
     for c in FACTOR_PANEL_COLUMNS:
         if c == "trade_date":
-            cols.append(F.col("month_end").alias("trade_date"))
-        elif f"_f_{c}" in df.columns:
-            cols.append(F.col(f"_f_{c}").alias(c))
+            final.append("month_end AS trade_date")
+        elif c in exprs:
+            final.append(f"_f_{c} AS {c}")
         else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+            final.append(c)
+    text = f"SELECT {', '.join(final)} FROM (SELECT *, {computed} FROM ({technicals_sql()}))"
+    return panel.sparkSession.sql(text, src=panel)
+
+
+def select_exprs(panel: DataFrame, exprs: dict[str, str], columns: list[str]) -> DataFrame:
+    items = ", ".join(f"{exprs[c]} AS {c}" for c in columns)
+    return panel.sparkSession.sql(f"SELECT ts_code, month_end, {items} FROM {{src}}", src=panel)
 
 
 # ---------------------------------------------------------------- jobs and queries
@@ -222,8 +201,7 @@ def monthly_panel(spark: SparkSession, input_dir: str) -> DataFrame:
 def _family(name: str, exprs_of, columns: list[str]):
     def query(spark: SparkSession, input_dir: str) -> DataFrame:
         tune(spark)
-        exprs = exprs_of()
-        return panel_of(spark, input_dir).select("ts_code", "month_end", *[exprs[c].alias(c) for c in columns])
+        return select_exprs(panel_of(spark, input_dir), exprs_of(), columns)
     query.__name__ = name
     return query
 
@@ -242,35 +220,36 @@ fundamental_factors_row_fallback.__doc__ = "Fundamental factors whose fallbacks
 fundamental_factors_corrected = _family("fundamental_factors_corrected",
                                         lambda: fundamental_exprs("series", corrected=True), FUNDAMENTAL_COLUMNS)
 fundamental_factors_corrected.__doc__ = "Fundamental factors with corrected triggers, ratios and units."
+return_labels = _family("return_labels", label_exprs, LABEL_COLUMNS)
+return_labels.__doc__ = "Forward (the training label) and trailing one-row returns in percent of raw close."
 
 
 def technical_factors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Moving averages, momentum, volatility, RSI and state flags per panel row."""
     tune(spark)
-    return with_technicals(panel_of(spark, input_dir)).select("ts_code", "month_end", *TECHNICAL_COLUMNS)
-
-
-def return_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Forward (the training label) and trailing one-row returns in percent of raw close."""
-    tune(spark)
-    return panel_of(spark, input_dir).select("ts_code", "month_end", *[
-        e.alias(n) for n, e in label_exprs().items()])
+    panel = panel_of(spark, input_dir)
+    return spark.sql(f"SELECT ts_code, month_end, {', '.join(TECHNICAL_COLUMNS)} FROM ({technicals_sql()})",
+                     src=panel)
 
 
 def adjusted_return_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Forward and trailing returns on closes scaled by the cumulative adjustment factor."""
-    from alphapanel.operators.asof import asof_backward
+    """Forward and trailing returns on closes scaled by the cumulative adjustment factor.
 
+    Each panel month takes the symbol's adjustment factor on its latest trade
+    date on or before the month end: a per-symbol as-of lookup.
+    """
     tune(spark)
     inputs = CuratedInputs(spark, input_dir)
-    panel = panel_of(spark, input_dir, inputs=inputs).select("ts_code", "month_end", "close")
-    adj = inputs.table("adj_factors").join(panel.select("ts_code").distinct(), "ts_code", "left_semi")
+    panel = spark.sql("SELECT ts_code, month_end, close FROM {src}", src=panel_of(spark, input_dir, inputs=inputs))
+    adj = spark.sql("SELECT * FROM {a} LEFT SEMI JOIN (SELECT DISTINCT ts_code FROM {p}) USING (ts_code)",
+                    a=inputs.table("adj_factors"), p=panel)
     snapped = asof_backward(panel, adj, "month_end", "trade_date", "_adj_date", keys=["ts_code"])
-    priced = snapped.join(adj.select("ts_code", F.col("trade_date").alias("_adj_date"), "adj_factor"),
-                          ["ts_code", "_adj_date"], "left")
-    df = priced.withColumn("adj_close", F.col("close") * F.col("adj_factor"))
-    labels = label_exprs(price="adj_close")
-    return df.select("ts_code", "month_end", "adj_close", *[e.alias(n) for n, e in labels.items()])
+    labels = label_exprs("adj_close")
+    text = (f"SELECT ts_code, month_end, adj_close, {labels['predict_value']} AS predict_value, "
+            f"{labels['shift_predict_value']} AS shift_predict_value FROM ("
+            "SELECT s.ts_code, s.month_end, s.close * a.adj_factor AS adj_close FROM {s} s LEFT JOIN {a} a "
+            "ON a.ts_code = s.ts_code AND a.trade_date = s._adj_date)")
+    return spark.sql(text, s=snapped, a=adj)
 
 
 def factor_panel(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -282,7 +261,8 @@ def factor_panel(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def write_factor_panel(store: TableStore, panel: DataFrame, name: str = "factor_panel") -> DataFrame:
     """Persist a factor panel clustered and sorted by symbol and date."""
-    out = panel.repartition("ts_code").sortWithinPartitions("ts_code", "trade_date")
+    out = panel.sparkSession.sql(
+        "SELECT /*+ REPARTITION(ts_code) */ * FROM {src} SORT BY ts_code, trade_date", src=panel)
     return store.write(out, name)
 
 
@@ -295,13 +275,13 @@ def factor_panel_by_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tune(spark)
     inputs = CuratedInputs(spark, input_dir)
-    members = inputs.table("index_members")
-    period = F.col("trade_date").between(F.to_date(F.lit(ingest.STUDY_START)), F.to_date(F.lit(ingest.STUDY_END)))
-    membership = members.filter(period).select("index_code", "ts_code").distinct()
-    symbols = membership.select("ts_code").distinct()
-    factors = factor_panel_of(align_panel(MonthlyTables(inputs, symbols)))
-    joined = factors.join(membership, "ts_code")
-    return joined.select("index_code", *FACTOR_PANEL_COLUMNS)
+    membership = spark.sql(
+        f"SELECT DISTINCT index_code, ts_code FROM {{m}} WHERE trade_date BETWEEN DATE '{ingest.STUDY_START}' "
+        f"AND DATE '{ingest.STUDY_END}'", m=inputs.table("index_members"))
+    symbols = spark.sql("SELECT DISTINCT ts_code FROM {m}", m=membership)
+    panel = factor_panel_of(align_panel(MonthlyTables(inputs, symbols)))
+    return spark.sql(f"SELECT m.index_code, {', '.join('f.' + c for c in FACTOR_PANEL_COLUMNS)} "
+                     "FROM {f} f JOIN {m} m ON f.ts_code = m.ts_code", f=panel, m=membership)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -346,11 +326,11 @@ def _fb_sql(primary: str, fallback: str, trigger: str) -> str:
     return f"CASE WHEN {_any_null_sql(trigger)} THEN {fallback} ELSE {primary} END"
 
 
-_W = "OVER (PARTITION BY ts_code ORDER BY month_end"
+_DW = "OVER (PARTITION BY ts_code ORDER BY month_end"
 
 
 def _ma_sql(n: int) -> str:
-    frame = f"{_W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    frame = f"{_DW} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
     return f"CASE WHEN count(close) {frame} = {n} THEN avg(close) {frame} END"
 
 
@@ -367,18 +347,18 @@ FACTOR_EXPRESSIONS_SQL = {
     "debt_ratio": _fb_sql("debt_to_assets", div("total_liab", "total_assets"), "debt_to_assets"),
     "debt_to_equity_ratio": _fb_sql("debt_to_eqt", div("total_liab", "total_assets - total_liab"), "debt_to_eqt"),
     "ma3": _ma_sql(3), "ma6": _ma_sql(6), "ma9": _ma_sql(9), "ma12": _ma_sql(12),
-    "momentum": f"close - lag(close) {_W})",
-    "volatility": (f"CASE WHEN count(close) {_W} ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) = 24 "
-                   f"THEN stddev_samp(close) {_W} ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) END"),
-    "predict_value": div(f"100.0 * (lead(close) {_W}) - close)", "close"),
-    "shift_predict_value": div(f"100.0 * (close - lag(close) {_W}))", f"lag(close) {_W})"),
+    "momentum": f"close - lag(close) {_DW})",
+    "volatility": (f"CASE WHEN count(close) {_DW} ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) = 24 "
+                   f"THEN stddev_samp(close) {_DW} ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) END"),
+    "predict_value": div(f"100.0 * (lead(close) {_DW}) - close)", "close"),
+    "shift_predict_value": div(f"100.0 * (close - lag(close) {_DW}))", f"lag(close) {_DW})"),
 }
 
 _RSI_SQL = (
-    f"SELECT *, CASE WHEN row_number() {_W}) >= 14 AND g + l <> 0 THEN 100.0 * g / (g + l) END AS rsi FROM ("
-    f"SELECT *, sum(greatest(d, 0.0)) {_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g, "
-    f"sum(greatest(-d, 0.0)) {_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l FROM ("
-    f"SELECT *, coalesce(close - lag(close) {_W}), 0.0) AS d FROM panel) x) y")
+    f"SELECT *, CASE WHEN row_number() {_DW}) >= 14 AND g + l <> 0 THEN 100.0 * g / (g + l) END AS rsi FROM ("
+    f"SELECT *, sum(greatest(d, 0.0)) {_DW} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g, "
+    f"sum(greatest(-d, 0.0)) {_DW} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l FROM ("
+    f"SELECT *, coalesce(close - lag(close) {_DW}), 0.0) AS d FROM panel) x) y")
 
 
 def factor_panel_sql(panel_sql: str) -> str:
@@ -444,8 +424,8 @@ ADJUSTED_RETURN_LABELS_SQL = (
     "p AS (SELECT panel.ts_code, panel.month_end, panel.close * (SELECT arg_max(a.adj_factor, a.trade_date) "
     "FROM adj a WHERE a.ts_code = panel.ts_code AND a.trade_date <= panel.month_end) AS adj_close FROM panel) "
     f"SELECT ts_code, month_end, adj_close, "
-    f"{div(f'100.0 * (lead(adj_close) {_W}) - adj_close)', 'adj_close')} AS predict_value, "
-    f"{div(f'100.0 * (adj_close - lag(adj_close) {_W}))', f'lag(adj_close) {_W})')} AS shift_predict_value "
+    f"{div(f'100.0 * (lead(adj_close) {_DW}) - adj_close)', 'adj_close')} AS predict_value, "
+    f"{div(f'100.0 * (adj_close - lag(adj_close) {_DW}))', f'lag(adj_close) {_DW})')} AS shift_predict_value "
     "FROM p")
 
 FACTOR_PANEL_BY_INDEX_SQL = (

@@ -16,10 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from alphapanel.functions.columns import normalize_code, null_if_nan, parse_compact_date
+from alphapanel.functions import expressions as X
 from alphapanel.operators.dedup import greatest_per_key, latest_per_key
 from alphapanel.plans.sqltext import code, compact_date, no_nan
 from alphapanel.session import tune
@@ -39,7 +38,7 @@ DAILY_VALUES = {
                     "sell_lg_vol", "net_mf_vol", "net_mf_amount"],
 }
 
-# Quarterly tables: dated columns and value columns of each version.
+# Quarterly tables: dated columns, text columns and value columns of each version.
 STATEMENT_DATES = {
     "fin_indicators": ["ann_date", "end_date"],
     "income_statements": ["ann_date", "f_ann_date", "end_date"],
@@ -69,22 +68,20 @@ STUDY_START = "2010-01-01"
 STUDY_END = "2023-10-30"
 
 
-def _clean_value(df: DataFrame, c: str) -> Column:
+def _value(table: str, c: str) -> str:
     """Doubles lose NaN; other types pass through."""
-    if df.schema[c].dataType.typeName() == "double":
-        return null_if_nan(c).alias(c)
-    return F.col(c)
+    dtype = RAW_SCHEMAS[table][c].dataType.typeName()
+    return f"{X.no_nan(c)} AS {c}" if dtype == "double" else c
 
 
-def _reasons(*checks: tuple[Column, str]) -> Column:
-    return F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]),
-                    lambda r: r.isNotNull())
+def _sql(df: DataFrame, text: str, **frames: DataFrame) -> DataFrame:
+    return df.sparkSession.sql(text, src=df, **frames)
 
 
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows without the ``reasons`` column, bad rows with it)."""
-    good = df.filter(F.size("reasons") == 0).drop("reasons")
-    bad = df.filter(F.size("reasons") > 0)
+    good = _sql(df, "SELECT * EXCEPT (reasons) FROM {src} WHERE size(reasons) = 0")
+    bad = _sql(df, "SELECT * FROM {src} WHERE size(reasons) > 0")
     return good, bad
 
 
@@ -92,27 +89,23 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def validate_quotes(raw: DataFrame) -> DataFrame:
     """Normalise quote rows and attach the list of reasons each row is bad for."""
-    df = raw.select(
-        normalize_code("ts_code").alias("ts_code"),
-        F.col("trade_date").alias("raw_trade_date"),
-        parse_compact_date("trade_date").alias("trade_date"),
-        *[null_if_nan(c).alias(c) for c in QUOTE_VALUES],
-        "loaded_at", "batch_id")
-    return df.withColumn("reasons", _reasons(
-        (F.col("trade_date").isNull(), "bad_date"),
-        (F.col("close").isNull(), "null_close"),
-        (F.col("high") < F.col("low"), "high_below_low")))
+    values = ", ".join(f"{X.no_nan(c)} AS {c}" for c in QUOTE_VALUES)
+    checks = X.reasons(("trade_date IS NULL", "bad_date"), ("close IS NULL", "null_close"),
+                       ("high < low", "high_below_low"))
+    return _sql(raw, f"SELECT *, {checks} AS reasons FROM (SELECT {X.code('ts_code')} AS ts_code, "
+                     f"trade_date AS raw_trade_date, {X.compact_date('trade_date')} AS trade_date, {values}, "
+                     f"loaded_at, batch_id FROM {{src}})")
 
 
 def curate_quotes(good: DataFrame) -> DataFrame:
     """One current row per (ts_code, trade_date): latest loaded_at, ties by greatest value."""
     latest = latest_per_key(good, ["ts_code", "trade_date"], "loaded_at", [*QUOTE_VALUES, "batch_id"])
-    return latest.select(*QUOTE_COLUMNS)
+    return _sql(latest, f"SELECT {', '.join(QUOTE_COLUMNS)} FROM {{src}}")
 
 
 def curated_quotes(raw: DataFrame) -> DataFrame:
     good, _ = split_valid(validate_quotes(raw))
-    return curate_quotes(good)
+    return curate_quotes(good.drop("raw_trade_date"))
 
 
 def quote_quarantine(raw: DataFrame) -> DataFrame:
@@ -123,66 +116,50 @@ def quote_quarantine(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- other daily feeds
 
 def validate_daily(raw: DataFrame, table: str) -> DataFrame:
-    df = raw.select(
-        normalize_code("ts_code").alias("ts_code"),
-        F.col("trade_date").alias("raw_trade_date"),
-        parse_compact_date("trade_date").alias("trade_date"),
-        *[_clean_value(raw, c) for c in DAILY_VALUES[table]])
-    return df.withColumn("reasons", _reasons((F.col("trade_date").isNull(), "bad_date")))
+    values = ", ".join(_value(table, c) for c in DAILY_VALUES[table])
+    checks = X.reasons(("trade_date IS NULL", "bad_date"))
+    return _sql(raw, f"SELECT *, {checks} AS reasons FROM (SELECT {X.code('ts_code')} AS ts_code, "
+                     f"trade_date AS raw_trade_date, {X.compact_date('trade_date')} AS trade_date, {values} "
+                     f"FROM {{src}})")
 
 
 def curated_daily(raw: DataFrame, table: str) -> DataFrame:
     """One row per (ts_code, trade_date); each column its greatest non-null value."""
     good, _ = split_valid(validate_daily(raw, table))
-    return greatest_per_key(good.drop("raw_trade_date"), ["ts_code", "trade_date"], DAILY_VALUES[table])
+    return greatest_per_key(good, ["ts_code", "trade_date"], DAILY_VALUES[table])
 
 
 # ---------------------------------------------------------------- quarterly statements
 
-def validate_statements(raw: DataFrame, table: str) -> DataFrame:
-    dates = STATEMENT_DATES[table]
-    df = raw.select(
-        "seq", normalize_code("ts_code").alias("ts_code"),
-        *[parse_compact_date(d).alias(d) for d in dates],
-        *[F.col(d).alias(f"raw_{d}") for d in dates],
-        *STATEMENT_TEXT[table],
-        *[_clean_value(raw, c) for c in STATEMENT_VALUES[table]])
-    bad_date = F.lit(False)
-    for d in dates:
-        bad_date = bad_date | F.col(d).isNull()
-    return df.withColumn("reasons", _reasons((bad_date, "bad_date")))
-
-
-def statement_columns(table: str) -> list[str]:
+def statement_output_columns(table: str) -> list[str]:
+    """Column order of a landed statement table."""
     return ["seq", "ts_code", *STATEMENT_DATES[table], *STATEMENT_TEXT[table], *STATEMENT_VALUES[table]]
 
 
-def statement_output_columns(table: str) -> list[str]:
-    """Column order of a landed statement table."""
+def validate_statements(raw: DataFrame, table: str) -> DataFrame:
     dates = STATEMENT_DATES[table]
-    if table == "fin_indicators":
-        return ["seq", "ts_code", *dates, "update_flag", *STATEMENT_VALUES[table]]
-    return ["seq", "ts_code", *dates, "report_type", "comp_type", "update_flag", *STATEMENT_VALUES[table]]
+    parsed = ", ".join(f"{X.compact_date(d)} AS {d}, {d} AS raw_{d}" for d in dates)
+    values = ", ".join(_value(table, c) for c in STATEMENT_VALUES[table])
+    bad = " OR ".join(f"{d} IS NULL" for d in dates)
+    checks = X.reasons((f"({bad})", "bad_date"))
+    return _sql(raw, f"SELECT *, {checks} AS reasons FROM (SELECT seq, {X.code('ts_code')} AS ts_code, "
+                     f"{parsed}, {', '.join(STATEMENT_TEXT[table])}, {values} FROM {{src}})")
 
 
 def statement_versions(raw: DataFrame, table: str) -> DataFrame:
     """Every delivered version once: rows equal in ``seq`` are repeats of one delivery."""
     good, _ = split_valid(validate_statements(raw, table))
-    cols = statement_columns(table)
-    versions = greatest_per_key(good.select(*cols), ["seq"], [c for c in cols if c != "seq"])
-    return versions.select(*statement_output_columns(table))
+    cols = statement_output_columns(table)
+    return greatest_per_key(good, ["seq"], [c for c in cols if c != "seq"])
 
 
 # ---------------------------------------------------------------- membership, events, weights
 
 def validate_members(raw: DataFrame) -> DataFrame:
-    df = raw.select(
-        normalize_code("index_code").alias("index_code"),
-        normalize_code("con_code").alias("ts_code"),
-        F.col("trade_date").alias("raw_trade_date"),
-        parse_compact_date("trade_date").alias("trade_date"),
-        null_if_nan("weight").alias("weight"))
-    return df.withColumn("reasons", _reasons((F.col("trade_date").isNull(), "bad_date")))
+    checks = X.reasons(("trade_date IS NULL", "bad_date"))
+    return _sql(raw, f"SELECT *, {checks} AS reasons FROM (SELECT {X.code('index_code')} AS index_code, "
+                     f"{X.code('con_code')} AS ts_code, trade_date AS raw_trade_date, "
+                     f"{X.compact_date('trade_date')} AS trade_date, {X.no_nan('weight')} AS weight FROM {{src}})")
 
 
 def curated_members(raw: DataFrame) -> DataFrame:
@@ -193,42 +170,38 @@ def curated_members(raw: DataFrame) -> DataFrame:
 def universe(members: DataFrame, index_code: str = MAIN_INDEX, start: str = STUDY_START,
              end: str = STUDY_END) -> DataFrame:
     """Distinct symbols that were members of an index on any date in [start, end]."""
-    return (members.filter((F.col("index_code") == index_code)
-                           & F.col("trade_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-            .select("ts_code").distinct())
+    return _sql(members, f"SELECT DISTINCT ts_code FROM {{src}} WHERE index_code = '{index_code}' "
+                         f"AND trade_date BETWEEN DATE '{start}' AND DATE '{end}'")
+
+
+SUSPENSION_COLUMNS = ["ts_code", "trade_date", "suspend_timing", "suspend_type", "suspend_reason"]
 
 
 def validate_suspensions(raw: DataFrame) -> DataFrame:
-    kind = normalize_code("suspend_type")
-    df = raw.select(
-        normalize_code("ts_code").alias("ts_code"),
-        F.col("trade_date").alias("raw_trade_date"),
-        parse_compact_date("trade_date").alias("trade_date"),
-        "suspend_timing", kind.alias("suspend_type"), "suspend_reason",
-        F.col("suspend_type").alias("raw_suspend_type"))
-    return df.withColumn("reasons", _reasons(
-        (F.col("trade_date").isNull(), "bad_date"),
-        (~F.coalesce(F.col("suspend_type").isin("S", "R"), F.lit(False)), "bad_type")))
+    checks = X.reasons(("trade_date IS NULL", "bad_date"),
+                       ("NOT coalesce(suspend_type IN ('S', 'R'), false)", "bad_type"))
+    return _sql(raw, f"SELECT *, {checks} AS reasons FROM (SELECT {X.code('ts_code')} AS ts_code, "
+                     f"trade_date AS raw_trade_date, {X.compact_date('trade_date')} AS trade_date, "
+                     f"suspend_timing, {X.code('suspend_type')} AS suspend_type, suspend_reason, "
+                     f"suspend_type AS raw_suspend_type FROM {{src}})")
 
 
 def curated_suspensions(raw: DataFrame) -> DataFrame:
     good, _ = split_valid(validate_suspensions(raw))
-    cols = ["ts_code", "trade_date", "suspend_timing", "suspend_type", "suspend_reason"]
-    return good.select(*cols).dropDuplicates()
+    return _sql(good, f"SELECT DISTINCT {', '.join(SUSPENSION_COLUMNS)} FROM {{src}}")
 
 
 def curated_target_weights(raw: DataFrame) -> DataFrame:
     """One weight per (portfolio, date, symbol): the greatest delivered, NULL/NaN dropped."""
-    df = raw.select("portfolio_id", "trade_date", normalize_code("ts_code").alias("ts_code"),
-                    null_if_nan("weight").alias("weight")).filter(F.col("weight").isNotNull())
-    return greatest_per_key(df, ["portfolio_id", "trade_date", "ts_code"], ["weight"])
+    return _sql(raw, f"SELECT portfolio_id, trade_date, {X.code('ts_code')} AS ts_code, "
+                     f"max({X.no_nan('weight')}) AS weight FROM {{src}} WHERE {X.no_nan('weight')} IS NOT NULL "
+                     f"GROUP BY portfolio_id, trade_date, {X.code('ts_code')}")
 
 
 # ---------------------------------------------------------------- jobs
 
 def _land(spark: SparkSession, input_dir: str, table: str, curated: DataFrame,
           bad: DataFrame | None) -> DataFrame:
-    tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
     if bad is not None:
         store.write(bad, f"quarantine/{table}")
@@ -238,18 +211,15 @@ def _land(spark: SparkSession, input_dir: str, table: str, curated: DataFrame,
 def ingest_daily_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land daily quotes: latest delivery per symbol and day; bad rows quarantined."""
     tune(spark)
-    validated = validate_quotes(read_raw(spark, input_dir, "daily_quotes"))
-    good, bad = split_valid(validated)
-    return _land(spark, input_dir, "daily_quotes", curate_quotes(good), bad)
+    good, bad = split_valid(validate_quotes(read_raw(spark, input_dir, "daily_quotes")))
+    return _land(spark, input_dir, "daily_quotes", curate_quotes(good.drop("raw_trade_date")), bad)
 
 
 def _ingest_daily(table: str):
     def job(spark: SparkSession, input_dir: str) -> DataFrame:
         tune(spark)
-        validated = validate_daily(read_raw(spark, input_dir, table), table)
-        good, bad = split_valid(validated)
-        curated = greatest_per_key(good.drop("raw_trade_date"), ["ts_code", "trade_date"],
-                                   DAILY_VALUES[table])
+        good, bad = split_valid(validate_daily(read_raw(spark, input_dir, table), table))
+        curated = greatest_per_key(good, ["ts_code", "trade_date"], DAILY_VALUES[table])
         return _land(spark, input_dir, table, curated, bad)
     job.__name__ = f"ingest_{table}"
     job.__doc__ = f"Land {table}: one row per symbol and day; rows with bad dates quarantined."
@@ -265,10 +235,10 @@ ingest_money_flows = _ingest_daily("money_flows")
 def _ingest_statements(table: str):
     def job(spark: SparkSession, input_dir: str) -> DataFrame:
         tune(spark)
-        validated = validate_statements(read_raw(spark, input_dir, table), table)
-        _, bad = split_valid(validated)
-        return _land(spark, input_dir, table,
-                     statement_versions(read_raw(spark, input_dir, table), table), bad)
+        good, bad = split_valid(validate_statements(read_raw(spark, input_dir, table), table))
+        cols = statement_output_columns(table)
+        versions = greatest_per_key(good, ["seq"], [c for c in cols if c != "seq"])
+        return _land(spark, input_dir, table, versions, bad)
     job.__name__ = f"ingest_{table}"
     job.__doc__ = f"Land {table}: every delivered version once; rows with bad dates quarantined."
     return job
@@ -283,20 +253,17 @@ ingest_cash_flows = _ingest_statements("cash_flows")
 def ingest_index_members(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land index membership snapshots: one row per index, member and date."""
     tune(spark)
-    validated = validate_members(read_raw(spark, input_dir, "index_members"))
-    good, bad = split_valid(validated)
-    curated = greatest_per_key(good.drop("raw_trade_date"), ["index_code", "ts_code", "trade_date"],
-                               ["weight"])
+    good, bad = split_valid(validate_members(read_raw(spark, input_dir, "index_members")))
+    curated = greatest_per_key(good, ["index_code", "ts_code", "trade_date"], ["weight"])
     return _land(spark, input_dir, "index_members", curated, bad)
 
 
 def ingest_suspensions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land suspension and resumption events, free text kept exactly as delivered."""
     tune(spark)
-    validated = validate_suspensions(read_raw(spark, input_dir, "suspensions"))
-    good, bad = split_valid(validated)
-    cols = ["ts_code", "trade_date", "suspend_timing", "suspend_type", "suspend_reason"]
-    return _land(spark, input_dir, "suspensions", good.select(*cols).dropDuplicates(), bad)
+    good, bad = split_valid(validate_suspensions(read_raw(spark, input_dir, "suspensions")))
+    events = _sql(good, f"SELECT DISTINCT {', '.join(SUSPENSION_COLUMNS)} FROM {{src}}")
+    return _land(spark, input_dir, "suspensions", events, bad)
 
 
 def ingest_target_weights(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ forward-fill window and later panel joins then all reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from alphapanel.operators.resample import month_grid, month_spine, resample_monthly
+from alphapanel.functions.expressions import cumulative
+from alphapanel.operators.resample import month_grid, resample_monthly, spine_sql
 from alphapanel.plans import ingest
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.session import tune
@@ -35,24 +35,26 @@ AUX_TABLES = ["price_limits", "adj_factors", "money_flows", "cash_flows"]
 
 def by_symbol(df: DataFrame) -> DataFrame:
     """Cluster rows by symbol for the per-symbol stages that follow."""
-    return df.repartition("ts_code")
+    return df.sparkSession.sql("SELECT /*+ REPARTITION(ts_code) */ * FROM {src}", src=df)
 
 
 def restrict(df: DataFrame, symbols: DataFrame | None) -> DataFrame:
-    return df if symbols is None else df.join(symbols, "ts_code", "left_semi")
+    if symbols is None:
+        return df
+    return df.sparkSession.sql("SELECT * FROM {src} LEFT SEMI JOIN {u} USING (ts_code)", src=df, u=symbols)
 
 
 def monthly_quotes_of(quotes: DataFrame) -> DataFrame:
-    return resample_monthly(by_symbol(quotes), "ts_code", "trade_date", MONTHLY_QUOTE_COLUMNS)
+    return resample_monthly(quotes, "ts_code", "trade_date", MONTHLY_QUOTE_COLUMNS)
 
 
 def monthly_daily_basic_of(basic: DataFrame) -> DataFrame:
-    return resample_monthly(by_symbol(basic), "ts_code", "trade_date", MONTHLY_BASIC_COLUMNS)
+    return resample_monthly(basic, "ts_code", "trade_date", MONTHLY_BASIC_COLUMNS)
 
 
 def monthly_statement_of(versions: DataFrame, columns: list[str]) -> DataFrame:
     """Statement versions placed at period end; later period, then later delivery, wins."""
-    return resample_monthly(by_symbol(versions), "ts_code", "end_date", columns,
+    return resample_monthly(versions, "ts_code", "end_date", columns,
                             order=["end_date", "seq"], extend_months=STATEMENT_EXTENSION)
 
 
@@ -70,16 +72,18 @@ def point_in_time_of(versions: DataFrame, columns: list[str]) -> DataFrame:
     ``struct(rank, value)``, with rank = (end_date, seq) and NULL when the value
     is missing, picks the value of the best version announced so far.
     """
-    v = by_symbol(versions).withColumn("month_end", F.last_day("ann_date"))
-    rank = F.struct("end_date", "seq")
-    per_month = v.groupBy("ts_code", "month_end").agg(*[
-        F.max(F.struct(F.when(F.col(c).isNotNull(), rank).alias("r"), F.col(c).alias("x"))).alias(c)
-        for c in columns])
-    bounds = v.groupBy("ts_code").agg(F.min("ann_date").alias("_f"), F.max("ann_date").alias("_l"))
-    grid = month_spine(bounds, "ts_code", "_f", "_l", STATEMENT_EXTENSION).join(
-        per_month, ["ts_code", "month_end"], "left")
-    w = Window.partitionBy("ts_code").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
-    return grid.select("ts_code", "month_end", *[F.max(c).over(w).getField("x").alias(c) for c in columns])
+    aggs = ", ".join(f"max(struct(CASE WHEN {c} IS NOT NULL THEN struct(end_date, seq) END AS r, {c} AS x)) "
+                     f"AS {c}" for c in columns)
+    best = ", ".join(f"max(m.{c}) {cumulative('s.ts_code', 's.month_end')} AS {c}" for c in columns)
+    picked = ", ".join(f"{c}.x AS {c}" for c in columns)
+    text = (
+        "WITH v AS (SELECT /*+ REPARTITION(ts_code) */ * FROM {src}), "
+        f"m AS (SELECT ts_code, last_day(ann_date) AS month_end, {aggs} FROM v GROUP BY ts_code, last_day(ann_date)), "
+        "b AS (SELECT ts_code, min(ann_date) AS _f, max(ann_date) AS _l FROM v GROUP BY ts_code), "
+        f"s AS ({spine_sql('b', 'ts_code', '_f', '_l', STATEMENT_EXTENSION)}) "
+        f"SELECT ts_code, month_end, {picked} FROM (SELECT s.ts_code, s.month_end, {best} FROM s LEFT JOIN m "
+        "ON s.ts_code = m.ts_code AND s.month_end = m.month_end)")
+    return versions.sparkSession.sql(text, src=versions)
 
 
 class MonthlyTables:
@@ -136,10 +140,9 @@ def monthly_aux_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month grids of the tables that supply no factor but decide which months the panel keeps."""
     tune(spark)
     tables = MonthlyTables(CuratedInputs(spark, input_dir))
-    grids = None
-    for t in AUX_TABLES:
-        g = tables.aux(t).select(F.lit(t).alias("table_name"), "ts_code", "month_end")
-        grids = g if grids is None else grids.unionByName(g)
+    frames = {t: tables.aux(t) for t in AUX_TABLES}
+    text = " UNION ALL ".join(f"SELECT '{t}' AS table_name, ts_code, month_end FROM {{{t}}}" for t in AUX_TABLES)
+    grids = spark.sql(text, **frames)
     store = TableStore.for_inputs(spark, input_dir)
     return store.write(grids, "monthly/aux_coverage")
 

@@ -33,6 +33,7 @@ def local_session(app: str = "alphapanel", cores: int = 8, shuffle_partitions: i
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in PLAN_SETTINGS.items():
         builder = builder.config(key, value)
