@@ -10,7 +10,7 @@ follow from holdings times closes. See ``operators.portfolio`` for the valuation
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,12 +80,14 @@ class Backtest:
     input_dir: str
     name: str = "backtest"
     weights: DataFrame | None = None
-    store: TableStore = field(init=False)
+    store: TableStore | None = None
+    inputs: CuratedInputs | None = None
+    resume: bool = False
 
     def __post_init__(self):
         tune(self.spark)
-        self.store = TableStore.for_inputs(self.spark, self.input_dir)
-        self.inputs = CuratedInputs(self.spark, self.input_dir)
+        self.store = self.store or TableStore.for_inputs(self.spark, self.input_dir)
+        self.inputs = self.inputs or CuratedInputs(self.spark, self.input_dir)
         self._cache: dict[str, DataFrame] = {}
 
     def _once(self, key: str, build) -> DataFrame:
@@ -93,16 +95,23 @@ class Backtest:
             self._cache[key] = build()
         return self._cache[key]
 
+    def _written(self, key: str, table: str, build) -> DataFrame:
+        """A stage written as ``table``; with ``resume``, a finished table is read instead of rebuilt."""
+        def make():
+            if self.resume and self.store.marker_exists(table):
+                return self.store.read(table)
+            return self.store.write(build(), table)
+        return self._once(key, make)
+
     def bars(self) -> DataFrame:
-        return self._once("bars", lambda: self.store.write(
-            bars_of(self.inputs.table("daily_quotes"), self.inputs.universe), "backtest/daily_bars"))
+        return self._written("bars", "backtest/daily_bars",
+                             lambda: bars_of(self.inputs.table("daily_quotes"), self.inputs.universe))
 
     def days(self) -> DataFrame:
         return self._once("days", lambda: market_days_of(self.bars()))
 
     def aligned(self) -> DataFrame:
-        return self._once("aligned", lambda: self.store.write(
-            align_bars(self.bars(), self.days()), "backtest/aligned_bars"))
+        return self._written("aligned", "backtest/aligned_bars", lambda: align_bars(self.bars(), self.days()))
 
     def target_weights(self) -> DataFrame:
         if self.weights is not None:
