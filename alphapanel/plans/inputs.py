@@ -19,10 +19,12 @@ from alphapanel.sources.store import TableStore
 
 
 class CuratedInputs:
-    def __init__(self, spark: SparkSession, input_dir: str, store: TableStore | None = None):
+    def __init__(self, spark: SparkSession, input_dir: str, store: TableStore | None = None,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.input_dir = input_dir
         self.store = store
+        self.overrides = overrides or {}
 
     def _raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.input_dir, table)
@@ -33,6 +35,8 @@ class CuratedInputs:
         return None
 
     def table(self, table: str) -> DataFrame:
+        if table in self.overrides:
+            return self.overrides[table]
         written = self._written(table)
         if written is not None:
             return written

@@ -60,3 +60,14 @@ def test_incremental_refresh_equals_rebuild_after_stop(spark, sf001):
     assert partial.count() > 0
     full = refresh.incremental_factor_refresh(spark, sf001, run=run, loads=3)
     assert_matches_sql(full, factors.FACTOR_PANEL_SQL, sf001, ["ts_code", "trade_date"])
+
+
+def test_stream_portfolio_value_equals_batch(spark, sf001):
+    from alphapanel.plans import backtest
+    from alphapanel.streaming.portfolio import stream_portfolio_value
+
+    streamed = {(r.portfolio_id, r.trade_date): (r.value, r.cash) for r in stream_portfolio_value(spark, sf001).collect()}
+    batch = {(r.portfolio_id, r.trade_date): (r.value, r.cash) for r in backtest.portfolio_value(spark, sf001).collect()}
+    assert streamed.keys() == batch.keys() and len(batch) > 0
+    for k, (v, c) in batch.items():
+        assert abs(streamed[k][0] - v) <= 1e-9 * abs(v) and abs(streamed[k][1] - c) <= 1e-6 + 1e-9 * abs(c)
