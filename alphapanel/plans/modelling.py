@@ -18,10 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alphapanel.operators.asof import asof_backward
 from alphapanel.operators.scaling import (distributed_quantiles, impute_and_standardize, merged_stats_sql,
                                           period_moments_sql, zscore_sql)
 from alphapanel.plans import factors
+from alphapanel.plans import ingest as ingest_sql
 from alphapanel.plans.factors import FACTOR_DOUBLE_COLUMNS, FACTOR_PANEL_COLUMNS, FLAG_COLUMNS
+from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.session import tune
 from alphapanel.sources.store import TableStore
 
@@ -237,6 +240,7 @@ def approx_factor_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+
 _FP = factors.FACTOR_PANEL_SQL
 
 TRIM_WARMUP_ROWS_SQL = (
@@ -308,3 +312,23 @@ FACTOR_PROFILE_SQL = (
     "FROM l WHERE v IS NOT NULL GROUP BY col) "
     "SELECT names.col AS \"column\", CAST(coalesce(s.n, 0) AS BIGINT) AS n, s.mean, s.sd, s.min, s.q25, s.q50, "
     "s.q75, s.max FROM names LEFT JOIN s USING (col)")
+
+
+def snap_symbol_calendar_of(panel: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each panel month end with that symbol's latest quote date on or before it (NULL if none)."""
+    probes = _sql(panel, "SELECT ts_code, trade_date FROM {src}")
+    dates = panel.sparkSession.sql("SELECT q.ts_code, q.trade_date AS quote_date FROM {q} q LEFT SEMI JOIN "
+                                   "(SELECT DISTINCT ts_code FROM {p}) p ON q.ts_code = p.ts_code", q=quotes, p=probes)
+    return asof_backward(probes, dates, "trade_date", "quote_date", "snapped_date", keys=["ts_code"])
+
+
+def snap_symbol_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every factor-panel month end mapped to the symbol's own latest trading day on or before it."""
+    tune(spark)
+    return snap_symbol_calendar_of(_panel(spark, input_dir), CuratedInputs(spark, input_dir).table("daily_quotes"))
+
+
+SNAP_SYMBOL_CALENDAR_SQL = (
+    f"WITH fp AS ({_FP}), q AS ({ingest_sql.CURATED_QUOTES_SQL}) "
+    "SELECT fp.ts_code, fp.trade_date, (SELECT max(q.trade_date) FROM q WHERE q.ts_code = fp.ts_code "
+    "AND q.trade_date <= fp.trade_date) AS snapped_date FROM fp")

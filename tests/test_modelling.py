@@ -12,6 +12,7 @@ CASES = [
     (modelling.fold_model_matrix, modelling.FOLD_MODEL_MATRIX_SQL, ["fold", "ts_code", "trade_date"]),
     (modelling.forecast_accuracy, modelling.FORECAST_ACCURACY_SQL, ["fold"]),
     (modelling.factor_profile, modelling.FACTOR_PROFILE_SQL, ["column"]),
+    (modelling.snap_symbol_calendar, modelling.SNAP_SYMBOL_CALENDAR_SQL, ["ts_code", "trade_date"]),
 ]
 
 
