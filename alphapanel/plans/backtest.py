@@ -22,6 +22,7 @@ from alphapanel.operators.portfolio import (INITIAL_CASH, INVESTED, daily_values
 from alphapanel.plans import ingest
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.session import tune
+from alphapanel.sources.raw import raw_path
 from alphapanel.sources.store import TableStore
 
 BARS_AFTER = "2021-01-31"
@@ -103,15 +104,25 @@ class Backtest:
             return self.store.write(build(), table)
         return self._once(key, make)
 
+    def _from_raw(self) -> bool:
+        """True when every input is planned from the raw files (no written or streamed overrides)."""
+        return self.inputs.store is None and not self.inputs.overrides
+
+    def _bars_stage(self, key: str, table: str, build) -> DataFrame:
+        if self._from_raw():
+            raws = [raw_path(self.input_dir, t) for t in ("daily_quotes", "index_members")]
+            return self._once(key, lambda: self.store.materialize(table, build, raws))
+        return self._written(key, f"{self.name}/{table.rsplit('/', 1)[-1]}", build)
+
     def bars(self) -> DataFrame:
-        return self._written("bars", "backtest/daily_bars",
-                             lambda: bars_of(self.inputs.table("daily_quotes"), self.inputs.universe))
+        return self._bars_stage("bars", "backtest/daily_bars",
+                                lambda: bars_of(self.inputs.table("daily_quotes"), self.inputs.universe))
 
     def days(self) -> DataFrame:
         return self._once("days", lambda: market_days_of(self.bars()))
 
     def aligned(self) -> DataFrame:
-        return self._written("aligned", "backtest/aligned_bars", lambda: align_bars(self.bars(), self.days()))
+        return self._bars_stage("aligned", "backtest/aligned_bars", lambda: align_bars(self.bars(), self.days()))
 
     def target_weights(self) -> DataFrame:
         if self.weights is not None:

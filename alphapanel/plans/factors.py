@@ -32,6 +32,7 @@ from alphapanel.plans import ingest, monthly
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.plans.monthly import MonthlyTables
 from alphapanel.session import tune
+from alphapanel.sources.raw import raw_path
 from alphapanel.sources.store import TableStore
 
 PANEL_COLUMNS = ["close", "pe", "pe_ttm", "pb", "ps_ttm", "dv_ratio", "netprofit_yoy", "basic_eps_yoy",
@@ -252,18 +253,26 @@ def adjusted_return_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.sql(text, s=snapped, a=adj)
 
 
+PANEL_INPUTS = ["index_members", "daily_quotes", "daily_basic", "price_limits", "adj_factors", "money_flows",
+                "fin_indicators", "income_statements", "balance_sheets", "cash_flows"]
+
+
 def factor_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The factor job: raw feeds to the written 32-column monthly factor panel."""
+    """The factor job: raw feeds to the written 32-column monthly factor panel.
+
+    The panel is rebuilt whenever the raw files or the code change; otherwise
+    the table already written for them is read.
+    """
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    return write_factor_panel(store, factor_panel_of(panel_of(spark, input_dir)))
+    return store.materialize("factor_panel", lambda: clustered_panel(factor_panel_of(panel_of(spark, input_dir))),
+                             [raw_path(input_dir, t) for t in PANEL_INPUTS])
 
 
-def write_factor_panel(store: TableStore, panel: DataFrame, name: str = "factor_panel") -> DataFrame:
-    """Persist a factor panel clustered and sorted by symbol and date."""
-    out = panel.sparkSession.sql(
+def clustered_panel(panel: DataFrame) -> DataFrame:
+    """A factor panel clustered and sorted by symbol and date, ready to write."""
+    return panel.sparkSession.sql(
         "SELECT /*+ REPARTITION(ts_code) */ * FROM {src} SORT BY ts_code, trade_date", src=panel)
-    return store.write(out, name)
 
 
 def factor_panel_by_index(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "alphapanel", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "alphapanel", cores: int = 8, shuffle_partitions: int = 8,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A local session for development and tests."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -35,7 +36,7 @@ def local_session(app: str = "alphapanel", cores: int = 8, shuffle_partitions: i
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in PLAN_SETTINGS.items():
+    for key, value in {**PLAN_SETTINGS, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

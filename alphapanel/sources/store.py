@@ -9,13 +9,28 @@ recompute only from the last written table.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT_KEY = "spark.checkpoint.dir"
+FINGERPRINT_FILE = "_FINGERPRINT"
+
+
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of this package's source, so tables written by other code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode() + fh.read())
+    return digest.hexdigest()
 
 
 def session_root(spark: SparkSession) -> str:
@@ -66,3 +81,48 @@ class TableStore:
     def marker_exists(self, name: str) -> bool:
         """True when a completed table (with its success marker) is present."""
         return self.exists(f"{name}/_SUCCESS")
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def input_fingerprint(self, inputs: Sequence[str]) -> str:
+        """Hash of the code version and of every input file's path, size and modification time."""
+        digest = hashlib.sha1(code_version().encode())
+        for path in sorted(inputs):
+            jpath, fs = self._fs(path)
+            if not fs.exists(jpath):
+                digest.update(f"missing:{path}".encode())
+                continue
+            files = fs.listFiles(jpath, True)
+            stats = []
+            while files.hasNext():
+                st = files.next()
+                stats.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+            digest.update("\n".join(sorted(stats)).encode())
+        return digest.hexdigest()
+
+    def materialize(self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str]) -> DataFrame:
+        """Write ``build()`` as ``name`` unless the same code already wrote it from the same input files.
+
+        The fingerprint file is written after the table, so an interrupted
+        write is never mistaken for a finished one.
+        """
+        key = self.input_fingerprint(inputs)
+        marker, fs = self._fs(self.path(f"{name}/{FINGERPRINT_FILE}"))
+        if self.marker_exists(name) and fs.exists(marker):
+            stream = fs.open(marker)
+            try:
+                stored = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            if stored == key:
+                return self.read(name)
+        out = self.write(build(), name)
+        stream = fs.create(marker, True)
+        try:
+            stream.write(bytearray(key.encode()))
+        finally:
+            stream.close()
+        return out
