@@ -6,9 +6,9 @@ last non-null value within the month and then carries forward without limit, so
 one monthly row can mix values of different days.
 
 Physical plan: the input is clustered by the symbol key once (a REPARTITION
-hint); the month aggregation, the per-symbol bounds, the spine join and the
-forward-fill window all reuse that clustering, so resampling adds no further
-shuffle.
+hint); the month aggregation, the per-symbol bounds (taken from the monthly rows,
+so the input is aggregated once), the spine join and the forward-fill window all
+reuse that clustering, so resampling adds no further shuffle.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def resample_monthly(df: DataFrame, key: str, date: str, columns: Sequence[str],
     text = (
         f"WITH src AS (SELECT {hint} * FROM {{src}}), "
         f"m AS (SELECT {key}, last_day({date}) AS {out}, {aggs} FROM src GROUP BY {key}, last_day({date})), "
-        f"b AS (SELECT {key}, min({date}) AS _f, max({date}) AS _l FROM src GROUP BY {key}), "
+        f"b AS (SELECT {key}, min({out}) AS _f, max({out}) AS _l FROM m GROUP BY {key}), "
         f"s AS ({spine_sql('b', key, '_f', '_l', extend_months, out)}) "
         f"SELECT s.{key}, s.{out}, {fills} FROM s LEFT JOIN m ON s.{key} = m.{key} AND s.{out} = m.{out}")
     return df.sparkSession.sql(text, src=df)

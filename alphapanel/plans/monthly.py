@@ -79,7 +79,7 @@ def point_in_time_of(versions: DataFrame, columns: list[str]) -> DataFrame:
     text = (
         "WITH v AS (SELECT /*+ REPARTITION(ts_code) */ * FROM {src}), "
         f"m AS (SELECT ts_code, last_day(ann_date) AS month_end, {aggs} FROM v GROUP BY ts_code, last_day(ann_date)), "
-        "b AS (SELECT ts_code, min(ann_date) AS _f, max(ann_date) AS _l FROM v GROUP BY ts_code), "
+        "b AS (SELECT ts_code, min(month_end) AS _f, max(month_end) AS _l FROM m GROUP BY ts_code), "
         f"s AS ({spine_sql('b', 'ts_code', '_f', '_l', STATEMENT_EXTENSION)}) "
         f"SELECT ts_code, month_end, {picked} FROM (SELECT s.ts_code, s.month_end, {best} FROM s LEFT JOIN m "
         "ON s.ts_code = m.ts_code AND s.month_end = m.month_end)")
