@@ -119,7 +119,7 @@ def test_drawdown_hand_case(spark):
     assert r.dd_len == 2 and r.max_dd_len == 2
 
 
-def test_published_annual_figures_reproduce_summary_metrics(spark):
+def test_summary_metrics_from_annual_returns(spark):
     # Three calendar-year returns and 647 days; the summary metrics follow from them.
     annual = [0.19374336465105024, -0.1839738653204026, -0.04118828045486145]
     final = 1e8 * math.prod(1 + r for r in annual)
