@@ -49,7 +49,7 @@ def rebalance_positions(entries: DataFrame, aligned: DataFrame) -> tuple[DataFra
     WITH r AS (SELECT portfolio_id, exec_date, dense_rank() OVER (PARTITION BY portfolio_id ORDER BY exec_date) AS k
                FROM (SELECT DISTINCT portfolio_id, exec_date FROM {e})),
     cur AS (SELECT e.portfolio_id, r.k, e.ts_code, e.entry_price,
-                   CASE WHEN e.entry_price IS NOT NULL THEN e.target_weight ELSE 0.0 END AS w
+                   CASE WHEN e.entry_price > 0 THEN e.target_weight ELSE 0.0 END AS w
             FROM {e} e JOIN r ON e.portfolio_id = r.portfolio_id AND e.exec_date = r.exec_date),
     prev AS (SELECT c.portfolio_id, c.k + 1 AS k, c.ts_code, c.w / c.entry_price AS units
              FROM cur c WHERE c.w > 0),

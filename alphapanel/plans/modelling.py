@@ -332,3 +332,52 @@ SNAP_SYMBOL_CALENDAR_SQL = (
     f"WITH fp AS ({_FP}), q AS ({ingest_sql.CURATED_QUOTES_SQL}) "
     "SELECT fp.ts_code, fp.trade_date, (SELECT max(q.trade_date) FROM q WHERE q.ts_code = fp.ts_code "
     "AND q.trade_date <= fp.trade_date) AS snapped_date FROM fp")
+
+
+# ---------------------------------------------------------------- factor information coefficients
+
+IC_FACTORS = [c for c in FACTOR_DOUBLE_COLUMNS if c not in ("predict_value", "close")]
+
+
+def factor_ic_of(panel: DataFrame) -> DataFrame:
+    """Per month and factor: Spearman rank correlation of the factor with the next-month return.
+
+    Ranks are taken across the month's symbols with ties at their average rank;
+    rows missing the factor or the label are left out; NULL when either rank
+    column is constant in the month. Windows are partitioned
+    by (month, factor), whose size is bounded by the number of symbols.
+    """
+    stack = ", ".join(f"'{c}', {c}" for c in IC_FACTORS)
+    text = f"""
+    WITH l AS (SELECT trade_date, ts_code, predict_value AS y, stack({len(IC_FACTORS)}, {stack}) AS (factor, x)
+               FROM {{src}}),
+    v AS (SELECT * FROM l WHERE x IS NOT NULL AND y IS NOT NULL),
+    r AS (SELECT trade_date, factor,
+                 rank() OVER (PARTITION BY trade_date, factor ORDER BY x)
+                   + (count(1) OVER (PARTITION BY trade_date, factor, x) - 1) / 2.0 AS rx,
+                 rank() OVER (PARTITION BY trade_date, factor ORDER BY y)
+                   + (count(1) OVER (PARTITION BY trade_date, factor, y) - 1) / 2.0 AS ry
+          FROM v)
+    SELECT trade_date, factor, count(1) AS n,
+           CASE WHEN stddev_pop(rx) > 0 AND stddev_pop(ry) > 0
+                THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS ic
+    FROM r GROUP BY trade_date, factor"""
+    return panel.sparkSession.sql(text, src=panel)
+
+
+def factor_ic_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly rank information coefficient of every factor against the next-month return."""
+    tune(spark)
+    return factor_ic_of(_panel(spark, input_dir))
+
+
+FACTOR_IC_REPORT_SQL = (
+    f"WITH fp AS ({_FP}), l AS (UNPIVOT (SELECT trade_date, ts_code, predict_value AS y, {', '.join(IC_FACTORS)} "
+    f"FROM fp) ON {', '.join(IC_FACTORS)} INTO NAME factor VALUE x), "
+    "v AS (SELECT * FROM l WHERE x IS NOT NULL AND y IS NOT NULL), "
+    "r AS (SELECT trade_date, factor, "
+    "rank() OVER (PARTITION BY trade_date, factor ORDER BY x) + (count(*) OVER (PARTITION BY trade_date, factor, x) - 1) / 2.0 AS rx, "
+    "rank() OVER (PARTITION BY trade_date, factor ORDER BY y) + (count(*) OVER (PARTITION BY trade_date, factor, y) - 1) / 2.0 AS ry "
+    "FROM v) "
+    "SELECT trade_date, factor, count(*) AS n, CASE WHEN stddev_pop(rx) > 0 AND stddev_pop(ry) > 0 "
+    "THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS ic FROM r GROUP BY trade_date, factor")

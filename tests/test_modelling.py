@@ -13,6 +13,7 @@ CASES = [
     (modelling.forecast_accuracy, modelling.FORECAST_ACCURACY_SQL, ["fold"]),
     (modelling.factor_profile, modelling.FACTOR_PROFILE_SQL, ["column"]),
     (modelling.snap_symbol_calendar, modelling.SNAP_SYMBOL_CALENDAR_SQL, ["ts_code", "trade_date"]),
+    (modelling.factor_ic_report, modelling.FACTOR_IC_REPORT_SQL, ["trade_date", "factor"]),
 ]
 
 
