@@ -94,3 +94,14 @@ def test_rebalance_changes(spark):
                               "portfolio_id string, trade_date date, ts_code string, weight double")
     got = {(r.trade_date.month, r.ts_code, r.status) for r in rebalance_changes_of(w).collect()}
     assert got == {(1, "A", "enter"), (1, "B", "enter"), (2, "A", "exit"), (2, "B", "keep"), (2, "C", "enter")}
+
+
+def test_point_in_time_restatement_applies_from_announcement(spark):
+    from alphapanel.plans.monthly import point_in_time_of
+
+    # Made-up versions: the March quarter reported in April, restated in June.
+    versions = spark.createDataFrame(
+        [(1, "s", D(2020, 4, 20), D(2020, 3, 31), 5.0), (2, "s", D(2020, 6, 10), D(2020, 3, 31), 7.0)],
+        "seq long, ts_code string, ann_date date, end_date date, roe double")
+    got = [(r.month_end.month, r.roe) for r in point_in_time_of(versions, ["roe"]).orderBy("month_end").collect()]
+    assert got == [(4, 5.0), (5, 5.0), (6, 7.0), (7, 7.0), (8, 7.0)]
