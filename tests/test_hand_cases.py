@@ -105,3 +105,22 @@ def test_point_in_time_restatement_applies_from_announcement(spark):
         "seq long, ts_code string, ann_date date, end_date date, roe double")
     got = [(r.month_end.month, r.roe) for r in point_in_time_of(versions, ["roe"]).orderBy("month_end").collect()]
     assert got == [(4, 5.0), (5, 5.0), (6, 7.0), (7, 7.0), (8, 7.0)]
+
+
+def test_suspension_events_keep_text_and_quarantine_bad_types(spark):
+    from alphapanel.plans import ingest
+
+    # Made-up events, including free text with padding, mixed case and non-ASCII characters.
+    raw = spark.createDataFrame(
+        [(" abc.xh", "20200102", None, "s", "  Major Asset Restructuring ✓ "),
+         ("ABC.XH", "20200102", None, "S", "  Major Asset Restructuring ✓ "),
+         ("ABC.XH", "20200103", "10:30-11:00", " r", None),
+         ("ABC.XH", "20200104", None, "X", "unknown"),
+         ("ABC.XH", "2020-01-05", None, "S", None)],
+        "ts_code string, trade_date string, suspend_timing string, suspend_type string, suspend_reason string")
+    got = sorted((r.ts_code, str(r.trade_date), r.suspend_timing, r.suspend_type, r.suspend_reason)
+                 for r in ingest.curated_suspensions(raw).collect())
+    assert got == [("ABC.XH", "2020-01-02", None, "S", "  Major Asset Restructuring ✓ "),
+                   ("ABC.XH", "2020-01-03", "10:30-11:00", "R", None)]
+    _, bad = ingest.split_valid(ingest.validate_suspensions(raw))
+    assert sorted(tuple(r.reasons) for r in bad.collect()) == [("bad_date",), ("bad_type",)]
