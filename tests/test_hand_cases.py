@@ -124,3 +124,15 @@ def test_suspension_events_keep_text_and_quarantine_bad_types(spark):
                    ("ABC.XH", "2020-01-03", "10:30-11:00", "R", None)]
     _, bad = ingest.split_valid(ingest.validate_suspensions(raw))
     assert sorted(tuple(r.reasons) for r in bad.collect()) == [("bad_date",), ("bad_type",)]
+
+
+def test_target_weights_landing_rules(spark):
+    from alphapanel.plans import ingest
+
+    raw = spark.createDataFrame(
+        [("P1", D(2021, 1, 31), " a.xh", 0.2), ("P1", D(2021, 1, 31), "A.XH", 0.3), ("p1", D(2021, 1, 31), "A.XH", 0.1),
+         ("P1", D(2021, 1, 31), "B.XH", 0.0), ("P1", D(2021, 1, 31), "C.XH", None),
+         ("P1", D(2021, 1, 31), "D.XH", float("nan"))],
+        "portfolio_id string, trade_date date, ts_code string, weight double")
+    got = sorted((r.portfolio_id, r.ts_code, r.weight) for r in ingest.curated_target_weights(raw).collect())
+    assert got == [("P1", "A.XH", 0.3), ("P1", "B.XH", 0.0), ("p1", "A.XH", 0.1)]
