@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the session's spark.checkpoint.dir; only a local session without one gets a temporary folder."""
@@ -93,3 +94,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 20
             rows -= cut
     if held:
         yield pa.Table.from_batches(held)
+
+
+def deal_buckets(keyed: DataFrame, key: str, member: str, bucket_rows: int) -> DataFrame:
+    """Add ``bucket`` so that any two rows with an equal ``key`` share a bucket of bounded size.
+
+    Keys with up to ``bucket_rows`` rows are one bucket. Larger ones are dealt into
+    chunks by a hash of ``member``, and every pair of chunks becomes a bucket, so
+    that a crowded key is spread over many tasks and no pair is left out.
+    """
+    crowded = keyed.groupBy(key).count().where(F.col("count") > bucket_rows).select(
+        F.col(key).alias("_key"), F.ceil(F.col("count") / bucket_rows).cast("int").alias("_chunks"))
+    chunks = F.coalesce("_chunks", F.lit(1))
+    return keyed.join(crowded, keyed[key] == crowded["_key"], "left").withColumn(
+        "_own", F.pmod(F.xxhash64(member), chunks).cast("int")).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), chunks - 1))).withColumn(
+        "bucket", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop(
+        "_key", "_chunks", "_own", "_other")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphapanel.llm.components import connected_components
-from alphapanel.llm.runtime import checkpointed, read_table, text_slices, whole_groups
+from alphapanel.llm.runtime import checkpointed, deal_buckets, read_table, text_slices, whole_groups
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -152,17 +152,10 @@ def _bucket_keys(bits: Column, radius: int) -> Column:
 def near_fingerprints(distinct: DataFrame, radius: int = RADIUS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """(a, b): edges that connect all distinct fingerprints within ``radius`` bits, directly or in steps.
 
-    A bucket over ``bucket_rows`` is dealt into chunks, and each pair of chunks
-    is compared as a bucket of its own, so that one crowded key is spread over
-    many tasks and no pair is left out.
+    Buckets over ``bucket_rows`` are spread over many tasks without losing a pair.
     """
     keyed = distinct.select("bits", F.explode(_bucket_keys(F.col("bits"), radius)).alias("key"))
-    crowded = keyed.groupBy("key").count().where(F.col("count") > bucket_rows).select(
-        F.col("key").alias("_key"), F.ceil(F.col("count") / bucket_rows).cast("int").alias("chunks"))
-    dealt = keyed.join(crowded, keyed["key"] == crowded["_key"], "left").withColumn(
-        "own", F.when(F.col("chunks").isNull(), 0).otherwise(F.pmod(F.xxhash64("bits"), F.col("chunks")))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("chunks"), F.lit(1)) - 1)))
-    buckets = dealt.select("bits", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+    buckets = deal_buckets(keyed, "key", "bits", bucket_rows).select("bits", "bucket")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
