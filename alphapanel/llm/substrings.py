@@ -1,10 +1,11 @@
 """Exact removal of long byte strings that already occur earlier in the corpus.
 
-Every 100-byte window is filed under an anchor, its 64-byte gram of least hash,
+Every 100-byte window is filed under an anchor, its 40-byte gram of least hash,
 so equal windows always meet. Anchors seen once cannot repeat; a fixed-size bit
-map of the others lets each task drop the rest of its text unshuffled. What is
-left is compared per anchor with a suffix array: windows that agree are
-neighbours in it, and all but the earliest are removed.
+map of the others lets each task leave out the rest of its text. Runs of windows
+that are equal as a whole need only their earliest place. Different runs around
+one anchor are compared with a suffix array: windows that agree are neighbours
+in it, and all but the earliest are removed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from alphapanel.llm.runtime import checkpointed, deal_buckets, read_table, text_
 from alphapanel.llm.suffixes import suffix_array
 
 WINDOW = 100
-GRAM = 64
+GRAM = 40
 MAP_BITS = 27
 MAP_BUCKET_BITS = 32_768  # bits per row of Spark's bitmap functions
 BUCKET_ROWS = 8192
@@ -42,32 +43,65 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return held[:size]
 
 
-def anchor_runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, gram place, first window, last window) for runs of windows with the same anchor."""
-    count = len(raw) - WINDOW + 1
-    if count < 1:
-        return tuple(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
-    values = _BYTES[np.frombuffer(raw, np.uint8)] * _power_table(_BASE, len(raw))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    grams = (sums[GRAM:] - sums[:-GRAM]) * _power_table(_INVERSE, len(raw) - GRAM + 1)
-    grams = (grams ^ grams >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-    grams ^= grams >> np.uint64(29)
-    views = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - GRAM + 1)
-    chosen = views.argmin(axis=1) + np.arange(count)
-    firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    lasts = np.append(firsts[1:], count) - 1
-    return grams[chosen[firsts]], chosen[firsts], firsts, lasts
-
-
-def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes, tuple]]:
+class WindowRuns:
+    """Runs of windows with the same anchor in one text: parallel arrays, one entry per run.
+
+    anchor: hash of the gram; content: hash of all bytes of the run and the gram's
+    place in it; ahead: bytes before the gram; start and stop: the run's bytes.
+    """
+
+    def __init__(self, raw: bytes):
+        count = max(0, len(raw) - WINDOW + 1)
+        if not count:
+            self.anchor = self.content = np.empty(0, np.uint64)
+            self.start = self.stop = self.ahead = np.empty(0, np.int64)
+            return
+        values = _BYTES[np.frombuffer(raw, np.uint8)] * _power_table(_BASE, len(raw))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+        unshift = _power_table(_INVERSE, len(raw))
+        grams = _mix((sums[GRAM:] - sums[:-GRAM]) * unshift[:len(raw) - GRAM + 1])
+        views = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - GRAM + 1)
+        chosen = views.argmin(axis=1) + np.arange(count)
+        self.start = np.flatnonzero(np.diff(chosen, prepend=-1))
+        self.stop = np.append(self.start[1:], count) - 1 + WINDOW
+        self.ahead = chosen[self.start] - self.start
+        self.anchor = grams[chosen[self.start]]
+        whole = (sums[self.stop] - sums[self.start]) * unshift[self.start]
+        self.content = _mix(whole + self.anchor + _mix((self.ahead << 20 | self.stop - self.start).astype(np.uint64)))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ values >> np.uint64(29)
+
+
+def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes, WindowRuns]]:
     for batch in text_slices(batches):
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             raw = (text or "").encode("utf-8", "surrogatepass")
-            yield doc_id, raw, anchor_runs(raw)
+            yield doc_id, raw, WindowRuns(raw)
+
+
+def bit_map(hashes: DataFrame) -> np.ndarray:
+    """One bit per value of the column ``hash``, modulo the map's size: 16 MB at most, whatever the number of rows."""
+    place = F.col("hash").bitwiseAND((1 << MAP_BITS) - 1) + 1
+    rows = hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    out = np.zeros((1 << MAP_BITS) // 8, np.uint8)
+    width = MAP_BUCKET_BITS // 8
+    for row in rows.toLocalIterator():
+        out[(row.bucket - 1) * width:row.bucket * width] = np.frombuffer(row.bits, np.uint8)
+    return out
 
 
-def repeated_anchor_map(docs: DataFrame) -> np.ndarray:
-    """A bit for every hash (modulo the map's size) of an anchor that occurs twice or more; at most 16 MB."""
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes whose bit is set."""
+    at = (hashes & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+    return np.flatnonzero(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+
+
+def repeated_anchors(docs: DataFrame) -> DataFrame:
+    """Column ``hash``: anchors that occur twice or more, counted per task before they are shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -78,54 +112,59 @@ def repeated_anchor_map(docs: DataFrame) -> np.ndarray:
                 [pa.array(hashes.view(np.int64)), pa.array(np.minimum(counts, 2))], ["hash", "n"])
 
         for _, _, runs in _runs_of(batches):
-            held.append(runs[0])
-            size += len(runs[0])
+            held.append(runs.anchor)
+            size += len(runs.anchor)
             if size > 500_000:
                 yield flush()
                 held, size = [], 0
         if held:
             yield flush()
 
-    place = F.col("hash").bitwiseAND((1 << MAP_BITS) - 1) + 1
-    repeated = docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
-    rows = repeated.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    out = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    width = MAP_BUCKET_BITS // 8
-    for row in rows.toLocalIterator():
-        out[(row.bucket - 1) * width:row.bucket * width] = np.frombuffer(row.bits, np.uint8)
-    return out
+    return docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
 
 
 def candidate_runs(docs: DataFrame) -> DataFrame:
-    """(hash, doc_id, start, ahead, around): window runs whose anchor may repeat.
-
-    ``start`` is the first window, ``ahead`` the bytes from there to the anchor
-    and ``around`` the bytes on both sides of it, which with ``hash`` stand for the run.
-    """
-    flags = docs.sparkSession.sparkContext.broadcast(repeated_anchor_map(docs).tobytes())
+    """(hash, content, doc_id, start, stop): window runs whose anchor may repeat."""
+    flags = docs.sparkSession.sparkContext.broadcast(bit_map(repeated_anchors(docs)).tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(flags.value, np.uint8)
-        rows: list[tuple] = []
+        bits = np.frombuffer(flags.value, np.uint8)
+        for doc_id, _, runs in _runs_of(batches):
+            seen = _marked(bits, runs.anchor)
+            if len(seen):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.anchor[seen].view(np.int64)), pa.array(runs.content[seen].view(np.int64)),
+                     pa.array([doc_id] * len(seen), pa.int64()), pa.array(runs.start[seen]), pa.array(runs.stop[seen])],
+                    ["hash", "content", "doc_id", "start", "stop"])
+
+    return docs.mapInArrow(run, "hash long, content long, doc_id long, start long, stop long")
 
-        def flush() -> pa.RecordBatch:
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["hash", "doc_id", "start", "ahead", "around"])
-
-        for doc_id, raw, (hashes, places, firsts, lasts) in _runs_of(batches):
-            at = (hashes & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
-            seen = np.flatnonzero(known[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-            rows += [(h, doc_id, a, p - a, raw[a:p] + raw[p + GRAM:z + WINDOW]) for h, p, a, z in zip(
-                hashes[seen].view(np.int64).tolist(), places[seen].tolist(), firsts[seen].tolist(), lasts[seen].tolist())]
-            if len(rows) > 20_000:
-                yield flush()
-                rows = []
-        if rows:
-            yield flush()
 
-    return docs.mapInArrow(run, "hash long, doc_id long, start long, ahead int, around binary")
+def run_bytes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (bucket, hash, content, doc_id, start) with the bytes around each run's anchor, from the texts.
+
+    Only runs that a bit map of the wanted ones lets through are shuffled.
+    """
+    mark = F.col("content").bitwiseXOR(F.shiftleft("doc_id", 20)).bitwiseXOR(F.col("start"))
+    flags = docs.sparkSession.sparkContext.broadcast(bit_map(wanted.select(mark.alias("hash"))).tobytes())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(flags.value, np.uint8)
+        for doc_id, raw, runs in _runs_of(batches):
+            if doc_id is None:
+                continue
+            own = np.uint64((doc_id << 20) & (1 << 64) - 1) ^ runs.start.astype(np.uint64)
+            seen = _marked(bits, runs.content ^ own)
+            if len(seen):
+                places = list(zip(runs.start[seen].tolist(), runs.ahead[seen].tolist(), runs.stop[seen].tolist()))
+                around = [raw[a:a + k] + raw[a + k + GRAM:z] for a, k, z in places]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.content[seen].view(np.int64)), pa.array([doc_id] * len(seen), pa.int64()),
+                     pa.array([p[0] for p in places]), pa.array([p[1] for p in places]), pa.array(around, pa.binary())],
+                    ["content", "doc_id", "start", "ahead", "around"])
+
+    found = docs.mapInArrow(run, "content long, doc_id long, start long, ahead long, around binary")
+    return wanted.join(found, ["content", "doc_id", "start"])
 
 
 def later_windows(hashes: list[int], ids: list[int], starts: list[int], ahead: list[int],
@@ -163,20 +202,17 @@ def later_windows(hashes: list[int], ids: list[int], starts: list[int], ahead: l
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, stop), overlaps included: bytes in 100-byte strings that also start earlier."""
-    runs = checkpointed(candidate_runs(docs.select("doc_id", "text")).withColumn(
-        "content", F.xxhash64("hash", "ahead", "around")))
+    docs = docs.select("doc_id", "text")
+    runs = checkpointed(candidate_runs(docs))
     place = F.struct("doc_id", "start")
     firsts = runs.groupBy("content").agg(F.min(place).alias("first"), F.min("hash").alias("hash"))
     # Equal runs: all but the earliest are covered from end to end.
-    copies = runs.select("content", "doc_id", "start", (F.col("start") + F.octet_length("around") + GRAM).alias("stop")).join(
-        firsts.select("content", "first"), "content").where(place != F.col("first")).select("doc_id", "start", "stop")
+    copies = runs.select("content", "doc_id", "start", "stop").join(firsts.select("content", "first"), "content").where(
+        place != F.col("first")).select("doc_id", "start", "stop")
     # Different runs around the same anchor may still share windows.
     crowds = firsts.groupBy("hash").count().where("count > 1").select("hash")
-    buckets = deal_buckets(firsts.join(crowds, "hash"), "hash", "content", BUCKET_ROWS)
-    wanted = buckets.select("bucket", F.col("content").alias("_content"), F.col("first.doc_id").alias("_id"),
-                            F.col("first.start").alias("_start"))
-    compared = runs.join(wanted, (F.col("content") == F.col("_content")) & (F.col("doc_id") == F.col("_id")) & (
-        F.col("start") == F.col("_start"))).select("bucket", "hash", "doc_id", "start", "ahead", "around")
+    wanted = checkpointed(firsts.join(crowds, "hash").select("hash", "content", "first.doc_id", "first.start"))
+    compared = run_bytes(docs, deal_buckets(wanted, "hash", "content", BUCKET_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", SORT_ROWS):
