@@ -31,11 +31,17 @@ KNOWN_WORDS = 400_000
 UNKNOWN = "und"
 
 
-def word_grams(word: str) -> np.ndarray:
-    """Hash buckets of a lower-case word's character n-grams, its edges marked, and of the word itself."""
-    marked = f" {word} "
-    grams = [marked[i:i + n] for n in range(2, LONGEST_GRAM + 1) for i in range(len(marked) - n + 1)]
-    return np.array([zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in (*grams, marked)], np.int64)
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the byte n-grams of lower-case words, edges marked, one word after the other; and each word's count."""
+    buckets, counts, digest = [], np.empty(len(words), np.int64), zlib.crc32
+    for k, word in enumerate(words):
+        marked = f" {word} ".encode("utf-8", "surrogatepass")
+        before = len(buckets)
+        for n in range(2, LONGEST_GRAM + 1):
+            buckets += [digest(marked[i:i + n]) for i in range(len(marked) - n + 1)]
+        buckets.append(digest(marked))
+        counts[k] = len(buckets) - before
+    return np.array(buckets, np.int64) % BUCKETS, counts
 
 
 def word_script(word: str) -> int:
@@ -57,35 +63,37 @@ class LanguageModel:
     uses_script: np.ndarray
     penalty: float = SWITCH_PENALTY
     _rows: dict[str, int] = field(default_factory=dict, repr=False)
-    _scores: list[np.ndarray] = field(default_factory=list, repr=False)
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Evidence of one word per language, 0 for the likeliest; languages not written in its script trail far."""
-        scores = self.gram_scores[word_grams(word)].mean(axis=0) * WORD_WEIGHT
-        candidates = self.uses_script[word_script(word)]
-        if not candidates.any():
-            return np.zeros(len(self.languages), np.float32)
-        scores = np.where(candidates, scores, scores.min() - self.penalty)
-        return (scores - scores.max()).astype(np.float32)
-
-    def row(self, word: str) -> int:
-        at = self._rows.get(word)
-        if at is None:
-            at = self._rows[word] = len(self._scores)
-            self._scores.append(self.word_scores(word))
-        return at
+    _scores: np.ndarray | None = field(default=None, repr=False)
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Evidence per word and language, 0 for the likeliest; languages not written in a word's script trail far."""
+        buckets, counts = word_grams(words)
+        means = np.add.reduceat(self.gram_scores[buckets], np.cumsum(counts) - counts, axis=0)
+        means *= WORD_WEIGHT / counts[:, None]
+        candidates = self.uses_script[np.fromiter(map(word_script, words), np.int64, len(words))]
+        scores = np.where(candidates, means, means.min(axis=1, keepdims=True) - self.penalty)
+        scores -= scores.max(axis=1, keepdims=True)
+        return np.where(candidates.any(axis=1, keepdims=True), scores, 0).astype(np.float32)
+
+    def _know(self, texts: list[list[str]]) -> None:
+        """Score the words of these texts that are not known yet, all at once."""
+        if len(self._rows) > KNOWN_WORDS:
+            self._rows, self._scores = {}, None
+        new = list(set().union(*texts) - self._rows.keys())
+        if new:
+            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
+            scores = self.word_scores(new)
+            self._scores = scores if self._scores is None else np.concatenate([self._scores, scores])
 
     def label(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The likeliest language number of every word of every text, all texts side by side."""
-        if len(self._rows) > KNOWN_WORDS:
-            self._rows, self._scores = {}, []
+        self._know(texts)
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
         lengths = np.array([len(texts[i]) for i in order])
-        known = self._rows
-        rows = [np.array([known[w] if w in known else self.row(w) for w in texts[i]], np.int64) for i in order]
+        rows = [np.fromiter(map(self._rows.__getitem__, texts[i]), np.int64, len(texts[i])) for i in order]
         if not len(lengths) or not lengths[0]:
             return [np.empty(0, np.int64) for _ in texts]
-        scores = np.stack(self._scores)
+        scores = self._scores
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
         first = np.concatenate([[0], np.cumsum(active)])
         by_step = np.empty(first[-1], np.int64)
@@ -126,10 +134,14 @@ def fit_languages(examples: DataFrame, penalty: float = SWITCH_PENALTY) -> Langu
 
         def fold() -> None:
             for lang, counter in words.items():
+                if not counter:
+                    continue
                 held = grams.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS) + 1))
-                for word, n in counter.items():
-                    np.add.at(held, word_grams(word), n)
-                    held[BUCKETS + word_script(word)] += n * len(word)
+                found, times = list(counter), np.fromiter(counter.values(), np.int64, len(counter))
+                buckets, counts = word_grams(found)
+                held[:BUCKETS] += np.bincount(buckets, np.repeat(times, counts), BUCKETS)
+                scripts, sizes = (np.fromiter(map(f, found), np.int64, len(found)) for f in (word_script, len))
+                held[BUCKETS:] += np.bincount(scripts, times * sizes, len(SCRIPTS) + 1)
             words.clear()
 
         for batch in text_slices(batches):
