@@ -10,8 +10,8 @@ from __future__ import annotations
 
 
 def code(c: str) -> str:
-    """Symbol or index code trimmed of surrounding spaces and upper-cased."""
-    return f"upper(trim({c}))"
+    """Symbol or index code trimmed of surrounding white space and upper-cased."""
+    return f"upper(trim(BOTH ' \\t\\n\\r' FROM {c}))"
 
 
 def compact_date(c: str) -> str:

@@ -89,7 +89,7 @@ def _costs(positions: DataFrame, growth: DataFrame, rate: float) -> DataFrame:
 
 
 def solve_rebalances(positions: DataFrame, rebalances: DataFrame, store: TableStore, name: str,
-                     rate: float = COST_RATE, initial: float = INITIAL_CASH, max_passes: int | None = None) -> DataFrame:
+                     rate: float = COST_RATE, initial: float = INITIAL_CASH) -> DataFrame:
     """Per portfolio and rebalance: V (value at the open before trading), cost fraction c, S and cash after.
 
     Each pass writes the cost table, which cuts the lineage so the plan of a
@@ -99,7 +99,7 @@ def solve_rebalances(positions: DataFrame, rebalances: DataFrame, store: TableSt
     positions = store.write(positions, f"{name}/positions")
     rebalances = store.write(rebalances, f"{name}/rebalances")
     costs = spark.sql("SELECT portfolio_id, k, CAST(0.0 AS DOUBLE) AS c FROM {r}", r=rebalances)
-    limit = max_passes or (spark.sql("SELECT coalesce(max(k), 0) AS n FROM {r}", r=rebalances).first()["n"] + 1)
+    limit = spark.sql("SELECT coalesce(max(k), 0) AS n FROM {r}", r=rebalances).first()["n"] + 1
     for i in range(limit):
         new = store.write(_costs(positions, _growth(rebalances, costs), rate), f"{name}/costs_{i % 2}")
         diff = spark.sql("SELECT max(abs(n.c - coalesce(o.c, 0.0))) AS d FROM {n} n LEFT JOIN {o} o "

@@ -207,8 +207,8 @@ def fold_model_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every fold's model matrix, rows marked train or test, written for the fits."""
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    return store.write(fold_matrix_of(spark, _panel(spark, input_dir)), "fold_model_matrix",
-                       partition_by=["fold"])
+    written = store.write(fold_matrix_of(spark, _panel(spark, input_dir)), "fold_model_matrix", partition_by=["fold"])
+    return written.select(*FOLD_MATRIX_COLUMNS)
 
 
 def forecast_accuracy_of(fold_matrix: DataFrame, forecast: str = "shift_predict_value",

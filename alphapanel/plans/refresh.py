@@ -1,17 +1,16 @@
 """Keeping the written factor panel up to date as raw rows land in successive loads.
 
-A load is a set of new raw rows; here the quote feed arrives in ranges of load
-batches and the other feeds with the first load. After each load:
+A load is a set of new raw rows in any of the tables. After each load:
 
-* new quotes are merged into the curated quotes (latest delivery wins, see
-  ``streaming.quotes``), other feeds are landed;
+* new quote batches are merged into the curated quotes (latest delivery wins,
+  see ``streaming.quotes``), and the other feeds are landed if they changed;
 * every factor is a function of one symbol's own series, so only the symbols
   the load touched are recomputed, and their partitions of the panel (which is
   partitioned by symbol) are rewritten.
 
-A ledger records applied loads, so a stopped refresh resumes with the next
-load, and a load that adds nothing changes nothing. After the last load the
-panel equals a full rebuild.
+A ledger records applied batches, and a signature per table and symbol the rows
+of the other feeds, so a stopped refresh resumes where it was and a load that
+adds nothing changes nothing. The panel then equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from alphapanel.plans.monthly import MonthlyTables
 from alphapanel.session import tune
 from alphapanel.sources.raw import read_raw
 from alphapanel.sources.store import TableStore
-from alphapanel.streaming.quotes import QuoteMerger, batch_ranges, new_run_id
+from alphapanel.streaming.quotes import DEFAULT_RUN, BatchLedger, QuoteMerger
 
 OTHER_TABLES = ["daily_basic", "price_limits", "adj_factors", "money_flows", "fin_indicators", "income_statements",
                 "balance_sheets", "cash_flows", "index_members"]
@@ -42,36 +41,53 @@ def refresh_symbols(spark: SparkSession, input_dir: str, store: TableStore, symb
      .parquet(store.path("factor_panel")))
 
 
+def symbol_signatures(tables: CuratedInputs) -> DataFrame:
+    """(source, ts_code, n, mark): changes whenever rows of a symbol change in one of the other tables."""
+    parts, frames = [], {}
+    for table in OTHER_TABLES:
+        frames[table] = tables.table(table)
+        columns = ", ".join(frames[table].columns)
+        parts.append(f"SELECT '{table}' AS source, ts_code, count(1) AS n, bit_xor(xxhash64({columns})) AS mark "
+                     f"FROM {{{table}}} GROUP BY ts_code")
+    return tables.spark.sql(" UNION ALL ".join(parts), **frames)
+
+
 def incremental_factor_refresh(spark: SparkSession, input_dir: str, run: str | None = None, loads: int = 4,
                                stop_after: int | None = None) -> DataFrame:
-    """Apply loads in order, refreshing the written factor panel after each; resumable by run name."""
+    """Bring the written factor panel up to date with all rows landed since the run last stopped.
+
+    New quote batches are applied in up to ``loads`` steps, the panel refreshed
+    after each. Rows new to any other table count from the first step, and the
+    symbols that they belong to are recomputed too.
+    """
     tune(spark)
     base = TableStore.for_inputs(spark, input_dir)
-    store = TableStore(spark, f"{base.root}/refresh/{run or new_run_id()}")
-    raw_quotes = read_raw(spark, input_dir, "daily_quotes")
-    ids = [r["batch_id"] for r in spark.sql("SELECT DISTINCT batch_id FROM {q}", q=raw_quotes).collect()]
-    applied = set()
-    if store.marker_exists("ledger"):
-        applied = {r["load"] for r in store.read("ledger").collect()}
+    store = TableStore(spark, f"{base.root}/refresh/{run or DEFAULT_RUN}")
+    landed = CuratedInputs(spark, input_dir)
+    ledger = BatchLedger(store, "applied_batches")
     merger = QuoteMerger(store, "curated")
-    raw_inputs = CuratedInputs(spark, input_dir)
-    done_now = 0
-    for load, (lo, hi) in enumerate(batch_ranges(ids, loads)):
-        if load in applied:
-            continue
-        if stop_after is not None and done_now >= stop_after:
-            break
-        if load == 0:
-            for table in OTHER_TABLES:
-                store.write(raw_inputs.table(table), f"curated/{table}")
-        rows = spark.sql(f"SELECT * FROM {{q}} WHERE batch_id BETWEEN {lo} AND {hi}", q=raw_quotes)
-        merger.merge(rows, f"load-{load}")
-        if load == 0:
-            touched = spark.sql("SELECT DISTINCT ts_code FROM {m}", m=raw_inputs.table("index_members"))
-        else:
-            touched = spark.sql("SELECT DISTINCT ts_code FROM {i}", i=store.read("curated/staging/incoming"))
+    signatures = store.write(symbol_signatures(landed), "staging/signatures")
+    changed = spark.sql("SELECT DISTINCT ts_code FROM {s}", s=signatures)
+    if store.marker_exists("signatures"):
+        changed = spark.sql("SELECT DISTINCT ts_code FROM (SELECT * FROM {s} EXCEPT SELECT * FROM {o} UNION ALL "
+                            "(SELECT * FROM {o} EXCEPT SELECT * FROM {s}))", s=signatures, o=store.read("signatures"))
+    changed = store.write(changed, "staging/changed")
+    waiting = bool(changed.take(1))
+    if waiting:
+        for table in OTHER_TABLES:
+            store.write(landed.table(table), f"curated/{table}")
+    steps = ledger.pending(read_raw(spark, input_dir, "daily_quotes"), loads)[:stop_after]
+    for name, rows, ids in steps:
+        merger.merge(rows, name)
+        touched = spark.sql("SELECT DISTINCT ts_code FROM {i}", i=store.read("curated/staging/incoming"))
+        if waiting:
+            touched = spark.sql("SELECT ts_code FROM {t} UNION SELECT ts_code FROM {c}", t=touched, c=changed)
         refresh_symbols(spark, input_dir, store, touched)
-        applied.add(load)
-        store.write(spark.createDataFrame([(i,) for i in sorted(applied)], "load int"), "ledger")
-        done_now += 1
+        ledger.record(ids)
+        if waiting:
+            store.write(signatures, "signatures")
+            waiting = False
+    if waiting and ledger.applied:
+        refresh_symbols(spark, input_dir, store, changed)
+        store.write(signatures, "signatures")
     return spark.sql(f"SELECT {', '.join(FACTOR_PANEL_COLUMNS)} FROM {{p}}", p=store.read("factor_panel"))

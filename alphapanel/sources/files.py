@@ -16,6 +16,21 @@ from pyspark.sql import types as T
 SYMBOL_FROM_FILE = r"^(.*?)\.(?:csv|CSV)$"
 
 
+def _by_header(spark: SparkSession, path: str, schema: T.StructType, as_text: tuple[str, ...] = (),
+               date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """CSV columns picked by their header names, in any order; files whose headers differ from each other fail."""
+    rows = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+
+    def typed(f: T.StructField):
+        if f.name in as_text:
+            return F.col(f.name)
+        if isinstance(f.dataType, T.DateType):
+            return F.try_to_date(F.col(f.name), date_format).alias(f.name)
+        return F.col(f.name).try_cast(f.dataType).alias(f.name)
+
+    return rows.select(*[typed(f) for f in schema.fields])
+
+
 def read_symbol_files(spark: SparkSession, folder: str, schema: T.StructType, date_columns: tuple[str, ...] = (),
                       date_format: str = "yyyyMMdd", key: str = "ts_code") -> DataFrame:
     """Scan every per-symbol CSV in ``folder``; add the symbol taken from the file name.
@@ -23,10 +38,7 @@ def read_symbol_files(spark: SparkSession, folder: str, schema: T.StructType, da
     Dates in ``date_columns`` are read as text and parsed with ``date_format``;
     a value that does not parse becomes NULL.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in date_columns else f.dataType, True)
-                                for f in schema.fields])
-    df = (spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE")
-          .csv(folder).select("*", F.col("_metadata.file_name").alias("_file")))
+    df = _by_header(spark, folder, schema, date_columns).withColumn("_file", F.col("_metadata.file_name"))
     df = df.withColumn(key, F.regexp_extract("_file", SYMBOL_FROM_FILE, 1)).drop("_file")
     for c in date_columns:
         df = df.withColumn(c, F.try_to_date(F.col(c), date_format))
@@ -38,7 +50,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Scan one table (CSV with a header, or Parquet) with a declared schema."""
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    return spark.read.schema(schema).option("header", True).option("dateFormat", date_format).csv(path)
+    return _by_header(spark, path, schema, date_format=date_format)
 
 
 def write_panel(df: DataFrame, path: str, fmt: str = "parquet", key: str = "ts_code") -> None:

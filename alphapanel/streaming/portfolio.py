@@ -15,7 +15,7 @@ from alphapanel.plans.backtest import Backtest
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.session import tune
 from alphapanel.sources.store import TableStore
-from alphapanel.streaming.quotes import QuoteMerger, _stream_source, new_run_id, start_quote_stream
+from alphapanel.streaming.quotes import DEFAULT_RUN, QuoteMerger, _stream_source, start_quote_stream
 
 
 class ValuingMerger(QuoteMerger):
@@ -40,7 +40,7 @@ def stream_portfolio_value(spark: SparkSession, input_dir: str, run: str | None
     """Daily portfolio values maintained while quotes stream in; equals the batch valuation at the end."""
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    prefix = f"stream_value/{run or new_run_id()}"
+    prefix = f"stream_value/{run or DEFAULT_RUN}"
     merger = ValuingMerger(store, prefix, input_dir)
     start_quote_stream(spark, _stream_source(input_dir), merger, store.path(f"{prefix}/_checkpoint")).awaitTermination()
     return store.read(f"{prefix}/portfolio_value")

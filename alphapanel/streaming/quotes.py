@@ -17,8 +17,8 @@ merge therefore:
 A Structured Streaming query drives the merge with ``foreachBatch``; its
 checkpoint records the files already merged, so a restart neither loses nor
 repeats rows, and no row is ever dropped for arriving late. Load batches are
-merged in ascending order with a ledger of applied ranges, so a stopped job
-resumes after the last applied range.
+merged in ascending order with a ledger of applied batches, so a stopped job
+resumes with the first batch it lacks.
 """
 
 from __future__ import annotations
@@ -125,6 +125,10 @@ def _stream_source(input_dir: str) -> str:
     return raw_path(input_dir, "daily_quotes")
 
 
+# Run that the jobs go on with unless another is named.
+DEFAULT_RUN = "current"
+
+
 def new_run_id() -> str:
     """A fresh run name; pass an earlier one to resume that run instead."""
     return f"run-{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -133,12 +137,12 @@ def new_run_id() -> str:
 def stream_daily_quotes(spark: SparkSession, input_dir: str, run: str | None = None) -> DataFrame:
     """Ingest daily quotes as a stream into the curated quotes table, late rows and revisions applied.
 
-    ``run`` names the stream's tables and checkpoint; a new run starts from an
-    empty table, an existing one resumes from its checkpoint.
+    ``run`` names the stream's tables and checkpoint; a new name starts from an
+    empty table, a known one, like the default, resumes from its checkpoint.
     """
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    prefix = f"stream/{run or new_run_id()}"
+    prefix = f"stream/{run or DEFAULT_RUN}"
     merger = QuoteMerger(store, prefix)
     start_quote_stream(spark, _stream_source(input_dir), merger, store.path(f"{prefix}/_checkpoint")).awaitTermination()
     return merger.curated()
@@ -148,7 +152,7 @@ def stream_monthly_quotes(spark: SparkSession, input_dir: str, run: str | None =
     """Maintain monthly quotes while daily quotes stream in, updating months already emitted."""
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    prefix = f"stream_monthly/{run or new_run_id()}"
+    prefix = f"stream_monthly/{run or DEFAULT_RUN}"
     merger = QuoteMerger(store, prefix, monthly=True)
     start_quote_stream(spark, _stream_source(input_dir), merger,
                        store.path(f"{prefix}/_checkpoint")).awaitTermination()
@@ -164,32 +168,47 @@ def batch_ranges(batch_ids: list[int], steps: int) -> list[tuple[int, int]]:
     return [(ids[i], ids[min(i + size, len(ids)) - 1]) for i in range(0, len(ids), size)]
 
 
+class BatchLedger:
+    """The load batches that a job has applied, written after each step."""
+
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.name = name
+        self.applied: set[int] = set()
+        if store.marker_exists(name):
+            self.applied = {r["batch_id"] for r in store.read(name).collect()}
+
+    def pending(self, raw: DataFrame, steps: int) -> list[tuple[str, DataFrame, list[int]]]:
+        """Name, rows and ids of each of ``steps`` ranges of the batches not applied yet, in ascending order."""
+        spark = self.store.spark
+        ids = {r["batch_id"] for r in spark.sql("SELECT DISTINCT batch_id FROM {r} WHERE batch_id IS NOT NULL", r=raw).collect()}
+        waiting = sorted(ids - self.applied)
+        out = []
+        for lo, hi in batch_ranges(waiting, steps):
+            own = [i for i in waiting if lo <= i <= hi]
+            wanted = spark.createDataFrame([(i,) for i in own], "batch_id long")
+            rows = spark.sql(f"SELECT * FROM {{r}} LEFT SEMI JOIN {{w}} USING (batch_id) WHERE batch_id BETWEEN {lo} AND {hi}",
+                             r=raw, w=wanted).select(*raw.columns)
+            out.append((f"batches-{lo}-{hi}-of-{len(own)}", rows, own))
+        return out
+
+    def record(self, ids: list[int]) -> None:
+        self.applied.update(ids)
+        self.store.write(self.store.spark.createDataFrame([(i,) for i in sorted(self.applied)], "batch_id long"), self.name)
+
+
 def upsert_batches(spark: SparkSession, raw: DataFrame, merger: QuoteMerger, steps: int = 8,
                    stop_after: int | None = None) -> DataFrame:
-    """Merge load batches in ascending batch_id order, recording applied ranges in a ledger.
+    """Merge the load batches that are not applied yet, in ascending batch_id order.
 
-    Ranges already in the ledger are skipped, so a restart resumes after the
-    last applied range and re-applying is a no-op. ``stop_after`` applies at
-    most that many ranges (a planned stop).
+    The ledger holds single batch ids, so batches that land later are picked up
+    whatever their number, and none is applied twice. ``steps`` only says in how
+    many merges; ``stop_after`` applies at most that many (a planned stop).
     """
-    store = merger.store
-    ledger_name = f"{merger.prefix}/ledger"
-    ids = [r["batch_id"] for r in spark.sql("SELECT DISTINCT batch_id FROM {r}", r=raw).collect()]
-    done = set()
-    if store.marker_exists(ledger_name):
-        done = {(r["first_batch"], r["last_batch"]) for r in store.read(ledger_name).collect()}
-    applied = 0
-    for lo, hi in batch_ranges(ids, steps):
-        if (lo, hi) in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        rows = spark.sql(f"SELECT * FROM {{r}} WHERE batch_id BETWEEN {lo} AND {hi}", r=raw)
-        merger.merge(rows, f"batches-{lo}-{hi}")
-        done.add((lo, hi))
-        ledger = spark.createDataFrame(sorted(done), "first_batch long, last_batch long")
-        store.write(ledger, ledger_name)
-        applied += 1
+    ledger = BatchLedger(merger.store, f"{merger.prefix}/applied_batches")
+    for name, rows, ids in ledger.pending(raw, steps)[:stop_after]:
+        merger.merge(rows, name)
+        ledger.record(ids)
     return merger.curated()
 
 
@@ -197,5 +216,5 @@ def upsert_daily_quotes(spark: SparkSession, input_dir: str, run: str | None = N
     """Merge quote load batches in ascending order into the curated table; restartable by run name."""
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    merger = QuoteMerger(store, f"upsert/{run or new_run_id()}")
+    merger = QuoteMerger(store, f"upsert/{run or DEFAULT_RUN}")
     return upsert_batches(spark, read_raw(spark, input_dir, "daily_quotes"), merger)

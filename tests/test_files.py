@@ -29,3 +29,11 @@ def test_per_symbol_csv_scan_and_round_trips(spark):
     assert sorted(((r.ts_code, r.trade_date, r.close) for r in back.collect()), key=str) == got
     write_table(df, os.path.join(out, "table.parquet"))
     assert spark.read.parquet(os.path.join(out, "table.parquet")).count() == 4
+
+
+def test_csv_columns_are_matched_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="alphapanel-csv-")
+    with open(os.path.join(folder, "t.csv"), "w") as fh:
+        fh.write("close,extra,trade_date\n7.5,x,2020-01-02\n")
+    schema = T.StructType([T.StructField("trade_date", T.DateType()), T.StructField("close", T.DoubleType())])
+    assert [tuple(r) for r in read_table(spark, folder, schema).collect()] == [(dt.date(2020, 1, 2), 7.5)]

@@ -52,6 +52,37 @@ def test_upsert_stop_restart_and_replay(spark):
     assert store.read("q/quarantine").count() == 1
 
 
+def test_upsert_takes_batches_that_land_later(spark):
+    # Made-up deliveries: batch 2 lands after batch 3, and batch 1 holds a bad date.
+    t = dt.datetime
+    rows = [_row("A.XH", "20200230", 1.0, t(2020, 1, 2), 1), _row("\tA.XH ", "20200102", 10.0, t(2020, 1, 2), 1),
+            _row("A.XH", "20200103", 11.0, t(2020, 1, 3), 3), _row("A.XH", "20200106", 12.0, t(2020, 1, 6), 2)]
+    store = TableStore(spark, f"{session_root(spark)}/alphapanel-tests/late-{dt.datetime.now().timestamp()}")
+    merger = quotes.QuoteMerger(store, "q")
+    quotes.upsert_batches(spark, _raw(spark, rows[:3]), merger, steps=2)
+    quotes.upsert_batches(spark, _raw(spark, rows), merger, steps=2)
+    assert {(r.ts_code, r.close) for r in merger.curated().collect()} == {("A.XH", 10.0), ("A.XH", 11.0), ("A.XH", 12.0)}
+    assert store.read("q/quarantine").count() == 1
+
+
+def test_refresh_applies_rows_that_land_after_the_first_run(spark, sf001, tmp_path):
+    from alphapanel.plans import factors, refresh
+
+    tables = ["daily_quotes", *refresh.OTHER_TABLES]
+    for table in tables:
+        raw = spark.read.parquet(f"{sf001}/{table}.parquet")
+        early = {"daily_quotes": "batch_id < 3000", "daily_basic": "trade_date < '20190101'"}.get(table, "true")
+        raw.where(early).write.parquet(f"{tmp_path}/{table}.parquet")
+    before = refresh.incremental_factor_refresh(spark, str(tmp_path), loads=1).count()
+    for table in ("daily_quotes", "daily_basic"):
+        raw = spark.read.parquet(f"{sf001}/{table}.parquet")
+        late = {"daily_quotes": "batch_id >= 3000", "daily_basic": "trade_date >= '20190101' OR trade_date IS NULL"}[table]
+        raw.where(late).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    after = refresh.incremental_factor_refresh(spark, str(tmp_path), loads=1)
+    assert after.count() > before
+    assert_matches_sql(after, factors.FACTOR_PANEL_SQL, sf001, ["ts_code", "trade_date"])
+
+
 def test_incremental_refresh_equals_rebuild_after_stop(spark, sf001):
     from alphapanel.plans import factors, refresh
 
