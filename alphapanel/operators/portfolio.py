@@ -71,19 +71,20 @@ def rebalance_positions(entries: DataFrame, aligned: DataFrame) -> tuple[DataFra
     return positions, rebalances
 
 
-def _growth(rebalances: DataFrame, costs: DataFrame) -> DataFrame:
+def _growth(rebalances: DataFrame, traded: DataFrame, rate: float) -> DataFrame:
     """x_k from the previous rebalance's invested share and cost fraction."""
-    text = """
-    SELECT portfolio_id, k, exec_date, S, A, c,
+    text = f"""
+    SELECT portfolio_id, k, exec_date, S, A, t, c,
            CASE WHEN k = 1 THEN 1.0 ELSE 1.0 - lag(S) OVER w - lag(c) OVER w + A END AS x
-    FROM (SELECT r.*, coalesce(c.c, 0.0) AS c FROM {r} r LEFT JOIN {c} c
+    FROM (SELECT r.*, coalesce(c.t, 0.0) AS t, {rate!r} * coalesce(c.t, 0.0) AS c FROM {{r}} r LEFT JOIN {{c}} c
           ON r.portfolio_id = c.portfolio_id AND r.k = c.k)
     WINDOW w AS (PARTITION BY portfolio_id ORDER BY k)"""
-    return rebalances.sparkSession.sql(text, r=rebalances, c=costs)
+    return rebalances.sparkSession.sql(text, r=rebalances, c=traded)
 
 
-def _costs(positions: DataFrame, growth: DataFrame, rate: float) -> DataFrame:
-    text = (f"SELECT p.portfolio_id, p.k, {rate!r} * sum(abs(p.w - p.a / g.x)) AS c FROM {{p}} p JOIN {{g}} g "
+def _traded(positions: DataFrame, growth: DataFrame) -> DataFrame:
+    """t_k: traded value as a fraction of V_k."""
+    text = ("SELECT p.portfolio_id, p.k, sum(abs(p.w - p.a / g.x)) AS t FROM {p} p JOIN {g} g "
             "ON p.portfolio_id = g.portfolio_id AND p.k = g.k GROUP BY p.portfolio_id, p.k")
     return positions.sparkSession.sql(text, p=positions, g=growth)
 
@@ -92,25 +93,24 @@ def solve_rebalances(positions: DataFrame, rebalances: DataFrame, store: TableSt
                      rate: float = COST_RATE, initial: float = INITIAL_CASH) -> DataFrame:
     """Per portfolio and rebalance: V (value at the open before trading), cost fraction c, S and cash after.
 
-    Each pass writes the cost table, which cuts the lineage so the plan of a
+    Each pass writes the traded shares, which cuts the lineage so the plan of a
     pass never grows with the number of passes.
     """
     spark = positions.sparkSession
     positions = store.write(positions, f"{name}/positions")
     rebalances = store.write(rebalances, f"{name}/rebalances")
-    costs = spark.sql("SELECT portfolio_id, k, CAST(0.0 AS DOUBLE) AS c FROM {r}", r=rebalances)
+    traded = spark.sql("SELECT portfolio_id, k, CAST(0.0 AS DOUBLE) AS t FROM {r}", r=rebalances)
     limit = spark.sql("SELECT coalesce(max(k), 0) AS n FROM {r}", r=rebalances).first()["n"] + 1
-    for i in range(limit):
-        new = store.write(_costs(positions, _growth(rebalances, costs), rate), f"{name}/costs_{i % 2}")
-        diff = spark.sql("SELECT max(abs(n.c - coalesce(o.c, 0.0))) AS d FROM {n} n LEFT JOIN {o} o "
-                         "ON n.portfolio_id = o.portfolio_id AND n.k = o.k", n=new, o=costs).first()["d"]
-        costs = new
-        if diff is None or diff <= CONVERGED:
+    for _ in range(limit):
+        new = store.write(_traded(positions, _growth(rebalances, traded, rate)), f"{name}/traded")
+        diff = spark.sql("SELECT max(abs(n.t - coalesce(o.t, 0.0))) AS d FROM {n} n LEFT JOIN {o} o "
+                         "ON n.portfolio_id = o.portfolio_id AND n.k = o.k", n=new, o=traded).first()["d"]
+        traded = new
+        if diff is None or rate * diff <= CONVERGED:
             break
     chain = Window.partitionBy("portfolio_id").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    valued = _growth(rebalances, costs).withColumn("V", F.lit(initial) * F.product("x").over(chain))
-    text = (f"SELECT portfolio_id, k, exec_date, S, c, V, V * (1.0 - S - c) AS cash, V * c / {rate!r} AS traded_value "
-            "FROM {g}")
+    valued = _growth(rebalances, traded, rate).withColumn("V", F.lit(initial) * F.product("x").over(chain))
+    text = "SELECT portfolio_id, k, exec_date, S, c, V, V * (1.0 - S - c) AS cash, V * t AS traded_value FROM {g}"
     return spark.sql(text, g=valued)
 
 

@@ -1,14 +1,13 @@
 """Resampling irregular per-symbol series onto a gap-free calendar-month grid.
 
-The grid ("spine") runs per symbol from the month of its first date to the month
-of its last date, optionally extended. Each value column independently takes its
-last non-null value within the month and then carries forward without limit, so
-one monthly row can mix values of different days.
-
-Physical plan: the input is clustered by the symbol key once (a REPARTITION
-hint); the month aggregation, the per-symbol bounds (taken from the monthly rows,
-so the input is aggregated once), the spine join and the forward-fill window all
-reuse that clustering, so resampling adds no further shuffle.
+The grid runs per symbol from the month of its first date to the month of its
+last date, optionally extended. Each value column independently takes its last
+non-null value within the month and then carries forward without limit, so one
+monthly row can mix values of different days.
+
+Physical plan: one scan. Rows combine to months before they are shuffled, the
+monthly rows are filled forward by a window, and each is then repeated up to the
+month before the symbol's next row, so no grid has to be joined.
 """
 
 from __future__ import annotations
@@ -28,9 +27,16 @@ def spine_sql(bounds: str, key: str, first: str, last: str, extend_months: int =
             f"INTERVAL 1 MONTH)) _s AS _m")
 
 
+def repeat_months_sql(source: str, key: str, columns: Sequence[str], extend_months: int = 0,
+                      out: str = "month_end") -> str:
+    """SELECT that repeats each monthly row up to the month before ``_next``, the month of the key's next row."""
+    last = f"coalesce(add_months(trunc(_next, 'MM'), -1), add_months(trunc({out}, 'MM'), {extend_months}))"
+    return (f"SELECT {key}, last_day(_m) AS {out}, {', '.join(columns)} FROM {source} LATERAL VIEW "
+            f"explode(sequence(trunc({out}, 'MM'), {last}, INTERVAL 1 MONTH)) _s AS _m")
+
+
 def resample_monthly(df: DataFrame, key: str, date: str, columns: Sequence[str],
-                     order: Sequence[str] | None = None, extend_months: int = 0,
-                     out: str = "month_end", cluster: bool = True) -> DataFrame:
+                     order: Sequence[str] | None = None, extend_months: int = 0, out: str = "month_end") -> DataFrame:
     """Gap-free monthly series per key: last non-null value per column, then forward fill.
 
     ``order`` ranks rows within a month (default: the date); extra entries break
@@ -39,14 +45,12 @@ def resample_monthly(df: DataFrame, key: str, date: str, columns: Sequence[str],
     """
     rank = f"struct({', '.join(order or [date])})"
     aggs = ", ".join(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN {rank} END) AS {c}" for c in columns)
-    fills = ", ".join(f"last(m.{c}, true) {cumulative('s.' + key, 's.' + out)} AS {c}" for c in columns)
-    hint = f"/*+ REPARTITION({key}) */" if cluster else ""
+    fills = ", ".join(f"last({c}, true) {cumulative(key, out)} AS {c}" for c in columns)
     text = (
-        f"WITH src AS (SELECT {hint} * FROM {{src}}), "
-        f"m AS (SELECT {key}, last_day({date}) AS {out}, {aggs} FROM src GROUP BY {key}, last_day({date})), "
-        f"b AS (SELECT {key}, min({out}) AS _f, max({out}) AS _l FROM m GROUP BY {key}), "
-        f"s AS ({spine_sql('b', key, '_f', '_l', extend_months, out)}) "
-        f"SELECT s.{key}, s.{out}, {fills} FROM s LEFT JOIN m ON s.{key} = m.{key} AND s.{out} = m.{out}")
+        f"WITH m AS (SELECT {key}, last_day({date}) AS {out}, {aggs} FROM {{src}} WHERE {date} IS NOT NULL "
+        f"GROUP BY {key}, last_day({date})), "
+        f"f AS (SELECT {key}, {out}, {fills}, lead({out}) OVER (PARTITION BY {key} ORDER BY {out}) AS _next FROM m) "
+        + repeat_months_sql("f", key, columns, extend_months, out))
     return df.sparkSession.sql(text, src=df)
 
 
@@ -56,10 +60,3 @@ def month_grid(df: DataFrame, key: str, date: str, extend_months: int = 0,
     text = (f"WITH b AS (SELECT {key}, min({date}) AS _f, max({date}) AS _l FROM {{src}} GROUP BY {key}) "
             f"{spine_sql('b', key, '_f', '_l', extend_months, out)}")
     return df.sparkSession.sql(text, src=df)
-
-
-def forward_fill(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
-    """Carry each column's last non-null value forward within a key, without limit."""
-    fills = ", ".join(f"last({c}, true) {cumulative(key, order)} AS {c}" for c in columns)
-    rest = ", ".join(c for c in df.columns if c not in columns)
-    return df.sparkSession.sql(f"SELECT {rest}, {fills} FROM {{src}}", src=df)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alphapanel.functions.expressions import cumulative
 from alphapanel.operators import metrics
 from alphapanel.operators.calendar import key_day_grid, next_market_day, previous_market_day
-from alphapanel.operators.portfolio import (INITIAL_CASH, INVESTED, daily_values, rebalance_positions,
+from alphapanel.operators.portfolio import (COST_RATE, INITIAL_CASH, INVESTED, daily_values, rebalance_positions,
                                             solve_rebalances)
 from alphapanel.plans import ingest
 from alphapanel.plans.inputs import CuratedInputs
@@ -75,7 +75,12 @@ def entry_prices_of(weights: DataFrame, days: DataFrame, aligned: DataFrame,
 
 @dataclass
 class Backtest:
-    """One backtest run over a landing folder; stages are written once and reused."""
+    """One backtest run over a landing folder; stages are written once and reused.
+
+    ``cash`` is each portfolio's money at the start, ``cost_rate`` the cost per unit
+    traded, ``invested`` the share of the value put into names at a rebalance, and
+    ``first`` and ``last`` the days valued.
+    """
 
     spark: SparkSession
     input_dir: str
@@ -84,6 +89,11 @@ class Backtest:
     store: TableStore | None = None
     inputs: CuratedInputs | None = None
     resume: bool = False
+    cash: float = INITIAL_CASH
+    cost_rate: float = COST_RATE
+    invested: float = INVESTED
+    first: str = BACKTEST_START
+    last: str = BACKTEST_END
 
     def __post_init__(self):
         tune(self.spark)
@@ -99,7 +109,7 @@ class Backtest:
     def _written(self, key: str, table: str, build) -> DataFrame:
         """A stage written as ``table``; with ``resume``, a finished table is read instead of rebuilt."""
         def make():
-            if self.resume and self.store.marker_exists(table):
+            if self.resume and self.store.exists(table):
                 return self.store.read(table)
             return self.store.write(build(), table)
         return self._once(key, make)
@@ -119,10 +129,11 @@ class Backtest:
                                 lambda: bars_of(self.inputs.table("daily_quotes"), self.inputs.universe))
 
     def days(self) -> DataFrame:
-        return self._once("days", lambda: market_days_of(self.bars()))
+        return self._once("days", lambda: market_days_of(self.bars(), self.last))
 
     def aligned(self) -> DataFrame:
-        return self._bars_stage("aligned", "backtest/aligned_bars", lambda: align_bars(self.bars(), self.days()))
+        return self._bars_stage("aligned", f"backtest/{self.first}/{self.last}/aligned_bars",
+                                lambda: align_bars(self.bars(), self.days(), self.first, self.last))
 
     def target_weights(self) -> DataFrame:
         if self.weights is not None:
@@ -130,16 +141,14 @@ class Backtest:
         return self._once("weights", lambda: self.inputs.table("target_weights"))
 
     def entries(self) -> DataFrame:
-        return self._once("entries", lambda: self.store.write(
-            entry_prices_of(self.target_weights(), self.days(), self.aligned()), f"{self.name}/entry_prices"))
+        return self._written("entries", f"{self.name}/entry_prices", lambda: entry_prices_of(
+            self.target_weights(), self.days(), self.aligned(), self.invested))
 
     def solved(self) -> DataFrame:
         def build():
             positions, rebalances = rebalance_positions(self.entries(), self.aligned())
-            solved = solve_rebalances(positions, rebalances, self.store, f"{self.name}/solve")
-            self._cache["positions"] = self.store.read(f"{self.name}/solve/positions")
-            return self.store.write(solved, f"{self.name}/rebalance_values")
-        return self._once("solved", build)
+            return solve_rebalances(positions, rebalances, self.store, f"{self.name}/solve", self.cost_rate, self.cash)
+        return self._written("solved", f"{self.name}/rebalance_values", build)
 
     def portfolios(self) -> DataFrame:
         return self._once("portfolios", lambda: self.spark.sql(
@@ -148,21 +157,20 @@ class Backtest:
     def values(self) -> DataFrame:
         def build():
             solved = self.solved()
-            values = daily_values(solved, self._cache["positions"], self.aligned(), self.days(), self.portfolios(),
-                                  BACKTEST_START, BACKTEST_END)
-            return self.store.write(values, f"{self.name}/daily_values")
-        return self._once("values", build)
+            return daily_values(solved, self.store.read(f"{self.name}/solve/positions"), self.aligned(), self.days(),
+                                self.portfolios(), self.first, self.last, self.cash)
+        return self._written("values", f"{self.name}/daily_values", build)
 
     def returns(self) -> DataFrame:
-        return metrics.daily_returns(self.values(), INITIAL_CASH)
+        return metrics.daily_returns(self.values(), self.cash)
 
     def annual(self) -> DataFrame:
-        return self._once("annual", lambda: self.store.write(
-            metrics.annual_returns(self.values(), INITIAL_CASH), f"{self.name}/annual_returns"))
+        return self._written("annual", f"{self.name}/annual_returns",
+                             lambda: metrics.annual_returns(self.values(), self.cash))
 
     def trade_costs(self) -> DataFrame:
         return self.spark.sql(
-            "SELECT portfolio_id, exec_date, traded_value, 0.0004 * traded_value AS cost, "
+            f"SELECT portfolio_id, exec_date, traded_value, {self.cost_rate!r} * traded_value AS cost, "
             "traded_value / V AS turnover FROM {s}", s=self.solved())
 
     def report(self) -> DataFrame:
@@ -177,11 +185,11 @@ class Backtest:
         LEFT JOIN (SELECT portfolio_id, count(DISTINCT exec_date) AS n_rebalances FROM {e} GROUP BY portfolio_id) n
           ON s.portfolio_id = n.portfolio_id"""
         report = self.spark.sql(
-            text, s=metrics.return_summary(values, INITIAL_CASH), d=metrics.drawdowns(values),
+            text, s=metrics.return_summary(values, self.cash), d=metrics.drawdowns(values),
             h=metrics.sharpe_ratios(self.returns(), self.annual()), v=values, e=self.entries())
         report = self.spark.sql("SELECT portfolio_id, coalesce(n_rebalances, 0) AS n_rebalances, "
                                 + ", ".join(REPORT_COLUMNS[2:]) + " FROM {r}", r=report)
-        return self.store.write(report, f"{self.name}/report")
+        return self._written("report", f"{self.name}/report", lambda: report)
 
 
 # ---------------------------------------------------------------- queries
@@ -244,9 +252,9 @@ def trade_costs(spark: SparkSession, input_dir: str) -> DataFrame:
     return Backtest(spark, input_dir).trade_costs()
 
 
-def portfolio_value(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Written daily marked-to-market value and cash of every portfolio."""
-    return Backtest(spark, input_dir).values()
+def portfolio_value(spark: SparkSession, input_dir: str, **settings) -> DataFrame:
+    """Written daily marked-to-market value and cash of every portfolio; ``settings`` are those of ``Backtest``."""
+    return Backtest(spark, input_dir, **settings).values()
 
 
 def portfolio_returns(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -275,9 +283,9 @@ def sharpe_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
     return metrics.sharpe_ratios(bt.returns(), bt.annual())
 
 
-def backtest_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The backtest job: per-portfolio report from submitted target weights, every stage written."""
-    return Backtest(spark, input_dir).report()
+def backtest_report(spark: SparkSession, input_dir: str, **settings) -> DataFrame:
+    """The backtest job: per-portfolio report from submitted target weights; ``settings`` are those of ``Backtest``."""
+    return Backtest(spark, input_dir, **settings).report()
 
 
 def trading_calendar_of(quotes: DataFrame) -> DataFrame:

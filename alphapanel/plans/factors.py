@@ -65,34 +65,33 @@ _W = f"OVER (PARTITION BY {KEY} ORDER BY {ORDER})"
 
 # ---------------------------------------------------------------- panel
 
-def align_panel(tables: MonthlyTables) -> DataFrame:
-    """Nine-way inner alignment on (ts_code, month_end); the first table wins shared names.
+def align_panel(frames: dict[str, DataFrame]) -> DataFrame:
+    """Nine-way inner alignment on (ts_code, month_end) of ``MonthlyTables.frames``; the first table wins shared names.
 
     The four tables that supply no column are semi-joins: they only remove months.
     """
-    frames = {"q": tables.quotes(), "b": tables.daily_basic(), "pl": tables.aux("price_limits"),
-              "af": tables.aux("adj_factors"), "mf": tables.aux("money_flows"), "f": tables.fin_indicators(),
-              "i": tables.income(), "bs": tables.balance(), "cf": tables.aux("cash_flows")}
-    owner = {"close": "q"}
-    for alias, names in (("b", ["pe", "pe_ttm", "pb", "ps_ttm", "dv_ratio"]), ("f", monthly.MONTHLY_FIN_COLUMNS),
-                         ("i", monthly.MONTHLY_INCOME_COLUMNS), ("bs", monthly.MONTHLY_BALANCE_COLUMNS)):
-        owner.update({c: alias for c in names})
+    owner = {"close": "quotes"}
+    for name, columns in (("daily_basic", ["pe", "pe_ttm", "pb", "ps_ttm", "dv_ratio"]),
+                          ("fin_indicators", monthly.MONTHLY_FIN_COLUMNS), ("income", monthly.MONTHLY_INCOME_COLUMNS),
+                          ("balance", monthly.MONTHLY_BALANCE_COLUMNS)):
+        owner.update({c: name for c in columns})
     select = ", ".join(f"{owner[c]}.{c}" for c in PANEL_COLUMNS)
 
-    def on(alias: str) -> str:
-        return f"{alias}.ts_code = q.ts_code AND {alias}.month_end = q.month_end"
+    def join(kind: str, name: str) -> str:
+        return (f"{kind} JOIN {{{name}}} {name} ON {name}.ts_code = quotes.ts_code "
+                f"AND {name}.month_end = quotes.month_end")
 
-    text = (f"SELECT q.ts_code, q.month_end, {select} FROM {{q}} q "
-            + " ".join(f"JOIN {{{a}}} {a} ON {on(a)}" for a in ("b", "f", "i", "bs"))
-            + " " + " ".join(f"LEFT SEMI JOIN {{{a}}} {a} ON {on(a)}" for a in ("pl", "af", "mf", "cf")))
-    return tables.inputs.spark.sql(text, **frames)
+    text = (f"SELECT quotes.ts_code, quotes.month_end, {select} FROM {{quotes}} quotes "
+            + " ".join(join("INNER", n) for n in ("daily_basic", "fin_indicators", "income", "balance"))
+            + " " + " ".join(join("LEFT SEMI", n) for n in monthly.AUX_TABLES))
+    return frames["quotes"].sparkSession.sql(text, **frames)
 
 
 def panel_of(spark: SparkSession, input_dir: str, index_code: str = ingest.MAIN_INDEX,
              inputs: CuratedInputs | None = None) -> DataFrame:
     inputs = inputs or CuratedInputs(spark, input_dir)
     symbols = ingest.universe(inputs.table("index_members"), index_code)
-    return align_panel(MonthlyTables(inputs, symbols))
+    return align_panel(MonthlyTables(inputs, symbols).frames())
 
 
 # ---------------------------------------------------------------- factor expressions (SQL text)
@@ -193,16 +192,20 @@ def select_exprs(panel: DataFrame, exprs: dict[str, str], columns: list[str]) ->
 
 # ---------------------------------------------------------------- jobs and queries
 
-def monthly_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Universe symbols' months present in all nine monthly tables, one wide row each."""
+def monthly_panel(spark: SparkSession, input_dir: str, index_code: str = ingest.MAIN_INDEX) -> DataFrame:
+    """An index's symbols' months present in all nine monthly tables, one wide row each.
+
+    The panel is written once for unchanged raw files and code; all factor jobs read it.
+    """
     tune(spark)
-    return panel_of(spark, input_dir)
+    return TableStore.for_inputs(spark, input_dir).materialize(
+        f"monthly_panel/{index_code}", lambda: panel_of(spark, input_dir, index_code),
+        [raw_path(input_dir, t) for t in PANEL_INPUTS])
 
 
 def _family(name: str, exprs_of, columns: list[str]):
     def query(spark: SparkSession, input_dir: str) -> DataFrame:
-        tune(spark)
-        return select_exprs(panel_of(spark, input_dir), exprs_of(), columns)
+        return select_exprs(monthly_panel(spark, input_dir), exprs_of(), columns)
     query.__name__ = name
     return query
 
@@ -227,8 +230,7 @@ return_labels.__doc__ = "Forward (the training label) and trailing one-row retur
 
 def technical_factors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Moving averages, momentum, volatility, RSI and state flags per panel row."""
-    tune(spark)
-    panel = panel_of(spark, input_dir)
+    panel = monthly_panel(spark, input_dir)
     return spark.sql(f"SELECT ts_code, month_end, {', '.join(TECHNICAL_COLUMNS)} FROM ({technicals_sql()})",
                      src=panel)
 
@@ -239,9 +241,8 @@ def adjusted_return_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     Each panel month takes the symbol's adjustment factor on its latest trade
     date on or before the month end: a per-symbol as-of lookup.
     """
-    tune(spark)
     inputs = CuratedInputs(spark, input_dir)
-    panel = spark.sql("SELECT ts_code, month_end, close FROM {src}", src=panel_of(spark, input_dir, inputs=inputs))
+    panel = spark.sql("SELECT ts_code, month_end, close FROM {src}", src=monthly_panel(spark, input_dir))
     adj = spark.sql("SELECT * FROM {a} LEFT SEMI JOIN (SELECT DISTINCT ts_code FROM {p}) USING (ts_code)",
                     a=inputs.table("adj_factors"), p=panel)
     snapped = asof_backward(panel, adj, "month_end", "trade_date", "_adj_date", keys=["ts_code"])
@@ -257,15 +258,16 @@ PANEL_INPUTS = ["index_members", "daily_quotes", "daily_basic", "price_limits",
                 "fin_indicators", "income_statements", "balance_sheets", "cash_flows"]
 
 
-def factor_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The factor job: raw feeds to the written 32-column monthly factor panel.
+def factor_panel(spark: SparkSession, input_dir: str, index_code: str = ingest.MAIN_INDEX) -> DataFrame:
+    """The factor job: raw feeds to the written 32-column monthly factor panel of one index.
 
     The panel is rebuilt whenever the raw files or the code change; otherwise
     the table already written for them is read.
     """
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    return store.materialize("factor_panel", lambda: clustered_panel(factor_panel_of(panel_of(spark, input_dir))),
+    return store.materialize(f"factor_panel/{index_code}", lambda: clustered_panel(
+        factor_panel_of(monthly_panel(spark, input_dir, index_code))),
                              [raw_path(input_dir, t) for t in PANEL_INPUTS])
 
 
@@ -288,7 +290,7 @@ def factor_panel_by_index(spark: SparkSession, input_dir: str) -> DataFrame:
         f"SELECT DISTINCT index_code, ts_code FROM {{m}} WHERE trade_date BETWEEN DATE '{ingest.STUDY_START}' "
         f"AND DATE '{ingest.STUDY_END}'", m=inputs.table("index_members"))
     symbols = spark.sql("SELECT DISTINCT ts_code FROM {m}", m=membership)
-    panel = factor_panel_of(align_panel(MonthlyTables(inputs, symbols)))
+    panel = factor_panel_of(align_panel(MonthlyTables(inputs, symbols).frames()))
     return spark.sql(f"SELECT m.index_code, {', '.join('f.' + c for c in FACTOR_PANEL_COLUMNS)} "
                      "FROM {f} f JOIN {m} m ON f.ts_code = m.ts_code", f=panel, m=membership)
 

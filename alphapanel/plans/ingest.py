@@ -200,41 +200,27 @@ def curated_target_weights(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _land(spark: SparkSession, input_dir: str, table: str, curated: DataFrame,
-          bad: DataFrame | None, validated: DataFrame | None = None) -> DataFrame:
-    """Write the quarantine and the curated table.
-
-    Both derive from the same validated rows, which are persisted for the two
-    writes so the raw feed is scanned once (a lost block is recomputed from the
-    scan).
-    """
+def _land(spark: SparkSession, input_dir: str, table: str, curated: DataFrame, bad: DataFrame | None) -> DataFrame:
+    """Write the quarantine and the curated table, each from its own filtered scan of the feed."""
     store = TableStore.for_inputs(spark, input_dir)
-    if validated is not None:
-        validated.persist()
-    try:
-        if bad is not None:
-            store.write(bad, f"quarantine/{table}")
-        return store.write(curated, f"curated/{table}")
-    finally:
-        if validated is not None:
-            validated.unpersist()
+    if bad is not None:
+        store.write(bad, f"quarantine/{table}")
+    return store.write(curated, f"curated/{table}")
 
 
 def ingest_daily_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land daily quotes: latest delivery per symbol and day; bad rows quarantined."""
     tune(spark)
-    validated = validate_quotes(read_raw(spark, input_dir, "daily_quotes"))
-    good, bad = split_valid(validated)
-    return _land(spark, input_dir, "daily_quotes", curate_quotes(good.drop("raw_trade_date")), bad, validated)
+    good, bad = split_valid(validate_quotes(read_raw(spark, input_dir, "daily_quotes")))
+    return _land(spark, input_dir, "daily_quotes", curate_quotes(good.drop("raw_trade_date")), bad)
 
 
 def _ingest_daily(table: str):
     def job(spark: SparkSession, input_dir: str) -> DataFrame:
         tune(spark)
-        validated = validate_daily(read_raw(spark, input_dir, table), table)
-        good, bad = split_valid(validated)
+        good, bad = split_valid(validate_daily(read_raw(spark, input_dir, table), table))
         curated = greatest_per_key(good, ["ts_code", "trade_date"], DAILY_VALUES[table])
-        return _land(spark, input_dir, table, curated, bad, validated)
+        return _land(spark, input_dir, table, curated, bad)
     job.__name__ = f"ingest_{table}"
     job.__doc__ = f"Land {table}: one row per symbol and day; rows with bad dates quarantined."
     return job
@@ -249,11 +235,10 @@ ingest_money_flows = _ingest_daily("money_flows")
 def _ingest_statements(table: str):
     def job(spark: SparkSession, input_dir: str) -> DataFrame:
         tune(spark)
-        validated = validate_statements(read_raw(spark, input_dir, table), table)
-        good, bad = split_valid(validated)
+        good, bad = split_valid(validate_statements(read_raw(spark, input_dir, table), table))
         cols = statement_output_columns(table)
         versions = greatest_per_key(good, ["seq"], [c for c in cols if c != "seq"])
-        return _land(spark, input_dir, table, versions, bad, validated)
+        return _land(spark, input_dir, table, versions, bad)
     job.__name__ = f"ingest_{table}"
     job.__doc__ = f"Land {table}: every delivered version once; rows with bad dates quarantined."
     return job

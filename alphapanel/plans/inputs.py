@@ -30,7 +30,7 @@ class CuratedInputs:
         return read_raw(self.spark, self.input_dir, table)
 
     def _written(self, table: str) -> DataFrame | None:
-        if self.store is not None and self.store.marker_exists(f"curated/{table}"):
+        if self.store is not None and self.store.exists(f"curated/{table}"):
             return self.store.read(f"curated/{table}")
         return None
 
@@ -57,6 +57,6 @@ class CuratedInputs:
 
     @cached_property
     def universe(self) -> DataFrame:
-        if self.store is not None and self.store.marker_exists("universe"):
+        if self.store is not None and self.store.exists("universe"):
             return self.store.read("universe")
         return ingest.universe(self.table("index_members"))

@@ -104,9 +104,12 @@ def fold_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
         "HAVING sum(CASE WHEN pm.trade_date > f.train_end THEN c ELSE 0 END) > 0", src=rows)
 
 
-def fold_matrix_of(spark: SparkSession, panel: DataFrame) -> DataFrame:
+def fold_matrix_of(spark: SparkSession, panel: DataFrame, fit_on: str = "window") -> DataFrame:
     """Per-fold model matrix, each fold imputed and scaled on its own window.
 
+    ``fit_on="train"`` takes the statistics from the train rows alone, so that
+    nothing of the test months enters them; "window" takes both.
+
     Statistics: per-month central moments merged per fold. Rows: each row is
     exploded into the folds whose window contains it (its first fold through
     the last), then scaled with that fold's statistics.
@@ -114,8 +117,9 @@ def fold_matrix_of(spark: SparkSession, panel: DataFrame) -> DataFrame:
     rows = _sql(modelling_rows(panel), f"SELECT * FROM {{src}} WHERE trade_date >= DATE '{TRAIN_START}' "
                                        f"AND trade_date <= {_cut(N_FOLDS)}")
     folds = fold_counts(spark, rows)
+    last = {"window": "test_end", "train": "train_end"}[fit_on]
     coverage = spark.sql("SELECT f.fold, m.trade_date FROM {f} f JOIN (SELECT DISTINCT trade_date FROM {r}) m "
-                         "ON m.trade_date >= f.train_start AND m.trade_date <= f.test_end", f=folds, r=rows)
+                         f"ON m.trade_date >= f.train_start AND m.trade_date <= f.{last}", f=folds, r=rows)
     moments = spark.sql(period_moments_sql("{r}", FACTOR_DOUBLE_COLUMNS, "trade_date"), r=rows)
     stats = spark.sql(merged_stats_sql("{mo}", "{cv}", "fold", "trade_date", FACTOR_DOUBLE_COLUMNS),
                       mo=moments, cv=coverage)
@@ -203,11 +207,11 @@ def walk_forward_folds(spark: SparkSession, input_dir: str) -> DataFrame:
     return fold_counts(spark, modelling_rows(_panel(spark, input_dir)))
 
 
-def fold_model_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def fold_model_matrix(spark: SparkSession, input_dir: str, fit_on: str = "window") -> DataFrame:
     """Every fold's model matrix, rows marked train or test, written for the fits."""
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    written = store.write(fold_matrix_of(spark, _panel(spark, input_dir)), "fold_model_matrix", partition_by=["fold"])
+    written = store.write(fold_matrix_of(spark, _panel(spark, input_dir), fit_on), "fold_model_matrix", ["fold"])
     return written.select(*FOLD_MATRIX_COLUMNS)
 
 

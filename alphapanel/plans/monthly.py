@@ -5,9 +5,6 @@ with restated versions ordered by delivery sequence and the grid extended two
 months past each symbol's last period, so a statement keeps applying while the
 next one is not yet out. ``point_in_time_fundamentals`` is the look-ahead-free
 variant: each version applies from the month it was announced.
-
-Every plan repartitions its curated input by ``ts_code`` once; resampling, the
-forward-fill window and later panel joins then all reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from alphapanel.functions.expressions import cumulative
-from alphapanel.operators.resample import month_grid, resample_monthly, spine_sql
+from alphapanel.operators.resample import month_grid, repeat_months_sql, resample_monthly
 from alphapanel.plans import ingest
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.session import tune
@@ -33,11 +30,6 @@ STATEMENT_EXTENSION = 2
 AUX_TABLES = ["price_limits", "adj_factors", "money_flows", "cash_flows"]
 
 
-def by_symbol(df: DataFrame) -> DataFrame:
-    """Cluster rows by symbol for the per-symbol stages that follow."""
-    return df.sparkSession.sql("SELECT /*+ REPARTITION(ts_code) */ * FROM {src}", src=df)
-
-
 def restrict(df: DataFrame, symbols: DataFrame | None) -> DataFrame:
     if symbols is None:
         return df
@@ -61,8 +53,8 @@ def monthly_statement_of(versions: DataFrame, columns: list[str]) -> DataFrame:
 def aux_grid_of(df: DataFrame, table: str) -> DataFrame:
     """Month grid of a table that only decides which panel months exist."""
     if table == "cash_flows":
-        return month_grid(by_symbol(df), "ts_code", "end_date", STATEMENT_EXTENSION)
-    return month_grid(by_symbol(df), "ts_code", "trade_date")
+        return month_grid(df, "ts_code", "end_date", STATEMENT_EXTENSION)
+    return month_grid(df, "ts_code", "trade_date")
 
 
 def point_in_time_of(versions: DataFrame, columns: list[str]) -> DataFrame:
@@ -74,15 +66,13 @@ def point_in_time_of(versions: DataFrame, columns: list[str]) -> DataFrame:
     """
     aggs = ", ".join(f"max(struct(CASE WHEN {c} IS NOT NULL THEN struct(end_date, seq) END AS r, {c} AS x)) "
                      f"AS {c}" for c in columns)
-    best = ", ".join(f"max(m.{c}) {cumulative('s.ts_code', 's.month_end')} AS {c}" for c in columns)
-    picked = ", ".join(f"{c}.x AS {c}" for c in columns)
+    best = ", ".join(f"max({c}) {cumulative('ts_code', 'month_end')} AS {c}" for c in columns)
+    picked = [f"{c}.x AS {c}" for c in columns]
     text = (
-        "WITH v AS (SELECT /*+ REPARTITION(ts_code) */ * FROM {src}), "
-        f"m AS (SELECT ts_code, last_day(ann_date) AS month_end, {aggs} FROM v GROUP BY ts_code, last_day(ann_date)), "
-        "b AS (SELECT ts_code, min(month_end) AS _f, max(month_end) AS _l FROM m GROUP BY ts_code), "
-        f"s AS ({spine_sql('b', 'ts_code', '_f', '_l', STATEMENT_EXTENSION)}) "
-        f"SELECT ts_code, month_end, {picked} FROM (SELECT s.ts_code, s.month_end, {best} FROM s LEFT JOIN m "
-        "ON s.ts_code = m.ts_code AND s.month_end = m.month_end)")
+        f"WITH m AS (SELECT ts_code, last_day(ann_date) AS month_end, {aggs} FROM {{src}} WHERE ann_date IS NOT NULL "
+        "GROUP BY ts_code, last_day(ann_date)), "
+        f"f AS (SELECT ts_code, month_end, {best}, lead(month_end) OVER (PARTITION BY ts_code ORDER BY month_end) AS _next "
+        "FROM m) " + repeat_months_sql("f", "ts_code", picked, STATEMENT_EXTENSION))
     return versions.sparkSession.sql(text, src=versions)
 
 
@@ -114,6 +104,11 @@ class MonthlyTables:
     def aux(self, table: str) -> DataFrame:
         return aux_grid_of(self._cur(table), table)
 
+    def frames(self) -> dict[str, DataFrame]:
+        """All nine by name."""
+        return {"quotes": self.quotes(), "daily_basic": self.daily_basic(), "fin_indicators": self.fin_indicators(),
+                "income": self.income(), "balance": self.balance(), **{t: self.aux(t) for t in AUX_TABLES}}
+
 
 def _monthly_job(name: str, build):
     def job(spark: SparkSession, input_dir: str) -> DataFrame:

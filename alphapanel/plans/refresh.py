@@ -4,9 +4,8 @@ A load is a set of new raw rows in any of the tables. After each load:
 
 * new quote batches are merged into the curated quotes (latest delivery wins,
   see ``streaming.quotes``), and the other feeds are landed if they changed;
-* every factor is a function of one symbol's own series, so only the symbols
-  the load touched are recomputed, and their partitions of the panel (which is
-  partitioned by symbol) are rewritten.
+* every factor is a function of one symbol's own series, so only the buckets of
+  symbols that the load touched are recomputed and replaced in the panel.
 
 A ledger records applied batches, and a signature per table and symbol the rows
 of the other feeds, so a stopped refresh resumes where it was and a load that
@@ -24,21 +23,23 @@ from alphapanel.plans.monthly import MonthlyTables
 from alphapanel.session import tune
 from alphapanel.sources.raw import read_raw
 from alphapanel.sources.store import TableStore
-from alphapanel.streaming.quotes import DEFAULT_RUN, BatchLedger, QuoteMerger
+from alphapanel.streaming.quotes import DEFAULT_RUN, BatchLedger, QuoteMerger, bucket_sql
 
 OTHER_TABLES = ["daily_basic", "price_limits", "adj_factors", "money_flows", "fin_indicators", "income_statements",
                 "balance_sheets", "cash_flows", "index_members"]
 
 
-def refresh_symbols(spark: SparkSession, input_dir: str, store: TableStore, symbols: DataFrame) -> None:
-    """Recompute the factor panel of ``symbols`` from the curated tables and rewrite their partitions."""
-    inputs = CuratedInputs(spark, input_dir, store=store)
-    universe = ingest.universe(inputs.table("index_members"))
-    chosen = spark.sql("SELECT * FROM {u} LEFT SEMI JOIN {s} USING (ts_code)", u=universe, s=symbols)
-    panel = factors.factor_panel_of(factors.align_panel(MonthlyTables(inputs, chosen)))
-    staged = store.write(panel, "staging/factor_panel")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ts_code")
-     .parquet(store.path("factor_panel")))
+def refresh_buckets(merger: QuoteMerger, input_dir: str, buckets: set[int]) -> None:
+    """Recompute the factor panel of all symbols in ``buckets`` from the curated tables."""
+    if not buckets:
+        return
+    spark, store = merger.spark, merger.store
+    inputs = CuratedInputs(spark, input_dir, store=store, overrides={"daily_quotes": merger.curated()})
+    chosen = spark.sql(f"SELECT * FROM {{u}} WHERE {bucket_sql()} IN ({', '.join(map(str, sorted(buckets)))})",
+                       u=ingest.universe(inputs.table("index_members")))
+    panel = factors.factor_panel_of(factors.align_panel(MonthlyTables(inputs, chosen).frames()))
+    store.replace_partitions(spark.sql(f"SELECT *, {bucket_sql()} AS bucket FROM {{p}}", p=panel), "factor_panel",
+                             "bucket", sorted(buckets))
 
 
 def symbol_signatures(tables: CuratedInputs) -> DataFrame:
@@ -67,27 +68,22 @@ def incremental_factor_refresh(spark: SparkSession, input_dir: str, run: str | N
     ledger = BatchLedger(store, "applied_batches")
     merger = QuoteMerger(store, "curated")
     signatures = store.write(symbol_signatures(landed), "staging/signatures")
-    changed = spark.sql("SELECT DISTINCT ts_code FROM {s}", s=signatures)
-    if store.marker_exists("signatures"):
-        changed = spark.sql("SELECT DISTINCT ts_code FROM (SELECT * FROM {s} EXCEPT SELECT * FROM {o} UNION ALL "
-                            "(SELECT * FROM {o} EXCEPT SELECT * FROM {s}))", s=signatures, o=store.read("signatures"))
-    changed = store.write(changed, "staging/changed")
-    waiting = bool(changed.take(1))
+    changed = signatures
+    if store.exists("signatures"):
+        changed = spark.sql("SELECT * FROM {s} EXCEPT SELECT * FROM {o} UNION ALL (SELECT * FROM {o} EXCEPT SELECT * FROM {s})",
+                            s=signatures, o=store.read("signatures"))
+    waiting = {r["bucket"] for r in spark.sql(f"SELECT DISTINCT {bucket_sql()} AS bucket FROM {{c}}", c=changed).collect()}
     if waiting:
         for table in OTHER_TABLES:
             store.write(landed.table(table), f"curated/{table}")
     steps = ledger.pending(read_raw(spark, input_dir, "daily_quotes"), loads)[:stop_after]
     for name, rows, ids in steps:
-        merger.merge(rows, name)
-        touched = spark.sql("SELECT DISTINCT ts_code FROM {i}", i=store.read("curated/staging/incoming"))
-        if waiting:
-            touched = spark.sql("SELECT ts_code FROM {t} UNION SELECT ts_code FROM {c}", t=touched, c=changed)
-        refresh_symbols(spark, input_dir, store, touched)
+        refresh_buckets(merger, input_dir, waiting | set(merger.merge(rows, name)))
         ledger.record(ids)
         if waiting:
             store.write(signatures, "signatures")
-            waiting = False
+            waiting = set()
     if waiting and ledger.applied:
-        refresh_symbols(spark, input_dir, store, changed)
+        refresh_buckets(merger, input_dir, waiting)
         store.write(signatures, "signatures")
-    return spark.sql(f"SELECT {', '.join(FACTOR_PANEL_COLUMNS)} FROM {{p}}", p=store.read("factor_panel"))
+    return spark.sql(f"SELECT {', '.join(FACTOR_PANEL_COLUMNS)} FROM {{p}}", p=store.read_partitions("factor_panel", "bucket"))

@@ -2,12 +2,13 @@
 
 Stages, each written under ``research/<run>`` of the landing folder's store:
 ingest of every raw feed (curated tables and quarantines), the universe, the
-factor panel (monthly resampling inside), the per-fold model matrix, GBT and
+nine monthly tables, the factor panel, the per-fold model matrix, GBT and
 kernel walk-forward predictions (one written table per fold), the model
 rebalance table, daily bars, and the backtest of the signals as portfolio
 'model' (entry prices, daily values, annual returns, report). A stage whose
-table is complete is read instead of rebuilt, so re-running a named run resumes
-at the first unfinished stage.
+table is complete is read instead of rebuilt, so calling the job again resumes
+at the first unfinished stage. Unless named, a run belongs to the raw files and
+the code as they are, so new data starts a new one.
 """
 
 from __future__ import annotations
@@ -17,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from alphapanel.plans import factors, ingest, modelling, models
 from alphapanel.plans.backtest import Backtest, market_days_of
 from alphapanel.plans.inputs import CuratedInputs
+from alphapanel.plans.monthly import MonthlyTables
 from alphapanel.session import tune
 from alphapanel.sources.raw import read_raw
-from alphapanel.sources.store import TableStore
-from alphapanel.streaming.quotes import new_run_id
 
 RAW_TABLES = ["daily_quotes", "daily_basic", "price_limits", "adj_factors", "money_flows", "fin_indicators",
               "income_statements", "balance_sheets", "cash_flows", "index_members", "suspensions", "target_weights"]
@@ -44,13 +44,10 @@ def _quarantine(spark: SparkSession, input_dir: str, table: str) -> DataFrame |
 def research_run(spark: SparkSession, input_dir: str, run: str | None = None) -> DataFrame:
     """Run (or resume) the full study and return the model portfolio's backtest report."""
     tune(spark)
-    base = TableStore.for_inputs(spark, input_dir)
-    store = TableStore(spark, f"{base.root}/research/{run or new_run_id()}")
+    store = models.run_store(spark, input_dir, run, "research", RAW_TABLES)
 
-    def stage(name: str, build) -> DataFrame:
-        if not store.marker_exists(name):
-            store.write(build(), name)
-        return store.read(name)
+    def stage(name: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        return store.read(name) if store.exists(name) else store.write(build(), name, partition_by)
 
     raw_inputs = CuratedInputs(spark, input_dir)
     for table in RAW_TABLES:
@@ -59,9 +56,11 @@ def research_run(spark: SparkSession, input_dir: str, run: str | None = None) ->
         if bad is not None:
             stage(f"quarantine/{table}", lambda b=bad: b)
     inputs = CuratedInputs(spark, input_dir, store=store)
-    stage("universe", lambda: ingest.universe(inputs.table("index_members")))
-    panel = stage("factor_panel", lambda: factors.factor_panel_of(factors.panel_of(spark, input_dir, inputs=inputs)))
-    matrix = stage("fold_model_matrix", lambda: modelling.fold_matrix_of(spark, panel))
+    universe = stage("universe", lambda: ingest.universe(inputs.table("index_members")))
+    monthly = {name: stage(f"monthly/{name}", lambda f=frame: f)
+               for name, frame in MonthlyTables(inputs, universe).frames().items()}
+    panel = stage("factor_panel", lambda: factors.factor_panel_of(factors.align_panel(monthly)))
+    matrix = stage("fold_model_matrix", lambda: modelling.fold_matrix_of(spark, panel), ("fold",))
     gbt = models.gbt_predictions(matrix, store, "predictions/gbt")
     kernel = models.kernel_predictions(matrix, store, "predictions/kernel")
     bt = Backtest(spark, input_dir, name="model", store=store, inputs=inputs, resume=True)

@@ -5,6 +5,12 @@ cluster names for lineage cuts), in a sub-folder per landing folder so that runs
 over different inputs never mix. Writing a table and reading it back also cuts
 the lineage of long plans, which keeps plans small and lets a lost executor
 recompute only from the last written table.
+
+No file is ever overwritten. Each write goes to a new version folder, which
+counts once its success marker is there, and readers take the newest one. A
+DataFrame that a caller still holds goes on reading its own version, and a write
+that is stopped half-way changes nothing. Older versions stay until whoever runs
+the jobs deletes them.
 """
 
 from __future__ import annotations
@@ -13,12 +19,13 @@ import functools
 import hashlib
 import os
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT_KEY = "spark.checkpoint.dir"
-FINGERPRINT_FILE = "_FINGERPRINT"
 
 
 @functools.lru_cache(maxsize=1)
@@ -60,32 +67,82 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-              mode: str = "overwrite") -> DataFrame:
-        """Write a table and return a DataFrame that reads it back."""
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+    def _fs(self, path: str):
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _matching(self, pattern: str) -> list:
+        """Paths under the root that match a pattern, sorted by name."""
+        jpath, fs = self._fs(self.path(pattern))
+        return [status.getPath() for status in fs.globStatus(jpath) or []]
+
+    def _newest(self, name: str) -> str | None:
+        jpath, fs = self._fs(self.path(f"{name}/version=*/_SUCCESS"))
+        found = fs.globStatus(jpath)  # sorted by name
+        return found[len(found) - 1].getPath().getParent().getName() if found else None
+
+    def _write_version(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
+        """Write a new version of a table and return its folder's name."""
+        newest = self._newest(name)
+        number = int(newest.split("=")[1].split("-")[0]) + 1 if newest else 1
+        version = f"version={number:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(*partition_by).parquet(self.path(f"{name}/{version}"))
+        return version
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a table and return a DataFrame that reads this very version back."""
+        version = self._write_version(df, name, partition_by)
+        return self.spark.read.parquet(self.path(f"{name}/{version}"))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The newest complete version of a table."""
+        return self.spark.read.parquet(self.path(f"{name}/{self._newest(name)}"))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        """True when a complete version of the table is present."""
+        return self._newest(name) is not None
 
-    def marker_exists(self, name: str) -> bool:
-        """True when a completed table (with its success marker) is present."""
-        return self.exists(f"{name}/_SUCCESS")
+    @contextmanager
+    def staged(self, df: DataFrame, name: str) -> Iterator[DataFrame]:
+        """A written table that lasts for one ``with`` block."""
+        path, fs = self._fs(self.path(f"{name}/{self._write_version(df, name)}"))
+        try:
+            yield self.spark.read.parquet(path.toString())
+        finally:
+            fs.delete(path, True)
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def read_parts(self, name: str, column: str) -> DataFrame:
+        """All tables written as ``name/column=value``, each in its newest version, with ``column`` added."""
+        newest = {path.getParent().getParent().getName(): path.getParent().toString()
+                  for path in self._matching(f"{name}/{column}=*/version=*/_SUCCESS")}
+        return self.spark.read.option("basePath", self.path(name)).parquet(*newest.values()).drop("version")
+
+    def replace_partitions(self, df: DataFrame, name: str, column: str, replaced: Sequence[int]) -> None:
+        """Put ``df`` in place of the partitions ``replaced`` of a table partitioned by ``column``.
+
+        The rows go to new folders. A small index table says which folder holds
+        each partition, and writing it is the switch: until then readers see the
+        table as it was. ``column`` must have few values, such as months or buckets.
+        """
+        if not self.exists(f"{name}/layout"):
+            self.write(df.limit(0), f"{name}/layout")
+        version = self._write_version(df.hint("rebalance", column), f"{name}/parts", [column])
+        index = {}
+        if self.exists(f"{name}/index"):
+            index = {r["value"]: r["version"] for r in self.read(f"{name}/index").collect() if r["value"] not in replaced}
+        for path in self._matching(f"{name}/parts/{version}/{column}=*"):
+            index[int(path.getName().split("=")[1])] = version
+        self.write(self.spark.createDataFrame(sorted(index.items()), "value long, version string").coalesce(1),
+                   f"{name}/index")
+
+    def read_partitions(self, name: str, column: str) -> DataFrame:
+        """The table kept by ``replace_partitions``."""
+        index = self.read(f"{name}/index").collect()
+        if not index:
+            return self.read(f"{name}/layout")
+        base = self.path(f"{name}/parts")
+        paths = [f"{base}/{r['version']}/{column}={r['value']}" for r in index]
+        return self.spark.read.option("basePath", base).parquet(*paths).drop("version")
 
     def input_fingerprint(self, inputs: Sequence[str]) -> str:
         """Hash of the code version and of every input file's path, size and modification time."""
@@ -104,25 +161,6 @@ class TableStore:
         return digest.hexdigest()
 
     def materialize(self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str]) -> DataFrame:
-        """Write ``build()`` as ``name`` unless the same code already wrote it from the same input files.
-
-        The fingerprint file is written after the table, so an interrupted
-        write is never mistaken for a finished one.
-        """
-        key = self.input_fingerprint(inputs)
-        marker, fs = self._fs(self.path(f"{name}/{FINGERPRINT_FILE}"))
-        if self.marker_exists(name) and fs.exists(marker):
-            stream = fs.open(marker)
-            try:
-                stored = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            if stored == key:
-                return self.read(name)
-        out = self.write(build(), name)
-        stream = fs.create(marker, True)
-        try:
-            stream.write(bytearray(key.encode()))
-        finally:
-            stream.close()
-        return out
+        """Write ``build()`` as ``name`` unless the same code already wrote it from the same input files."""
+        table = f"{name}/inputs-{self.input_fingerprint(inputs)[:20]}"
+        return self.read(table) if self.exists(table) else self.write(build(), table)

@@ -30,10 +30,11 @@ class ValuingMerger(QuoteMerger):
         return Backtest(self.spark, self.input_dir, name=f"{self.prefix}/valuation", store=self.store,
                         inputs=inputs)
 
-    def merge(self, raw: DataFrame, tag: str) -> None:
-        super().merge(raw, tag)
+    def merge(self, raw: DataFrame, tag: str) -> list[int]:
+        buckets = super().merge(raw, tag)
         values = self.backtest().values()
         self.store.write(values, f"{self.prefix}/portfolio_value")
+        return buckets
 
 
 def stream_portfolio_value(spark: SparkSession, input_dir: str, run: str | None = None) -> DataFrame:

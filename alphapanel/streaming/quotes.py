@@ -9,10 +9,10 @@ merge therefore:
 1. validates and normalises the incoming rows and writes the bad ones to a
    quarantine partition named after the delivery (rewriting it on a replay);
 2. re-chooses every (ts_code, trade_date) key of the incoming rows together
-   with the stored rows of the months they touch, and rewrites just those month
-   partitions of the curated table (dynamic partition overwrite);
-3. optionally rebuilds the monthly series of the touched symbols, whose
-   forward fill may change in every later month, and rewrites their partitions.
+   with the stored rows of the months they touch, and replaces just those month
+   partitions of the curated table;
+3. optionally rebuilds the monthly series of the touched symbols, whose forward
+   fill may change in every later month, and replaces their buckets.
 
 A Structured Streaming query drives the merge with ``foreachBatch``; its
 checkpoint records the files already merged, so a restart neither loses nor
@@ -23,9 +23,6 @@ resumes with the first batch it lacks.
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,8 +35,16 @@ from alphapanel.sources.raw import RAW_SCHEMAS, raw_path, read_raw
 from alphapanel.sources.store import TableStore
 
 
+SYMBOL_BUCKETS = 64
+
+
+def bucket_sql(symbol: str = "ts_code") -> str:
+    """The bucket that holds a symbol in tables partitioned by symbol."""
+    return f"CAST(pmod(xxhash64({symbol}), {SYMBOL_BUCKETS}) AS INT)"
+
+
 class QuoteMerger:
-    """Curated quotes (partitioned by yyyyMM month) and optional monthly quotes (by symbol) under one prefix."""
+    """Curated quotes (by yyyyMM month) and optional monthly quotes (by bucket of symbols) under one prefix."""
 
     def __init__(self, store: TableStore, prefix: str, monthly: bool = False):
         self.store = store
@@ -55,45 +60,52 @@ class QuoteMerger:
     def monthly_name(self) -> str:
         return f"{self.prefix}/monthly_quotes"
 
-    def _overwrite_partitions(self, df: DataFrame, name: str, column: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(self.store.path(name)))
-
-    def merge(self, raw: DataFrame, tag: str) -> None:
-        spark = self.spark
+    def merge(self, raw: DataFrame, tag: str) -> list[int]:
+        """Merge one delivery; returns the buckets of the symbols that it has rows of."""
         # Land the delivery first: it is then a durable input, read back in this job's session.
-        raw = self.store.write(raw, f"{self.prefix}/staging/delivery")
-        good, bad = ingest.split_valid(ingest.validate_quotes(raw))
-        self.store.write(bad, f"{self.prefix}/quarantine/delivery={tag}")
-        incoming = spark.sql("SELECT *, year(trade_date) * 100 + month(trade_date) AS month FROM {g}",
-                             g=ingest.curate_quotes(good.drop("raw_trade_date")))
-        incoming = self.store.write(incoming, f"{self.prefix}/staging/incoming")
-        if not incoming.take(1):
-            return
+        with self.store.staged(raw, f"{self.prefix}/staging/delivery") as delivered:
+            good, bad = ingest.split_valid(ingest.validate_quotes(delivered))
+            self.store.write(bad, f"{self.prefix}/quarantine/delivery={tag}")
+            incoming = self.spark.sql("SELECT *, year(trade_date) * 100 + month(trade_date) AS month FROM {g}",
+                                      g=ingest.curate_quotes(good.drop("raw_trade_date")))
+            with self.store.staged(incoming, f"{self.prefix}/staging/incoming") as rows:
+                return self._apply(rows)
+
+    def _apply(self, incoming: DataFrame) -> list[int]:
+        spark = self.spark
+        touched = spark.sql(f"SELECT collect_set(month) AS months, collect_set({bucket_sql()}) AS buckets FROM {{i}}",
+                            i=incoming).first()
+        columns = f"{', '.join(QUOTE_COLUMNS)}, month"
         candidates = incoming
-        if self.store.exists(self.curated_name):
-            stored = spark.sql("SELECT * FROM {c} WHERE month IN (SELECT DISTINCT month FROM {i})",
-                               c=self.store.read(self.curated_name), i=incoming)
-            candidates = spark.sql(f"SELECT {', '.join(QUOTE_COLUMNS)}, month FROM {{s}} UNION ALL "
-                                   f"SELECT {', '.join(QUOTE_COLUMNS)}, month FROM {{i}}", s=stored, i=incoming)
-        merged = latest_per_key(candidates, ["ts_code", "trade_date", "month"], "loaded_at",
-                                [*QUOTE_VALUES, "batch_id"])
-        merged = self.store.write(spark.sql(f"SELECT {', '.join(QUOTE_COLUMNS)}, month FROM {{m}}", m=merged),
-                                  f"{self.prefix}/staging/merged")
-        self._overwrite_partitions(merged, self.curated_name, "month")
+        if self.store.exists(f"{self.curated_name}/index"):
+            if not touched["months"]:
+                return []
+            candidates = spark.sql(
+                f"SELECT {columns} FROM {{c}} WHERE month IN ({', '.join(map(str, touched['months']))}) "
+                f"UNION ALL SELECT {columns} FROM {{i}}", c=self._stored(), i=incoming)
+        merged = latest_per_key(candidates, ["ts_code", "trade_date", "month"], "loaded_at", [*QUOTE_VALUES, "batch_id"])
+        self.store.replace_partitions(spark.sql(f"SELECT {columns} FROM {{m}}", m=merged), self.curated_name, "month",
+                                      touched["months"])
         if self.monthly:
-            curated = self.curated()
-            touched = spark.sql("SELECT * FROM {c} LEFT SEMI JOIN (SELECT DISTINCT ts_code FROM {i}) USING (ts_code)",
-                                c=curated, i=incoming)
-            months = self.store.write(monthly_quotes_of(touched), f"{self.prefix}/staging/monthly")
-            self._overwrite_partitions(months, self.monthly_name, "ts_code")
+            wanted = ", ".join(map(str, touched["buckets"])) or "NULL"
+            series = monthly_quotes_of(spark.sql(f"SELECT * FROM {{c}} WHERE {bucket_sql()} IN ({wanted})", c=self.curated()))
+            self.store.replace_partitions(spark.sql(f"SELECT *, {bucket_sql()} AS bucket FROM {{s}}", s=series),
+                                          self.monthly_name, "bucket", touched["buckets"])
+        return touched["buckets"]
+
+    def _stored(self) -> DataFrame:
+        return self.store.read_partitions(self.curated_name, "month")
 
     def curated(self) -> DataFrame:
-        return self.spark.sql(f"SELECT {', '.join(QUOTE_COLUMNS)} FROM {{c}}", c=self.store.read(self.curated_name))
+        return self.spark.sql(f"SELECT {', '.join(QUOTE_COLUMNS)} FROM {{c}}", c=self._stored())
+
+    def quarantined(self) -> DataFrame:
+        """The rejected rows of all deliveries, each delivery once."""
+        return self.store.read_parts(f"{self.prefix}/quarantine", "delivery")
 
     def monthly_quotes(self) -> DataFrame:
         cols = ["ts_code", "month_end", "open", "high", "low", "close", "pre_close", "vol", "amount"]
-        return self.spark.sql(f"SELECT {', '.join(cols)} FROM {{m}}", m=self.store.read(self.monthly_name))
+        return self.spark.sql(f"SELECT {', '.join(cols)} FROM {{m}}", m=self.store.read_partitions(self.monthly_name, "bucket"))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -129,11 +141,6 @@ def _stream_source(input_dir: str) -> str:
 DEFAULT_RUN = "current"
 
 
-def new_run_id() -> str:
-    """A fresh run name; pass an earlier one to resume that run instead."""
-    return f"run-{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-
 def stream_daily_quotes(spark: SparkSession, input_dir: str, run: str | None = None) -> DataFrame:
     """Ingest daily quotes as a stream into the curated quotes table, late rows and revisions applied.
 
@@ -175,7 +182,7 @@ class BatchLedger:
         self.store = store
         self.name = name
         self.applied: set[int] = set()
-        if store.marker_exists(name):
+        if store.exists(name):
             self.applied = {r["batch_id"] for r in store.read(name).collect()}
 
     def pending(self, raw: DataFrame, steps: int) -> list[tuple[str, DataFrame, list[int]]]:

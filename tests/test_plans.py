@@ -25,3 +25,17 @@ def test_repeated_deliveries_combine_before_the_shuffle(spark, sf001):
     partial = plan.find("partial_max")
     exchange = plan.find("Exchange hashpartitioning(ts_code")
     assert partial > exchange > 0  # printed top-down: the partial aggregate sits below the exchange
+
+
+def test_monthly_quotes_read_the_feed_once(spark, sf001):
+    from alphapanel.plans.monthly import monthly_quotes_of
+
+    plan = _plan(monthly_quotes_of(ingest.curated_quotes(read_raw(spark, sf001, "daily_quotes"))))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_factor_families_read_the_written_panel(spark, sf001):
+    from alphapanel.plans import factors
+
+    plan = _plan(factors.value_factors(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and "daily_quotes" not in plan

@@ -49,7 +49,7 @@ def test_upsert_stop_restart_and_replay(spark):
     merger.merge(_raw(spark, rows[3:4]), "replay")
     again = {(r.ts_code, str(r.trade_date)): r.close for r in merger.curated().collect()}
     assert again == got
-    assert store.read("q/quarantine").count() == 1
+    assert merger.quarantined().count() == 1
 
 
 def test_upsert_takes_batches_that_land_later(spark):
@@ -62,7 +62,7 @@ def test_upsert_takes_batches_that_land_later(spark):
     quotes.upsert_batches(spark, _raw(spark, rows[:3]), merger, steps=2)
     quotes.upsert_batches(spark, _raw(spark, rows), merger, steps=2)
     assert {(r.ts_code, r.close) for r in merger.curated().collect()} == {("A.XH", 10.0), ("A.XH", 11.0), ("A.XH", 12.0)}
-    assert store.read("q/quarantine").count() == 1
+    assert merger.quarantined().count() == 1
 
 
 def test_refresh_applies_rows_that_land_after_the_first_run(spark, sf001, tmp_path):
