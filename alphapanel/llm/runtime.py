@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the session's spark.checkpoint.dir; only a local session without one gets a temporary folder."""
     context = spark.sparkContext
@@ -74,6 +77,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         yield batch.slice(start)
 
 
+def least_places(values: np.ndarray, span: int) -> np.ndarray:
+    """Place of the smallest value among every ``span`` neighbours, by the upper half of its bits; ties go to the first.
+
+    Ranges of doubled width share their minima, so a place costs a few steps whatever the span.
+    """
+    keys = values & _HIGH | np.arange(len(values), dtype=np.uint64)
+    width = 1
+    while 2 * width <= span:
+        keys = np.minimum(keys[:-width], keys[width:])
+        width *= 2
+    if width < span:
+        keys = np.minimum(keys[:width - span], keys[span - width:])
+    return (keys & _LOW).astype(np.int64)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 200_000) -> Iterator[pa.Table]:
     """Join batches sorted by ``key`` into tables that never cut a group of equal keys."""
     held: list[pa.RecordBatch] = []

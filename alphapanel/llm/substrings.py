@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphapanel.llm.runtime import checkpointed, deal_buckets, read_table, text_slices, whole_groups
+from alphapanel.llm.runtime import checkpointed, deal_buckets, least_places, read_table, text_slices, whole_groups
 from alphapanel.llm.suffixes import suffix_array
 
 WINDOW = 100
@@ -26,6 +26,7 @@ MAP_BITS = 27
 MAP_BUCKET_BITS = 32_768  # bits per row of Spark's bitmap functions
 BUCKET_ROWS = 8192
 SORT_ROWS = 2000
+MATCH_STEP = 5
 
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -60,8 +61,7 @@ class WindowRuns:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
         unshift = _power_table(_INVERSE, len(raw))
         grams = _mix((sums[GRAM:] - sums[:-GRAM]) * unshift[:len(raw) - GRAM + 1])
-        views = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - GRAM + 1)
-        chosen = views.argmin(axis=1) + np.arange(count)
+        chosen = least_places(grams, WINDOW - GRAM + 1)
         self.start = np.flatnonzero(np.diff(chosen, prepend=-1))
         self.stop = np.append(self.start[1:], count) - 1 + WINDOW
         self.ahead = chosen[self.start] - self.start
@@ -94,7 +94,7 @@ def bit_map(hashes: DataFrame) -> np.ndarray:
     return out
 
 
-def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Places of the hashes whose bit is set."""
     at = (hashes & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
     return np.flatnonzero(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
@@ -130,7 +130,7 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(flags.value, np.uint8)
         for doc_id, _, runs in _runs_of(batches):
-            seen = _marked(bits, runs.anchor)
+            seen = marked(bits, runs.anchor)
             if len(seen):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs.anchor[seen].view(np.int64)), pa.array(runs.content[seen].view(np.int64)),
@@ -154,7 +154,7 @@ def run_bytes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             if doc_id is None:
                 continue
             own = np.uint64((doc_id << 20) & (1 << 64) - 1) ^ runs.start.astype(np.uint64)
-            seen = _marked(bits, runs.content ^ own)
+            seen = marked(bits, runs.content ^ own)
             if len(seen):
                 places = list(zip(runs.start[seen].tolist(), runs.ahead[seen].tolist(), runs.stop[seen].tolist()))
                 around = [raw[a:a + k] + raw[a + k + GRAM:z] for a, k, z in places]
@@ -167,29 +167,58 @@ def run_bytes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return wanted.join(found, ["content", "doc_id", "start"])
 
 
-def later_windows(hashes: list[int], ids: list[int], starts: list[int], ahead: list[int],
-                  around: list[bytes]) -> list[tuple[int, int, int]]:
-    """(doc_id, start, stop) of all bytes in windows that another of the given runs has earlier."""
-    anchors = {h: 257 + k for k, h in enumerate(dict.fromkeys(hashes))}
+def shared_parts(runs: list[tuple[int, int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+    """(run number, low, high) of the bytes beside each anchor that may lie in windows of two different runs.
+
+    A window with the same bytes in two runs also has all but ``MATCH_STEP`` of
+    them in common from the next lower multiple of that step before the anchor.
+    """
+    beside = WINDOW - GRAM
+    reach = beside - MATCH_STEP
+    seen: dict[tuple[int, int, bytes], int] = {}
+    least, most = [beside] * len(runs), [-1] * len(runs)
+    for k, (anchor, _, _, ahead, sides) in enumerate(runs):
+        lowest = max(0, reach - (len(sides) - ahead))
+        for before in range(-(-lowest // MATCH_STEP) * MATCH_STEP, min(ahead, reach) + 1, MATCH_STEP):
+            first = seen.setdefault((anchor, before, sides[ahead - before:ahead - before + reach]), k)
+            if first != k:
+                for run in (first, k):
+                    least[run] = min(least[run], before)
+                    most[run] = max(most[run], before)
+    return [(k, max(0, runs[k][3] - high - MATCH_STEP), runs[k][3] + beside - low)
+            for k, (low, high) in enumerate(zip(least, most)) if high >= 0]
+
+
+def later_windows(runs: list[tuple[int, int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+    """(doc_id, start, stop) of all bytes in windows that another of the given runs has earlier.
+
+    Each run is (anchor, doc_id, start, bytes before the anchor, bytes beside it).
+    """
+    runs = list(dict.fromkeys(runs))  # several buckets of an anchor may hold one run
     span = WINDOW - GRAM + 1  # a window is the anchor, as one symbol, and the bytes beside it
+    anchors: dict[int, int] = {}
     text: list[int] = []
-    owner: dict[int, tuple[int, int]] = {}
-    for h, doc_id, start, before, sides in zip(hashes, ids, starts, ahead, around):
-        symbols = [b + 1 for b in sides]
-        symbols.insert(before, anchors[h])
-        for k in range(len(symbols) - span + 1):
-            owner[len(text) + k] = (doc_id, start + k)
-        text += symbols
-        text.append(0)
+    owner: list[tuple[int, int] | None] = []
+    for k, low, high in shared_parts(runs):
+        anchor, doc_id, start, before, sides = runs[k]
+        text += sides[low:before]
+        text.append(anchors.setdefault(anchor, 257 + len(anchors)))
+        text += sides[before:high]
+        text.append(256)
+        first, last = start + low, start + min(high, len(sides)) + 2 - span
+        owner += [(doc_id, at) for at in range(first, last)]
+        owner += [None] * (len(text) - len(owner))
     found: list[tuple[int, int]] = []
-    last, group = None, set()  # a run may come twice, from several buckets of its anchor
+    last_window, group = None, []
     for place in suffix_array(text):
-        if place in owner:
+        if owner[place]:
             window = text[place:place + span]
-            if window != last:
+            if window == last_window:
+                group.append(owner[place])
+                continue
+            if len(group) > 1:
                 found += sorted(group)[1:]
-                last, group = window, set()
-            group.add(owner[place])
+            last_window, group = window, [owner[place]]
     found += sorted(group)[1:]
     spans: list[tuple[int, int, int]] = []
     for doc_id, start in sorted(found):
@@ -216,7 +245,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", SORT_ROWS):
-            spans = later_windows(*(table.column(c).to_pylist() for c in ("hash", "doc_id", "start", "ahead", "around")))
+            columns = (table.column(c).to_pylist() for c in ("hash", "doc_id", "start", "ahead", "around"))
+            spans = later_windows(list(zip(*columns)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([s[k] for s in spans], pa.int64()) for k in range(3)], ["doc_id", "start", "stop"])
 

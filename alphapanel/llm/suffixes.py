@@ -44,25 +44,25 @@ def suffix_array(text: Sequence[int]) -> list[int]:
             smaller[i] = j
             if j >= 0:
                 pointed[j] = pointed.get(j, 0) + 1
-        if pointed:
-            moves: dict[tuple[int, int], list[int]] = {}
-            for p, times in pointed.items():
+        moves: dict[tuple[int, int], list[int]] = {}
+        for p, times in pointed.items():
+            if len(members[group[p]]) > 1:
                 moves.setdefault((times, group[p]), []).append(p)
-            for times, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
-                moved = moves[times, old]
-                if len(moved) == len(members[old]):
-                    continue  # the whole group has the longer prefix: its place stays
-                new = len(members)
-                members[old].difference_update(moved)
-                members.append(set(moved))
-                for p in moved:
-                    group[p] = new
-                following = after[old]
-                before.append(old)
-                after.append(following)
-                after[old] = new
-                if following >= 0:
-                    before[following] = new
+        for times, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
+            moved = moves[times, old]
+            if len(moved) == len(members[old]):
+                continue  # the whole group has the longer prefix: its place stays
+            new = len(members)
+            members[old].difference_update(moved)
+            members.append(set(moved))
+            for p in moved:
+                group[p] = new
+            following = after[old]
+            before.append(old)
+            after.append(following)
+            after[old] = new
+            if following >= 0:
+                before[following] = new
         current = before[current]
 
     head = 0

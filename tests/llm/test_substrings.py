@@ -1,6 +1,9 @@
 import random
 
+import numpy as np
+
 from alphapanel.llm import substrings
+from alphapanel.llm.runtime import least_places
 from alphapanel.llm.suffixes import suffix_array
 
 
@@ -13,6 +16,22 @@ def test_suffix_array_equals_sorting():
                 assert suffix_array(text) == sorted(range(size), key=lambda i: text[i:])
 
 
+def test_least_places_are_the_first_smallest():
+    values = np.random.default_rng(3).integers(0, 9, 200).astype(np.uint64) << np.uint64(40)
+    for span in (1, 2, 3, 16, 61, 200):
+        plain = [i + int(values[i:i + span].argmin()) for i in range(len(values) - span + 1)]
+        assert least_places(values, span).tolist() == plain
+
+
+def test_later_windows_need_a_whole_window_in_common():
+    rng = random.Random(5)
+    sides = bytes(rng.randrange(97, 123) for _ in range(90))
+    other = bytes(rng.randrange(65, 91) for _ in range(90))
+    for common in (59, 60, 75):
+        runs = [(7, 1, 0, 40, sides), (7, 2, 10, 40, sides[:common] + other[common:]), (8, 3, 0, 40, sides)]
+        assert substrings.later_windows(runs + runs) == ([(2, 10, 10 + common + 40)] if common > 59 else [])
+
+
 def _plain(texts, window=100):
     seen, out = set(), {}
     for doc_id in sorted(texts):
