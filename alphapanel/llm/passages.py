@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphapanel.llm.components import connected_components
-from alphapanel.llm.runtime import checkpointed, deal_buckets, read_table, text_slices, whole_groups
+from alphapanel.llm.runtime import checkpointed, deal_buckets, least_places, read_table, text_slices, whole_groups
+from alphapanel.llm.substrings import bit_map, marked
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -58,8 +59,7 @@ def anchors(values: np.ndarray, span: int = ANCHOR_SPAN) -> np.ndarray:
     """Places that hold the smallest value of some ``span`` neighbours: equal runs give equal anchors."""
     if len(values) < span:
         return np.array([values.argmin()]) if len(values) else np.empty(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(values, span)
-    return np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    return np.unique(least_places(values, span))
 
 
 def find_units(text: str, bands: int) -> tuple[list[tuple], list[tuple]]:
@@ -78,18 +78,25 @@ def find_units(text: str, bands: int) -> tuple[list[tuple], list[tuple]]:
     chosen = anchors(shingles)
     chosen = chosen[chosen < len(blocks)]
     windows = list(zip(starts[chosen].tolist(), ends[chosen + MIN_WORDS - 1].tolist(), blocks[chosen].view(np.int64).tolist()))
-    paragraphs = []
     lines = np.concatenate([[0], np.flatnonzero(np.frombuffer(raw, np.uint8) == 10), [len(raw)]])
-    firsts = np.searchsorted(starts, lines)
-    for first, last in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
-        if last - first < MIN_WORDS:
-            continue
-        found = np.unique(shingles[first:last - SHINGLE_WORDS + 1])
-        least = np.array([_mix(found ^ np.uint64(seed * 0x51ED270B + 1)).min() for seed in range(bands * BAND_ROWS)])
-        keys = _mix(least[::2] * _ODD + least[1::2]) + np.arange(bands, dtype=np.uint64)
-        together = int(_mix(np.array([np.bitwise_xor.reduce(_mix(found)) + np.uint64(len(found))]))[0])
-        paragraphs.append((int(starts[first]), int(ends[last - 1]), int(np.uint64(together).view(np.int64)),
-                           keys.view(np.int64).tolist(), (found >> np.uint64(32)).astype("<u4").tobytes()))
+    edges = np.searchsorted(starts, lines)
+    long = np.flatnonzero(np.diff(edges) >= MIN_WORDS)
+    if not len(long):
+        return [], windows
+    firsts, lasts = edges[long], edges[long + 1] - SHINGLE_WORDS + 1
+    ranges = np.stack([firsts, lasts], axis=1).ravel()
+    least = []
+    for seed in range(bands * BAND_ROWS):
+        mixed = np.append(_mix(shingles ^ np.uint64(seed * 0x51ED270B + 1)), np.uint64(0))
+        least.append(np.minimum.reduceat(mixed, ranges)[::2])
+    keys = np.stack([_mix(x * _ODD + y) + np.uint64(band) for band, (x, y) in enumerate(zip(least[::2], least[1::2]))], axis=1)
+    marks = _mix(shingles)
+    paragraphs = []
+    for first, last, bands_of in zip(firsts.tolist(), lasts.tolist(), keys.view(np.int64).tolist()):
+        found, at = np.unique(shingles[first:last], return_index=True)
+        together = np.bitwise_xor.reduce(marks[first:last][at]) + np.uint64(len(found))
+        paragraphs.append((int(starts[first]), int(ends[last + SHINGLE_WORDS - 2]), int(_mix(np.array([together])).view(np.int64)[0]),
+                           bands_of, (found >> np.uint64(32)).astype("<u4").tobytes()))
     return paragraphs, windows
 
 
@@ -160,6 +167,25 @@ def similar_paragraphs(paragraphs: DataFrame, similarity: float = SIMILARITY) ->
     return connected_components(links)
 
 
+def likely_repeated(named: DataFrame) -> DataFrame:
+    """The rows whose ``cluster`` comes twice or more, and a few others.
+
+    Only counts are shuffled; a bit map of fixed size then lets each task leave
+    out most of its unique rows.
+    """
+    repeated = named.groupBy("cluster").count().where("count > 1").select(F.col("cluster").alias("hash"))
+    flags = named.sparkSession.sparkContext.broadcast(bit_map(repeated).tobytes())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(flags.value, np.uint8)
+        for batch in batches:
+            seen = marked(bits, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
+            if len(seen):
+                yield batch.take(pa.array(seen))
+
+    return checkpointed(named.mapInArrow(run, named.schema))
+
+
 def repeated_spans(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per document with repeats: the byte spans to remove and the documents that keep the same passages.
 
@@ -171,9 +197,10 @@ def repeated_spans(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     found = checkpointed(units(docs, similarity))
     groups = similar_paragraphs(found.where("bands is not null").select("unit", "bands", "shingles"), similarity)
     place = F.struct("doc_id", "text_hash", "start")
-    named = found.select("doc_id", "text_hash", "start", "end", "unit").join(
-        groups, F.col("unit") == F.col("node"), "left").select(
-        "doc_id", "text_hash", "start", "end", F.coalesce("component", "unit").alias("cluster"))
+    columns = ("doc_id", "text_hash", "start", "end")
+    named = likely_repeated(found.where("bands is null").select(*columns, F.col("unit").alias("cluster")).unionByName(
+        found.where("bands is not null").join(groups, F.col("unit") == F.col("node"), "left").select(
+            *columns, F.coalesce("component", "unit").alias("cluster"))))
     first = named.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "first <> last").select("cluster", "first")
     removed = named.join(first, "cluster").where(place != F.col("first"))
