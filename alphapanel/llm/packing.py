@@ -21,6 +21,8 @@ from alphapanel.llm import tokens
 from alphapanel.llm.runtime import checkpointed, read_table
 
 BLOCK_PIECES = 4096
+STATES_PER_TASK = 16
+MAX_TASKS = 20_000
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 12
@@ -129,7 +131,7 @@ def evolve(lengths: list[int], population: list[list[list[int]]], capacity: int,
     least = -(-sum(lengths) // capacity)
     if not population:
         population = [best_fit([], items, lengths, capacity)]
-    while len(population) < POPULATION:
+    while len(population) < POPULATION and min(map(len, population)) > least:
         population.append(fill_pairs(items, lengths, capacity, rng))
     ranked = sorted(((fitness(p, lengths, capacity), k, p) for k, p in enumerate(population)), reverse=True)
     for generation in range(GENERATIONS):
@@ -187,8 +189,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = tokens.SEQUENCE_TOKENS, block
     lengths = F.transform("items", lambda i: i["length"])
     states = problems.select("block", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"),
                              lengths.alias("lengths"), F.lit(None).cast("array<array<int>>").alias("arrivals"))
+    tasks = min(MAX_TASKS, math.ceil(blocks * islands / STATES_PER_TASK))  # a few bytes each, but seconds of work
     for epoch in range(epochs):
-        packings = checkpointed(_epoch(states.repartition("block", "island"), capacity, epoch))
+        packings = checkpointed(_epoch(states.repartition(tasks, "block", "island"), capacity, epoch))
         arrivals = packings.select("block", "packing", F.explode(F.array_distinct(F.array(
             F.col("island"), (F.col("island") + 1) % islands))).alias("island")).groupBy("block", "island").agg(
             F.collect_list("packing").alias("arrivals"))
