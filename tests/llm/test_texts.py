@@ -52,6 +52,15 @@ def test_leaks_are_found_verbatim_and_paraphrased(spark):
     assert contamination.find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_every_item_of_a_large_benchmark_is_found(spark):
+    rng = np.random.default_rng(6)
+    items = {i: _sentence(rng, 17) for i in range(1100)}
+    docs = spark.createDataFrame([(i, f"{_sentence(rng, 40)} {t} {_sentence(rng, 40)}") for i, t in items.items()],
+                                 "doc_id long, text string")
+    found = contamination.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in items]
+
+
 def test_common_subsequence():
     used = contamination.common_subsequence([b"a", b"b", b"c", b"d"], [b"x", b"a", b"c", b"y", b"d"])
     assert used == [True, False, True, True]
