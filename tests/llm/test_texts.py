@@ -61,6 +61,17 @@ def test_every_item_of_a_large_benchmark_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in items]
 
 
+def test_rare_neighbours_do_not_hide_a_copy(spark):
+    rng = np.random.default_rng(7)
+    known = _sentence(rng, 60).split()
+    item = " ".join(rng.permutation(known)[:17])
+    texts = {i: " ".join(rng.permutation(known)[:12]) + " " + _sentence(rng, 10) for i in range(400)}
+    texts |= {1000 + i: f"{_sentence(rng, 20 + i)} {item} {_sentence(rng, 30)}" for i in range(8)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = contamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [1000 + i for i in range(8)]
+
+
 def test_common_subsequence():
     used = contamination.common_subsequence([b"a", b"b", b"c", b"d"], [b"x", b"a", b"c", b"y", b"d"])
     assert used == [True, False, True, True]
