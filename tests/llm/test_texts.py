@@ -72,6 +72,17 @@ def test_rare_neighbours_do_not_hide_a_copy(spark):
     assert sorted(r.doc_id for r in found) == [1000 + i for i in range(8)]
 
 
+def test_a_copy_behind_a_reordered_version_is_found(spark):
+    rng = np.random.default_rng(8)
+    item = _sentence(rng, 32)
+    copy = item.split()
+    copy[3] = copy[9] = copy[15] = "other"
+    text = f"{' '.join(reversed(item.split()))} {_sentence(rng, 200)} {' '.join(copy)} {_sentence(rng, 50)}"
+    docs = spark.createDataFrame([(1, text), *((i, _sentence(rng, 90)) for i in range(2, 30))], "doc_id long, text string")
+    found = contamination.find_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 5)]
+
+
 def test_common_subsequence():
     used = contamination.common_subsequence([b"a", b"b", b"c", b"d"], [b"x", b"a", b"c", b"y", b"d"])
     assert used == [True, False, True, True]
