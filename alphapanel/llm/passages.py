@@ -5,7 +5,8 @@ through MinHash bands tuned for high recall; paragraphs that meet in a band are
 linked if the exact Jaccard similarity of their 5-word shingles is 0.8 or more,
 and linked paragraphs form a cluster by connected components. Passages inside
 longer text are found by 30-word windows that start at content-chosen words, so
-that a shared passage yields equal windows wherever it stands. The first
+that a shared passage yields equal windows wherever it stands; each is widened
+as far as the words around it agree with those around its first occurrence. The first
 occurrence in each cluster stays, by document id and then place.
 """
 
@@ -27,6 +28,7 @@ SIMILARITY = 0.8
 WINDOW_SHINGLES = 6  # shingles end to end: 30 words
 ANCHOR_SPAN = 16  # any 16 words in a row hold the start of a window
 MIN_WORDS = SHINGLE_WORDS * WINDOW_SHINGLES
+SIDE_WORDS = ANCHOR_SPAN - 1  # a shared passage goes on for at most so many words beyond its outer windows
 RECALL = 0.99
 BAND_ROWS = 2
 BUCKET_ROWS = 1024
@@ -62,22 +64,32 @@ def anchors(values: np.ndarray, span: int = ANCHOR_SPAN) -> np.ndarray:
     return np.unique(least_places(values, span))
 
 
-def find_units(text: str, bands: int) -> tuple[list[tuple], list[tuple]]:
-    """Paragraphs (start, end, set hash, band keys, shingles) and windows (start, end, hash); places are in bytes."""
+def split_words(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and lower-case hash of every word; places are in bytes."""
     import xxhash
 
-    raw = text.encode("utf-8", "surrogatepass")
     space = np.concatenate([[True], _SPACE[np.frombuffer(raw, np.uint8)], [True]])
     turns = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = turns[::2], turns[1::2]
-    if len(starts) < MIN_WORDS:
-        return [], []
-    words = np.fromiter(map(xxhash.xxh64_intdigest, raw.lower().split()), np.uint64, len(starts))
-    shingles = _combine(words, SHINGLE_WORDS, 1)
+    return starts, ends, np.fromiter(map(xxhash.xxh64_intdigest, raw.lower().split()), np.uint64, len(starts))
+
+
+def find_windows(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every window."""
     blocks = _combine(shingles, WINDOW_SHINGLES, SHINGLE_WORDS)
     chosen = anchors(shingles)
     chosen = chosen[chosen < len(blocks)]
-    windows = list(zip(starts[chosen].tolist(), ends[chosen + MIN_WORDS - 1].tolist(), blocks[chosen].view(np.int64).tolist()))
+    return chosen, blocks[chosen]
+
+
+def find_units(text: str, bands: int) -> tuple[list[tuple], np.ndarray]:
+    """Paragraphs (start, end, set hash, band keys, shingles) and the hashes of all windows; places are in bytes."""
+    raw = text.encode("utf-8", "surrogatepass")
+    starts, ends, words = split_words(raw)
+    if len(starts) < MIN_WORDS:
+        return [], np.empty(0, np.uint64)
+    shingles = _combine(words, SHINGLE_WORDS, 1)
+    windows = find_windows(shingles)[1]
     lines = np.concatenate([[0], np.flatnonzero(np.frombuffer(raw, np.uint8) == 10), [len(raw)]])
     edges = np.searchsorted(starts, lines)
     long = np.flatnonzero(np.diff(edges) >= MIN_WORDS)
@@ -101,7 +113,7 @@ def find_units(text: str, bands: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def units(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, text_hash, start, end, unit, bands, shingles); windows have no bands."""
+    """(doc_id, text_hash, start, end, unit, bands, shingles); windows have only their hash, as ``unit``."""
     bands = bands_for(similarity)
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
                         ("unit", pa.int64()), ("bands", pa.list_(pa.int64())), ("shingles", pa.binary())])
@@ -112,7 +124,7 @@ def units(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             for doc_id, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
                 paragraphs, windows = find_units(text, bands)
                 rows += [(doc_id, mark, *p) for p in paragraphs]
-                rows += [(doc_id, mark, *w, None, None) for w in windows]
+                rows += [(None, None, None, None, w, None, None) for w in windows.view(np.int64).tolist()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -167,23 +179,68 @@ def similar_paragraphs(paragraphs: DataFrame, similarity: float = SIMILARITY) ->
     return connected_components(links)
 
 
-def likely_repeated(named: DataFrame) -> DataFrame:
-    """The rows whose ``cluster`` comes twice or more, and a few others.
+def likely_repeated(paragraphs: DataFrame, windows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The paragraphs and windows whose ``cluster`` comes twice or more, and a few others.
 
     Only counts are shuffled; a bit map of fixed size then lets each task leave
-    out most of its unique rows.
+    out most of its unique rows. Windows are read from the texts again, so that
+    only repeated ones carry ``around``, the hashes of the words on either side
+    from the nearest outwards, and ``edges``, the places to widen them to.
     """
-    repeated = named.groupBy("cluster").count().where("count > 1").select(F.col("cluster").alias("hash"))
-    flags = named.sparkSession.sparkContext.broadcast(bit_map(repeated).tobytes())
+    repeated = paragraphs.select("cluster").unionByName(windows).groupBy("cluster").count().where("count > 1").select(
+        F.col("cluster").alias("hash"))
+    flags = docs.sparkSession.sparkContext.broadcast(bit_map(repeated).tobytes())
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
+                        ("cluster", pa.int64()), ("around", pa.binary()), ("edges", pa.binary())])
+    columns = "doc_id long, text_hash long, start int, end int, cluster long, around binary, edges binary"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(flags.value, np.uint8)
         for batch in batches:
             seen = marked(bits, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
             if len(seen):
                 yield batch.take(pa.array(seen))
 
-    return checkpointed(named.mapInArrow(run, named.schema))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(flags.value, np.uint8)
+        near = np.arange(SIDE_WORDS + 1)
+        for batch in text_slices(batches, max_bytes=2_000_000):
+            rows: list[tuple] = []
+            for doc_id, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
+                starts, ends, words = split_words(text.encode("utf-8", "surrogatepass"))
+                chosen, hashes = find_windows(_combine(words, SHINGLE_WORDS, 1))
+                seen = marked(bits, hashes) if len(hashes) else []
+                if not len(seen):
+                    continue
+                first, hashes = chosen[seen][:, None], hashes[seen].view(np.int64)
+                # Beyond the text, words count as 0 and edges stay where they are.
+                padded = np.pad((words >> np.uint64(32)).astype("<u4"), SIDE_WORDS)
+                around = padded[np.hstack([first - near[1:], first + MIN_WORDS - 1 + near[1:]]) + SIDE_WORDS]
+                edges = np.hstack([starts[np.maximum(first - near, 0)],
+                                   ends[np.minimum(first + MIN_WORDS - 1 + near, len(ends) - 1)]]).astype("<i4")
+                rows += [(doc_id, mark, e[0], e[SIDE_WORDS + 1], h, a.tobytes(), e.tobytes())
+                         for h, a, e in zip(hashes.tolist(), around, edges)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return checkpointed(paragraphs.mapInArrow(keep, paragraphs.schema).withColumns(
+        {"around": F.lit(None).cast("binary"), "edges": F.lit(None).cast("binary")}).unionByName(texts.mapInArrow(read, columns)))
+
+
+def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move start and end of windows outwards while ``around`` agrees with ``first_around``."""
+    for batch in batches:
+        start, end = (batch.column(k).to_numpy().copy() for k in (2, 3))
+        rows = np.flatnonzero(batch.column(5).is_valid().to_numpy(zero_copy_only=False) &
+                              batch.column(6).is_valid().to_numpy(zero_copy_only=False))
+        if len(rows):
+            own, first, edges = (np.frombuffer(b"".join(batch.column(k).take(pa.array(rows)).to_pylist()), "<i4").reshape(
+                len(rows), 2, -1) for k in (5, 6, 7))
+            agreed = np.logical_and.accumulate(own == first, axis=2).sum(axis=2)
+            start[rows], end[rows] = np.take_along_axis(edges, agreed[:, :, None], axis=2)[:, :, 0].T
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array(start), pa.array(end), batch.column(4)], batch.schema.names[:5])
 
 
 def repeated_spans(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -197,13 +254,17 @@ def repeated_spans(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     found = checkpointed(units(docs, similarity))
     groups = similar_paragraphs(found.where("bands is not null").select("unit", "bands", "shingles"), similarity)
     place = F.struct("doc_id", "text_hash", "start")
-    columns = ("doc_id", "text_hash", "start", "end")
-    named = likely_repeated(found.where("bands is null").select(*columns, F.col("unit").alias("cluster")).unionByName(
+    named = likely_repeated(
         found.where("bands is not null").join(groups, F.col("unit") == F.col("node"), "left").select(
-            *columns, F.coalesce("component", "unit").alias("cluster"))))
-    first = named.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first <> last").select("cluster", "first")
-    removed = named.join(first, "cluster").where(place != F.col("first"))
+            "doc_id", "text_hash", "start", "end", F.coalesce("component", "unit").alias("cluster")),
+        found.where("bands is null").select(F.col("unit").alias("cluster")), docs)
+    first = named.groupBy("cluster").agg(
+        F.min(F.struct(place.alias("place"), "around")).alias("first"), F.max(place).alias("last")).where(
+        "first.place <> last").select("cluster", "first")
+    removed = named.join(first, "cluster").where(place != F.col("first.place")).select(
+        "doc_id", "text_hash", "start", "end", F.col("first.place.doc_id").alias("kept"), "around",
+        F.col("first.around").alias("first_around"), "edges").mapInArrow(
+        widen, "doc_id long, text_hash long, start int, end int, kept long")
     # Spans in order; one that starts within or next to the last merged span widens it.
     merged = F.aggregate(
         F.array_sort("spans"), F.array().cast("array<struct<start:int,end:int>>"),
@@ -213,7 +274,7 @@ def repeated_spans(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                 F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))).otherwise(
             F.concat(done, F.array(s))))
     return removed.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("first.doc_id").alias("kept_in")).select(
+        F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("kept").alias("kept_in")).select(
         "doc_id", "text_hash", merged.alias("spans"), F.array_sort("kept_in").alias("kept_in"))
 
 

@@ -27,7 +27,7 @@ def test_repeated_passages_go_and_clean_text_stays(spark):
     assert found[11].kept_in == [10] and found[13].kept_in == [12]
     cut = {r.doc_id: r.text for r in passages.remove_repeats(docs).collect()}
     assert all(cut[i] == t for i, t in texts.items() if i not in (11, 13))
-    assert len(cut[13].split()) == 45 and shared not in cut[11] and len(cut[11].split()) >= 42
+    assert len(cut[13].split()) == 45 and cut[11].split() == texts[11].replace(shared, "").split()
     assert passages.repeated_spans(docs.limit(0)).count() == 0
 
 
