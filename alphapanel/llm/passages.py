@@ -1,6 +1,6 @@
 """Removal of passages and near-duplicate paragraphs that repeat across documents.
 
-Two kinds of units are compared. Paragraphs (lines of 30 words or more) go
+Two kinds of units are compared. Paragraphs (lines of five words or more) go
 through MinHash bands tuned for high recall; paragraphs that meet in a band are
 linked if the exact Jaccard similarity of their 5-word shingles is 0.8 or more,
 and linked paragraphs form a cluster by connected components. Passages inside
@@ -86,13 +86,13 @@ def find_units(text: str, bands: int) -> tuple[list[tuple], np.ndarray]:
     """Paragraphs (start, end, set hash, band keys, shingles) and the hashes of all windows; places are in bytes."""
     raw = text.encode("utf-8", "surrogatepass")
     starts, ends, words = split_words(raw)
-    if len(starts) < MIN_WORDS:
+    if len(starts) < SHINGLE_WORDS:
         return [], np.empty(0, np.uint64)
     shingles = _combine(words, SHINGLE_WORDS, 1)
     windows = find_windows(shingles)[1]
     lines = np.concatenate([[0], np.flatnonzero(np.frombuffer(raw, np.uint8) == 10), [len(raw)]])
     edges = np.searchsorted(starts, lines)
-    long = np.flatnonzero(np.diff(edges) >= MIN_WORDS)
+    long = np.flatnonzero(np.diff(edges) >= SHINGLE_WORDS)
     if not len(long):
         return [], windows
     firsts, lasts = edges[long], edges[long + 1] - SHINGLE_WORDS + 1

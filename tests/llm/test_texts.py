@@ -31,6 +31,17 @@ def test_repeated_passages_go_and_clean_text_stays(spark):
     assert passages.repeated_spans(docs.limit(0)).count() == 0
 
 
+def test_repeated_short_lines_go(spark):
+    rng = np.random.default_rng(9)
+    lines = [_sentence(rng, n) for n in (9, 12, 8, 11, 5, 10)]
+    edited = [*lines[:2], lines[2].rsplit(" ", 1)[0] + " changed", *lines[3:]]
+    own = [_sentence(rng, n) for n in (7, 4, 40)]
+    texts = {1: "\n".join(lines), 2: "\n".join([own[0], *edited, own[1]]), 3: f"{own[2]}\n{lines[4]}", 4: lines[0]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cut = {r.doc_id: r.text.split() for r in passages.remove_repeats(docs).collect()}
+    assert cut == {1: texts[1].split(), 2: " ".join([own[0], edited[2], own[1]]).split(), 3: own[2].split(), 4: []}
+
+
 def test_band_count_reaches_the_recall():
     bands = passages.bands_for(0.8)
     assert 1 - (1 - 0.8 ** passages.BAND_ROWS) ** bands >= passages.RECALL
