@@ -3,8 +3,9 @@
 Every text becomes a set of n-gram indicators: character trigrams, runs of
 character classes, words and word pairs, each once for being there and once
 more for being frequent. Indicators are scaled by their log-count ratio between
-the classes over all labelled texts; a hinge-loss model is then fitted to a
-bounded sample by dual coordinate descent and its margin mapped to 0..1.
+the classes over the labelled texts; a hinge-loss model is then fitted to a
+part of them by dual coordinate descent and its margin mapped to 0..1. Both learn
+from a bounded number of texts, so that only their ids are sent to the tasks and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphapanel.llm.language import fold_of
-from alphapanel.llm.runtime import read_table, text_slices
+from alphapanel.llm.runtime import checkpointed, read_table, text_slices
 
 BUCKETS = 1 << 18
 FREQUENT_SHARE = 0.02
+LABELLED_ROWS = 24_000
 SAMPLE_ROWS = 6_000
 PASSES = 12
 COST = 1.0
@@ -111,6 +113,20 @@ def _calibrate(model: QualityModel, margins: np.ndarray, good: np.ndarray) -> No
     model.slope, model.offset = float(max(fit[0], 1e-3)), float(fit[1])
 
 
+def choose_labels(labels: DataFrame, most_rows: int = LABELLED_ROWS, seed: int = 29) -> DataFrame:
+    """(doc_id, quality) of about ``most_rows`` labelled ids at most, chosen by a hash of the id.
+
+    Each class gets half of them, or all it has. Rows without an id or label
+    don't count; an id labelled more than once keeps its lowest label.
+    """
+    rows = labels.where("doc_id is not null and quality is not null")
+    counts = dict(rows.groupBy(F.col("quality") > 0).count().collect())
+    share = F.when(F.col("quality") > 0, min(1.0, most_rows / 2 / counts.get(True, 1))).otherwise(
+        min(1.0, most_rows / 2 / counts.get(False, 1)))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000
+    return rows.where(chosen).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+
+
 def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, cost: float = COST, passes: int = PASSES,
                 seed: int = 17) -> QualityModel:
     """Learn from (doc_id, text, quality) rows.
@@ -180,9 +196,7 @@ def score_quality(docs: DataFrame, model: QualityModel, columns: tuple[str, ...]
 
 def classify_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Quality score of every document; labels of one quarter of the ids are held out."""
-    docs = read_table(spark, input_dir, "documents", "doc_id", "text").withColumn(
-        "held_out", fold_of(F.col("doc_id"), 4) == 2)
-    labels = read_table(spark, input_dir, "labels", "doc_id", "quality").groupBy("doc_id").agg(
-        F.min("quality").alias("quality"))
-    model = fit_quality(docs.where("not held_out").join(labels, "doc_id"))
-    return score_quality(docs, model, ("doc_id", "held_out"))
+    docs = read_table(spark, input_dir, "documents", "doc_id", "text")
+    labels = choose_labels(read_table(spark, input_dir, "labels", "doc_id", "quality").where(fold_of(F.col("doc_id"), 4) != 2))
+    model = fit_quality(checkpointed(docs.join(F.broadcast(labels), "doc_id")))
+    return score_quality(docs.withColumn("held_out", fold_of(F.col("doc_id"), 4) == 2), model, ("doc_id", "held_out"))
