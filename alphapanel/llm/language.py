@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from alphapanel.llm.fertility import SCRIPT_RANGES, SCRIPTS
 from alphapanel.llm.runtime import read_table, text_slices
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as fractions and superscripts count as word characters in patterns, but aren't letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 BUCKETS = 1 << 16
 LONGEST_GRAM = 4
 SWITCH_PENALTY = 6.0

@@ -234,9 +234,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     runs = checkpointed(candidate_runs(docs))
     place = F.struct("doc_id", "start")
-    firsts = runs.groupBy("content").agg(F.min(place).alias("first"), F.min("hash").alias("hash"))
+    # Runs are equal if the 64-bit hashes of their anchor and of all their bytes both agree.
+    firsts = runs.groupBy("hash", "content").agg(F.min(place).alias("first"))
     # Equal runs: all but the earliest are covered from end to end.
-    copies = runs.select("content", "doc_id", "start", "stop").join(firsts.select("content", "first"), "content").where(
+    copies = runs.join(firsts, ["hash", "content"]).where(
         place != F.col("first")).select("doc_id", "start", "stop")
     # Different runs around the same anchor may still share windows.
     crowds = firsts.groupBy("hash").count().where("count > 1").select("hash")

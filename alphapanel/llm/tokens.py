@@ -24,19 +24,26 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+END_OF_TEXT = "<|endoftext|>"  # has the id after the last rank
+
+
 @functools.lru_cache(maxsize=2)
 def encoder(path: str):
-    """Encoder for a rank file, loaded once per worker; special-token strings in a text are ordinary text."""
+    """Encoder for a rank file, loaded once per worker; a text may hold the string of the end-of-text token."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def document_ids(text: str | None, path: str, end_id: int = END_ID) -> np.ndarray:
     """Ids of a whole text and the end id; a null text is just the end id."""
-    return np.array([*encoder(path).encode_ordinary(text or ""), end_id], "<u4")
+    text = text or ""
+    known = encoder(path)
+    ids = known.encode(text, allowed_special="all") if END_OF_TEXT in text else known.encode_ordinary(text)
+    return np.array([*ids, end_id], "<u4")
 
 
 def cut(length: int, limit: int) -> list[tuple[int, int]]:
