@@ -71,12 +71,12 @@ def rebalance_positions(entries: DataFrame, aligned: DataFrame) -> tuple[DataFra
     return positions, rebalances
 
 
-def _growth(rebalances: DataFrame, traded: DataFrame, rate: float) -> DataFrame:
+def _growth(rebalances: DataFrame, traded: DataFrame) -> DataFrame:
     """x_k from the previous rebalance's invested share and cost fraction."""
-    text = f"""
-    SELECT portfolio_id, k, exec_date, S, A, t, c,
+    text = """
+    SELECT portfolio_id, k, exec_date, rate, S, A, t, c,
            CASE WHEN k = 1 THEN 1.0 ELSE 1.0 - lag(S) OVER w - lag(c) OVER w + A END AS x
-    FROM (SELECT r.*, coalesce(c.t, 0.0) AS t, {rate!r} * coalesce(c.t, 0.0) AS c FROM {{r}} r LEFT JOIN {{c}} c
+    FROM (SELECT r.*, coalesce(c.t, 0.0) AS t, r.rate * coalesce(c.t, 0.0) AS c FROM {r} r LEFT JOIN {c} c
           ON r.portfolio_id = c.portfolio_id AND r.k = c.k)
     WINDOW w AS (PARTITION BY portfolio_id ORDER BY k)"""
     return rebalances.sparkSession.sql(text, r=rebalances, c=traded)
@@ -93,24 +93,29 @@ def solve_rebalances(positions: DataFrame, rebalances: DataFrame, store: TableSt
                      rate: float = COST_RATE, initial: float = INITIAL_CASH) -> DataFrame:
     """Per portfolio and rebalance: V (value at the open before trading), cost fraction c, S and cash after.
 
+    ``rate`` is the cost per unit traded of all portfolios, unless ``rebalances`` has a column of that name.
+
     Each pass writes the traded shares, which cuts the lineage so the plan of a
     pass never grows with the number of passes.
     """
     spark = positions.sparkSession
     positions = store.write(positions, f"{name}/positions")
+    if "rate" not in rebalances.columns:
+        rebalances = rebalances.withColumn("rate", F.lit(rate))
     rebalances = store.write(rebalances, f"{name}/rebalances")
     traded = spark.sql("SELECT portfolio_id, k, CAST(0.0 AS DOUBLE) AS t FROM {r}", r=rebalances)
     limit = spark.sql("SELECT coalesce(max(k), 0) AS n FROM {r}", r=rebalances).first()["n"] + 1
     for _ in range(limit):
-        new = store.write(_traded(positions, _growth(rebalances, traded, rate)), f"{name}/traded")
-        diff = spark.sql("SELECT max(abs(n.t - coalesce(o.t, 0.0))) AS d FROM {n} n LEFT JOIN {o} o "
-                         "ON n.portfolio_id = o.portfolio_id AND n.k = o.k", n=new, o=traded).first()["d"]
+        new = store.write(_traded(positions, _growth(rebalances, traded)), f"{name}/traded")
+        diff = spark.sql("SELECT max(r.rate * abs(n.t - coalesce(o.t, 0.0))) AS d FROM {n} n JOIN {r} r "
+                         "ON n.portfolio_id = r.portfolio_id AND n.k = r.k LEFT JOIN {o} o "
+                         "ON n.portfolio_id = o.portfolio_id AND n.k = o.k", n=new, r=rebalances, o=traded).first()["d"]
         traded = new
-        if diff is None or rate * diff <= CONVERGED:
+        if diff is None or diff <= CONVERGED:
             break
     chain = Window.partitionBy("portfolio_id").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    valued = _growth(rebalances, traded, rate).withColumn("V", F.lit(initial) * F.product("x").over(chain))
-    text = "SELECT portfolio_id, k, exec_date, S, c, V, V * (1.0 - S - c) AS cash, V * t AS traded_value FROM {g}"
+    valued = _growth(rebalances, traded).withColumn("V", F.lit(initial) * F.product("x").over(chain))
+    text = "SELECT portfolio_id, k, exec_date, rate, S, c, V, V * (1.0 - S - c) AS cash, V * t AS traded_value FROM {g}"
     return spark.sql(text, g=valued)
 
 
@@ -135,3 +140,19 @@ def daily_values(solved: DataFrame, positions: DataFrame, aligned: DataFrame, da
     FROM gk LEFT JOIN {{s}} s ON s.portfolio_id = gk.portfolio_id AND s.k = gk.k
     LEFT JOIN held h ON h.portfolio_id = gk.portfolio_id AND h.trade_date = gk.trade_date"""
     return spark.sql(text, g=grid, s=solved, p=positions, b=aligned)
+
+
+def trade_ledger(solved: DataFrame, positions: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Each name of each rebalance, with its value at the open before and after trading.
+
+    Columns: portfolio_id, k, exec_date, ts_code, open, is_filled (the name has no bar of its own that
+    day), value_before, value_after. Names neither held nor bought are left out.
+    """
+    text = """
+    SELECT p.portfolio_id, p.k, s.exec_date, p.ts_code, b.open, b.is_filled,
+           p.a * coalesce(s.before, 0.0) AS value_before, p.w * s.V AS value_after
+    FROM {p} p JOIN (SELECT *, lag(V) OVER (PARTITION BY portfolio_id ORDER BY k) AS before FROM {s}) s
+    ON p.portfolio_id = s.portfolio_id AND p.k = s.k
+    JOIN {b} b ON b.ts_code = p.ts_code AND b.trade_date = s.exec_date
+    WHERE p.w > 0 OR p.a > 0"""
+    return positions.sparkSession.sql(text, p=positions, s=solved, b=aligned)

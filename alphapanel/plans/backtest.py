@@ -150,14 +150,18 @@ class Backtest:
             return solve_rebalances(positions, rebalances, self.store, f"{self.name}/solve", self.cost_rate, self.cash)
         return self._written("solved", f"{self.name}/rebalance_values", build)
 
+    def positions(self) -> DataFrame:
+        """Names held before or after each rebalance, as written while it was solved."""
+        self.solved()
+        return self.store.read(f"{self.name}/solve/positions")
+
     def portfolios(self) -> DataFrame:
         return self._once("portfolios", lambda: self.spark.sql(
             "SELECT DISTINCT portfolio_id FROM {w} WHERE weight > 0", w=self.target_weights()))
 
     def values(self) -> DataFrame:
         def build():
-            solved = self.solved()
-            return daily_values(solved, self.store.read(f"{self.name}/solve/positions"), self.aligned(), self.days(),
+            return daily_values(self.solved(), self.positions(), self.aligned(), self.days(),
                                 self.portfolios(), self.first, self.last, self.cash)
         return self._written("values", f"{self.name}/daily_values", build)
 

@@ -55,6 +55,9 @@ FACTOR_PANEL_COLUMNS = ["trade_date", *VALUE_COLUMNS, *GROWTH_COLUMNS, *FINANCIA
                         *TECHNICAL_COLUMNS, *LABEL_COLUMNS, "close", "ts_code"]
 FLAG_COLUMNS = ["ma3_cross_ma9", "ma3_cross_ma12"]
 FACTOR_DOUBLE_COLUMNS = [c for c in FACTOR_PANEL_COLUMNS if c not in ("trade_date", "ts_code", *FLAG_COLUMNS)]
+FACTOR_PANEL_SCHEMA = ", ".join(
+    f"{c} " + ("date" if c == "trade_date" else "string" if c == "ts_code" else "int" if c in FLAG_COLUMNS else "double")
+    for c in FACTOR_PANEL_COLUMNS)
 
 MA_WINDOWS = (3, 6, 9, 12)
 VOLATILITY_WINDOW = 24

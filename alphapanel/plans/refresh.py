@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from alphapanel.plans import factors, ingest
-from alphapanel.plans.factors import FACTOR_PANEL_COLUMNS
+from alphapanel.plans.factors import FACTOR_PANEL_COLUMNS, FACTOR_PANEL_SCHEMA
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.plans.monthly import MonthlyTables
 from alphapanel.session import tune
@@ -78,6 +78,7 @@ def incremental_factor_refresh(spark: SparkSession, input_dir: str, run: str | N
             store.write(landed.table(table), f"curated/{table}")
     steps = ledger.pending(read_raw(spark, input_dir, "daily_quotes"), loads)[:stop_after]
     for name, rows, ids in steps:
+        ledger.begin(name, ids)
         refresh_buckets(merger, input_dir, waiting | set(merger.merge(rows, name)))
         ledger.record(ids)
         if waiting:
@@ -86,4 +87,6 @@ def incremental_factor_refresh(spark: SparkSession, input_dir: str, run: str | N
     if waiting and ledger.applied:
         refresh_buckets(merger, input_dir, waiting)
         store.write(signatures, "signatures")
+    if not store.exists("factor_panel/index"):  # nothing has landed yet
+        return spark.createDataFrame([], FACTOR_PANEL_SCHEMA)
     return spark.sql(f"SELECT {', '.join(FACTOR_PANEL_COLUMNS)} FROM {{p}}", p=store.read_partitions("factor_panel", "bucket"))

@@ -86,13 +86,15 @@ class TableStore:
         newest = self._newest(name)
         number = int(newest.split("=")[1].split("-")[0]) + 1 if newest else 1
         version = f"version={number:08d}-{uuid.uuid4().hex[:8]}"
+        if partition_by:  # each partition gets files of even size instead of one from every task
+            df = df.hint("rebalance", *partition_by)
         df.write.partitionBy(*partition_by).parquet(self.path(f"{name}/{version}"))
         return version
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return a DataFrame that reads this very version back."""
         version = self._write_version(df, name, partition_by)
-        return self.spark.read.parquet(self.path(f"{name}/{version}"))
+        return self.spark.read.schema(df.schema).parquet(self.path(f"{name}/{version}"))
 
     def read(self, name: str) -> DataFrame:
         """The newest complete version of a table."""
@@ -107,14 +109,19 @@ class TableStore:
         """A written table that lasts for one ``with`` block."""
         path, fs = self._fs(self.path(f"{name}/{self._write_version(df, name)}"))
         try:
-            yield self.spark.read.parquet(path.toString())
+            yield self.spark.read.schema(df.schema).parquet(path.toString())
         finally:
             fs.delete(path, True)
 
-    def read_parts(self, name: str, column: str) -> DataFrame:
-        """All tables written as ``name/column=value``, each in its newest version, with ``column`` added."""
+    def read_parts(self, name: str, column: str, schema: str) -> DataFrame:
+        """All tables written as ``name/column=value``, each in its newest version, with ``column`` added.
+
+        ``schema`` names the columns, ``column`` included, for when no such table has been written.
+        """
         newest = {path.getParent().getParent().getName(): path.getParent().toString()
                   for path in self._matching(f"{name}/{column}=*/version=*/_SUCCESS")}
+        if not newest:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.option("basePath", self.path(name)).parquet(*newest.values()).drop("version")
 
     def replace_partitions(self, df: DataFrame, name: str, column: str, replaced: Sequence[int]) -> None:
@@ -126,7 +133,7 @@ class TableStore:
         """
         if not self.exists(f"{name}/layout"):
             self.write(df.limit(0), f"{name}/layout")
-        version = self._write_version(df.hint("rebalance", column), f"{name}/parts", [column])
+        version = self._write_version(df, f"{name}/parts", [column])
         index = {}
         if self.exists(f"{name}/index"):
             index = {r["value"]: r["version"] for r in self.read(f"{name}/index").collect() if r["value"] not in replaced}
@@ -145,19 +152,22 @@ class TableStore:
         return self.spark.read.option("basePath", base).parquet(*paths).drop("version")
 
     def input_fingerprint(self, inputs: Sequence[str]) -> str:
-        """Hash of the code version and of every input file's path, size and modification time."""
+        """Hash of the code version and of every input file's path, size and modification time.
+
+        Spark lists the files and sums their hashes up, so the driver gets one row however many there are.
+        """
         digest = hashlib.sha1(code_version().encode())
+        found = []
         for path in sorted(inputs):
             jpath, fs = self._fs(path)
-            if not fs.exists(jpath):
+            if fs.exists(jpath):
+                found.append(path)
+            else:
                 digest.update(f"missing:{path}".encode())
-                continue
-            files = fs.listFiles(jpath, True)
-            stats = []
-            while files.hasNext():
-                st = files.next()
-                stats.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-            digest.update("\n".join(sorted(stats)).encode())
+        if found:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
+            mark = "xxhash64(path, length, modificationTime)"
+            digest.update(repr(files.selectExpr("count(1)", f"bit_xor({mark})", f"sum({mark} >> 20)").first()).encode())
         return digest.hexdigest()
 
     def materialize(self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str]) -> DataFrame:

@@ -94,6 +94,9 @@ class QuoteMerger:
         return touched["buckets"]
 
     def _stored(self) -> DataFrame:
+        if not self.store.exists(f"{self.curated_name}/index"):  # nothing has been merged yet
+            none = self.spark.createDataFrame([], RAW_SCHEMAS["daily_quotes"])
+            return ingest.curated_quotes(none).selectExpr("*", "0 AS month")
         return self.store.read_partitions(self.curated_name, "month")
 
     def curated(self) -> DataFrame:
@@ -101,9 +104,13 @@ class QuoteMerger:
 
     def quarantined(self) -> DataFrame:
         """The rejected rows of all deliveries, each delivery once."""
-        return self.store.read_parts(f"{self.prefix}/quarantine", "delivery")
+        none = ingest.quote_quarantine(self.spark.createDataFrame([], RAW_SCHEMAS["daily_quotes"]))
+        columns = ", ".join(f"{c} {kind}" for c, kind in none.dtypes)
+        return self.store.read_parts(f"{self.prefix}/quarantine", "delivery", f"{columns}, delivery string")
 
     def monthly_quotes(self) -> DataFrame:
+        if not self.store.exists(f"{self.monthly_name}/index"):
+            return monthly_quotes_of(self.curated())
         cols = ["ts_code", "month_end", "open", "high", "low", "close", "pre_close", "vol", "amount"]
         return self.spark.sql(f"SELECT {', '.join(cols)} FROM {{m}}", m=self.store.read_partitions(self.monthly_name, "bucket"))
 
@@ -176,7 +183,12 @@ def batch_ranges(batch_ids: list[int], steps: int) -> list[tuple[int, int]]:
 
 
 class BatchLedger:
-    """The load batches that a job has applied, written after each step."""
+    """The load batches that a job has applied, written after each step.
+
+    A step is also written down before it begins. If it stops half-way, the next
+    run takes the same batches under the same name, so what the stopped step had
+    written under that name is replaced.
+    """
 
     def __init__(self, store: TableStore, name: str):
         self.store = store
@@ -185,18 +197,35 @@ class BatchLedger:
         if store.exists(name):
             self.applied = {r["batch_id"] for r in store.read(name).collect()}
 
+    def begin(self, step: str, ids: list[int]) -> None:
+        """Write down which batches a step is about to apply."""
+        rows = [(step, i) for i in ids]
+        self.store.write(self.store.spark.createDataFrame(rows, "step string, batch_id long"), f"{self.name}_begun")
+
+    def stopped(self) -> tuple[str, list[int]] | None:
+        """The step that began last, if it wasn't finished."""
+        if not self.store.exists(f"{self.name}_begun"):
+            return None
+        rows = self.store.read(f"{self.name}_begun").collect()
+        ids = sorted(r["batch_id"] for r in rows)
+        return None if set(ids) <= self.applied else (rows[0]["step"], ids)
+
     def pending(self, raw: DataFrame, steps: int) -> list[tuple[str, DataFrame, list[int]]]:
         """Name, rows and ids of each of ``steps`` ranges of the batches not applied yet, in ascending order."""
         spark = self.store.spark
         ids = {r["batch_id"] for r in spark.sql("SELECT DISTINCT batch_id FROM {r} WHERE batch_id IS NOT NULL", r=raw).collect()}
-        waiting = sorted(ids - self.applied)
-        out = []
+        stopped = self.stopped()
+        waiting = sorted(ids - self.applied - set(stopped[1] if stopped else ()))
+        planned = [stopped] if stopped else []
         for lo, hi in batch_ranges(waiting, steps):
             own = [i for i in waiting if lo <= i <= hi]
+            planned.append((f"batches-{lo}-{hi}-of-{len(own)}", own))
+        out = []
+        for name, own in planned:
             wanted = spark.createDataFrame([(i,) for i in own], "batch_id long")
-            rows = spark.sql(f"SELECT * FROM {{r}} LEFT SEMI JOIN {{w}} USING (batch_id) WHERE batch_id BETWEEN {lo} AND {hi}",
-                             r=raw, w=wanted).select(*raw.columns)
-            out.append((f"batches-{lo}-{hi}-of-{len(own)}", rows, own))
+            rows = spark.sql("SELECT * FROM {r} LEFT SEMI JOIN {w} USING (batch_id) "
+                             f"WHERE batch_id BETWEEN {own[0]} AND {own[-1]}", r=raw, w=wanted).select(*raw.columns)
+            out.append((name, rows, own))
         return out
 
     def record(self, ids: list[int]) -> None:
@@ -214,6 +243,7 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, merger: QuoteMerger, ste
     """
     ledger = BatchLedger(merger.store, f"{merger.prefix}/applied_batches")
     for name, rows, ids in ledger.pending(raw, steps)[:stop_after]:
+        ledger.begin(name, ids)
         merger.merge(rows, name)
         ledger.record(ids)
     return merger.curated()
