@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alphapanel.functions.expressions import div
 from alphapanel.operators.asof import asof_backward
+from alphapanel.operators.calendar import previous_market_day
 from alphapanel.operators.windows import full_frame_mean, full_frame_stddev
 from alphapanel.plans import ingest, monthly
 from alphapanel.plans.inputs import CuratedInputs
@@ -134,20 +135,20 @@ def fundamental_exprs(mode: str = "series", corrected: bool = False) -> dict[str
     }
 
 
-def growth_exprs() -> dict[str, str]:
-    f = fundamental_exprs()
+def growth_exprs(mode: str = "series") -> dict[str, str]:
+    f = fundamental_exprs(mode)
     return {"netprofit_yoy": "netprofit_yoy", "eps_yoy": "basic_eps_yoy", "roe": f["roe"], "roa": f["roa"]}
 
 
-def financial_exprs() -> dict[str, str]:
-    f = fundamental_exprs()
+def financial_exprs(mode: str = "series") -> dict[str, str]:
+    f = fundamental_exprs(mode)
     return {"total_assets": "total_assets", "total_liabilities": "total_liab",
             "equity": "total_assets - total_liab", "current_ratio": f["current_ratio"],
             "grossprofit_margin": f["grossprofit_margin"], "netprofit_margin": f["netprofit_margin"]}
 
 
-def leverage_exprs() -> dict[str, str]:
-    f = fundamental_exprs()
+def leverage_exprs(mode: str = "series") -> dict[str, str]:
+    f = fundamental_exprs(mode)
     return {"debt_ratio": f["debt_ratio"], "debt_to_equity_ratio": f["debt_to_equity_ratio"]}
 
 
@@ -172,9 +173,9 @@ def technicals_sql(src: str = "{src}", price: str = "close") -> str:
     return f"SELECT * EXCEPT (_d, _g, _l, _rn), {flags} FROM ({tech})"
 
 
-def factor_panel_of(panel: DataFrame) -> DataFrame:
-    """The 32-column factor panel, in modelling column order."""
-    exprs = {**value_exprs(), **growth_exprs(), **financial_exprs(), **leverage_exprs(), **label_exprs()}
+def factor_panel_of(panel: DataFrame, mode: str = "series") -> DataFrame:
+    """The 32-column factor panel, in modelling column order; ``mode`` is that of ``fundamental_exprs``."""
+    exprs = {**value_exprs(), **growth_exprs(mode), **financial_exprs(mode), **leverage_exprs(mode), **label_exprs()}
     computed = ", ".join(f"{e} AS _f_{n}" for n, e in exprs.items())
     final = []
     for c in FACTOR_PANEL_COLUMNS:
@@ -280,6 +281,38 @@ def clustered_panel(panel: DataFrame) -> DataFrame:
         "SELECT /*+ REPARTITION(ts_code) */ * FROM {src} SORT BY ts_code, trade_date", src=panel)
 
 
+def members_as_of(panel: DataFrame, members: DataFrame, index_code: str = ingest.MAIN_INDEX) -> DataFrame:
+    """Panel rows of symbols in the index's latest membership snapshot on or before their trade_date.
+
+    Each date is matched to one whole snapshot, so a symbol that leaves the index
+    and returns has a gap. Dates before the first snapshot keep nothing.
+    """
+    spark = panel.sparkSession
+    own = spark.sql(f"SELECT ts_code, trade_date FROM {{m}} WHERE index_code = '{index_code}'", m=members)
+    snapshots = previous_market_day(panel, "trade_date", own, "trade_date", "snapshot")
+    known = spark.sql("SELECT s.trade_date, o.ts_code FROM {s} s JOIN {o} o ON o.trade_date = s.snapshot", s=snapshots, o=own)
+    return spark.sql("SELECT * FROM {p} LEFT SEMI JOIN {k} USING (ts_code, trade_date)", p=panel, k=known).select(*panel.columns)
+
+
+def point_in_time_factor_panel(spark: SparkSession, input_dir: str, index_code: str = ingest.MAIN_INDEX) -> DataFrame:
+    """The factor panel as it could have been known at each month end, written.
+
+    Statements count from their announcement, a missing ratio falls back in its own
+    month only, and rows stay while their symbol is in the index. Windows and
+    labels are computed before rows of other months go.
+    """
+    tune(spark)
+
+    def build() -> DataFrame:
+        inputs = CuratedInputs(spark, input_dir)
+        members = inputs.table("index_members")
+        tables = MonthlyTables(inputs, ingest.universe(members, index_code), as_announced=True)
+        return clustered_panel(members_as_of(factor_panel_of(align_panel(tables.frames()), "row"), members, index_code))
+
+    return TableStore.for_inputs(spark, input_dir).materialize(
+        f"point_in_time_factor_panel/{index_code}", build, [raw_path(input_dir, t) for t in PANEL_INPUTS])
+
+
 def factor_panel_by_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """Factor panels of every index's ever-members at once, one row per index, symbol and month.
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from alphapanel.operators.asof import asof_backward
+from alphapanel.operators.calendar import previous_market_day
 from alphapanel.operators.scaling import (distributed_quantiles, impute_and_standardize, merged_stats_sql,
                                           period_moments_sql, zscore_sql)
 from alphapanel.plans import factors
@@ -26,6 +27,7 @@ from alphapanel.plans import ingest as ingest_sql
 from alphapanel.plans.factors import FACTOR_DOUBLE_COLUMNS, FACTOR_PANEL_COLUMNS, FLAG_COLUMNS
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.session import tune
+from alphapanel.sources.raw import raw_path
 from alphapanel.sources.store import TableStore
 
 WARMUP_ROWS = 24
@@ -44,6 +46,8 @@ MODEL_MATRIX_COLUMNS = ["trade_date", "ts_code", *SCALED_FACTORS, LABEL, *FLAG_C
 MODEL_INPUTS = [c for c in SCALED_FACTORS if c != "debt_to_equity_ratio"]
 FOLD_MATRIX_COLUMNS = ["fold", "role", *MODEL_MATRIX_COLUMNS]
 PROFILE_PROBS = (0.25, 0.5, 0.75)
+PROFILE_MONTHS = (3, 12, 36)
+SKETCH_SIZE = 800  # values a quantile sketch holds on to; ranks are then off by about half a percent
 
 
 def _sql(df: DataFrame, text: str, **frames: DataFrame) -> DataFrame:
@@ -132,9 +136,10 @@ def fold_matrix_of(spark: SparkSession, panel: DataFrame, fit_on: str = "window"
         else:
             cols.append(f"e.{c}")
     role = f"CASE WHEN e.trade_date <= {_cut('e.fold - 1')} THEN 'train' ELSE 'test' END"
-    text = (f"SELECT /*+ BROADCAST(s) */ CAST(e.fold AS INT) AS fold, {role} AS role, {', '.join(cols)} "
-            f"FROM ({expanded}) e JOIN {{s}} s ON e.fold = s.fold")
-    return spark.sql(text, r=rows, s=stats)
+    # Folds without a test row are left out; those without a train row have no statistics to learn from it.
+    text = (f"SELECT /*+ BROADCAST(s), BROADCAST(f) */ CAST(e.fold AS INT) AS fold, {role} AS role, {', '.join(cols)} "
+            f"FROM ({expanded}) e JOIN {{f}} f ON e.fold = f.fold LEFT JOIN {{s}} s ON e.fold = s.fold")
+    return spark.sql(text, r=rows, s=stats, f=folds)
 
 
 # ---------------------------------------------------------------- profiles
@@ -165,6 +170,41 @@ def profile_of(panel: DataFrame, exact: bool = True) -> DataFrame:
     return spark.sql(text, **frames)
 
 
+def monthly_summaries(panel: DataFrame) -> DataFrame:
+    """Per double column and month: count, mean, squared deviations, extremes and a quantile sketch of its values.
+
+    Summaries of any set of months merge into those of the whole, without the rows.
+    """
+    stack = ", ".join(f"'{c}', {c}" for c in FACTOR_DOUBLE_COLUMNS)
+    return _sql(panel, f"""
+    SELECT column, trunc(trade_date, 'MM') AS month, count(value) AS n, avg(value) AS mean, var_pop(value) * count(value) AS squares,
+           min(value) AS min, max(value) AS max, kll_sketch_agg_double(value, {SKETCH_SIZE}) AS sketch
+    FROM (SELECT trade_date, stack({len(FACTOR_DOUBLE_COLUMNS)}, {stack}) AS (column, value) FROM {{src}})
+    WHERE value IS NOT NULL GROUP BY column, trunc(trade_date, 'MM')""")
+
+
+def profile_of_months(summaries: DataFrame, windows: DataFrame) -> DataFrame:
+    """Statistics of every column over each of ``windows`` (trade_date, months), answered from monthly summaries."""
+    names = ", ".join(f"'{c}'" for c in FACTOR_DOUBLE_COLUMNS)
+    quartiles = ", ".join(f"CASE WHEN n > 0 THEN kll_sketch_get_quantile_double(sketch, {p}D) END AS q{int(100 * p)}"
+                          for p in PROFILE_PROBS)
+    text = f"""
+    WITH w AS (SELECT trade_date, months, column, explode(sequence(add_months(trunc(trade_date, 'MM'), 1 - months),
+                      trunc(trade_date, 'MM'), INTERVAL 1 MONTH)) AS month
+               FROM {{w}} LATERAL VIEW explode(array({names})) t AS column),
+    j AS (SELECT w.column, w.trade_date, w.months, s.n, s.mean, s.squares, s.min, s.max, s.sketch FROM w
+          LEFT JOIN {{s}} s ON s.column = w.column AND s.month = w.month),
+    g AS (SELECT column, trade_date, months, coalesce(sum(n), 0) AS n, sum(n * mean) / sum(n) AS mean, min(min) AS min, max(max) AS max,
+                 sum(squares) AS within, collect_list(struct(n, mean)) AS parts, kll_merge_agg_double(sketch) FILTER (WHERE n > 0) AS sketch
+          FROM j GROUP BY column, trade_date, months)
+    SELECT column, trade_date, months, n, mean,
+           CASE WHEN n < 2 THEN NULL WHEN min = max THEN 0.0D ELSE sqrt((within + aggregate(parts, 0.0D,
+               (total, p) -> total + coalesce(p.n * pow(p.mean - g.mean, 2), 0.0D))) / (n - 1)) END AS sd,
+           min, {quartiles}, max
+    FROM g"""
+    return summaries.sparkSession.sql(text, s=summaries, w=windows)
+
+
 # ---------------------------------------------------------------- jobs and queries
 
 def _panel(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -176,6 +216,22 @@ def _panel(spark: SparkSession, input_dir: str) -> DataFrame:
     return factors.factor_panel(spark, input_dir)
 
 
+def rolling_factor_profile(spark: SparkSession, input_dir: str, months: tuple[int, ...] = PROFILE_MONTHS) -> DataFrame:
+    """Statistics of every factor over trailing windows of months.
+
+    The monthly summaries are written once for unchanged inputs; further window
+    lengths are answered from them, without reading the panel again.
+    """
+    tune(spark)
+    inputs = [raw_path(input_dir, t) for t in factors.PANEL_INPUTS]
+    store = TableStore.for_inputs(spark, input_dir)
+    dates = store.materialize("profile/dates", lambda: _sql(_panel(spark, input_dir), "SELECT DISTINCT trade_date FROM {src}"), inputs)
+    summaries = store.materialize("profile/months", lambda: monthly_summaries(_panel(spark, input_dir)), inputs)
+    lengths = ", ".join(map(str, months))
+    windows = _sql(dates, f"SELECT trade_date, months FROM {{src}} LATERAL VIEW explode(array({lengths})) t AS months")
+    return profile_of_months(summaries, windows)
+
+
 def trim_warmup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Factor-panel rows left after dropping each symbol's warm-up and last row."""
     tune(spark)
@@ -211,10 +267,39 @@ def fold_model_matrix(spark: SparkSession, input_dir: str, fit_on: str = "window
     """Every fold's model matrix, rows marked train or test, written for the fits."""
     tune(spark)
     store = TableStore.for_inputs(spark, input_dir)
-    written = store.write(fold_matrix_of(spark, _panel(spark, input_dir), fit_on), "fold_model_matrix", ["fold"])
+    name = {"window": "fold_model_matrix", "train": "train_scaled_fold_matrix"}[fit_on]
+    written = store.write(fold_matrix_of(spark, _panel(spark, input_dir), fit_on), name, ["fold"])
     return written.select(*FOLD_MATRIX_COLUMNS)
 
 
+def train_scaled_fold_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every fold's model matrix without look-ahead: means and deviations come from its train rows alone."""
+    return fold_model_matrix(spark, input_dir, fit_on="train")
+
+
+def month_end_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The folds' cut points m0 to m31: each month end with the market's last trading day by then."""
+    tune(spark)
+    cuts = spark.sql(f"SELECT CAST(id AS INT) AS m, {_cut('CAST(id AS INT)')} AS month_end FROM range(0, {N_FOLDS + 1})")
+    days = spark.sql("SELECT DISTINCT trade_date FROM {q}", q=CuratedInputs(spark, input_dir).table("daily_quotes"))
+    found = previous_market_day(cuts, "month_end", days, "trade_date", "last_trade_date")
+    return spark.sql("SELECT c.m, c.month_end, f.last_trade_date FROM {c} c JOIN {f} f ON c.month_end = f.month_end", c=cuts, f=found)
+
+
+def factor_quantile_returns(spark: SparkSession, input_dir: str, groups: int = 5) -> DataFrame:
+    """Mean next-month return of groups of symbols sorted by each factor, per month; equal values share a group."""
+    tune(spark)
+    stack = ", ".join(f"'{c}', {c}" for c in SCALED_FACTORS)
+    text = f"""
+    WITH l AS (SELECT trade_date, {LABEL}, stack({len(SCALED_FACTORS)}, {stack}) AS (factor, value) FROM {{src}}),
+    r AS (SELECT *, rank() OVER (PARTITION BY factor, trade_date ORDER BY value) - 1 AS lower,
+                 count(1) OVER (PARTITION BY factor, trade_date) AS n
+          FROM l WHERE value IS NOT NULL AND {LABEL} IS NOT NULL)
+    SELECT factor, trade_date, CAST(1 + {groups} * lower DIV n AS INT) AS quantile, count(1) AS n_symbols, avg({LABEL}) AS mean_return
+    FROM r WHERE n >= {groups} GROUP BY factor, trade_date, 1 + {groups} * lower DIV n"""
+    return _sql(_panel(spark, input_dir), text)
+
+
 def forecast_accuracy_of(fold_matrix: DataFrame, forecast: str = "shift_predict_value",
                          label: str = LABEL) -> DataFrame:
     """Per fold: test rows, mean squared forecast error and direction hits (zero is a hit)."""
@@ -385,3 +470,18 @@ FACTOR_IC_REPORT_SQL = (
     "FROM v) "
     "SELECT trade_date, factor, count(*) AS n, CASE WHEN stddev_pop(rx) > 0 AND stddev_pop(ry) > 0 "
     "THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS ic FROM r GROUP BY trade_date, factor")
+
+
+MONTH_END_CALENDAR_SQL = f"""
+SELECT m, month_end, (SELECT max(trade_date) FROM ({ingest_sql.CURATED_QUOTES_SQL}) q WHERE trade_date <= month_end) AS last_trade_date
+FROM (SELECT CAST(i AS INTEGER) AS m, last_day(date_trunc('month', DATE '{FIRST_CUT}') + to_months(CAST(i AS INTEGER))) AS month_end
+      FROM range(0, {N_FOLDS + 1}) t(i)) c"""
+
+FACTOR_QUANTILE_RETURNS_SQL = f"""
+WITH p AS ({factors.FACTOR_PANEL_SQL}),
+l AS ({" UNION ALL ".join(f"SELECT '{c}' AS factor, trade_date, {c} AS value, {LABEL} AS y FROM p" for c in SCALED_FACTORS)}),
+k AS (SELECT * FROM l WHERE value IS NOT NULL AND y IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY factor, trade_date ORDER BY value) - 1 AS lower,
+             count(*) OVER (PARTITION BY factor, trade_date) AS n FROM k)
+SELECT factor, trade_date, CAST(1 + (5 * lower) // n AS INTEGER) AS quantile, count(*) AS n_symbols, avg(y) AS mean_return
+FROM r WHERE n >= 5 GROUP BY ALL"""

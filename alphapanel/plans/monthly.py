@@ -77,11 +77,16 @@ def point_in_time_of(versions: DataFrame, columns: list[str]) -> DataFrame:
 
 
 class MonthlyTables:
-    """The nine monthly inputs of the panel, optionally restricted to a universe."""
+    """The nine monthly inputs of the panel, optionally restricted to a universe.
 
-    def __init__(self, inputs: CuratedInputs, symbols: DataFrame | None = None):
+    With ``as_announced``, statements count from the month they were announced
+    instead of the period they report on.
+    """
+
+    def __init__(self, inputs: CuratedInputs, symbols: DataFrame | None = None, as_announced: bool = False):
         self.inputs = inputs
         self.symbols = symbols
+        self.as_announced = as_announced
 
     def _cur(self, table: str) -> DataFrame:
         return restrict(self.inputs.table(table), self.symbols)
@@ -92,16 +97,21 @@ class MonthlyTables:
     def daily_basic(self) -> DataFrame:
         return monthly_daily_basic_of(self._cur("daily_basic"))
 
+    def _statements(self, table: str, columns: list[str]) -> DataFrame:
+        return (point_in_time_of if self.as_announced else monthly_statement_of)(self._cur(table), columns)
+
     def fin_indicators(self) -> DataFrame:
-        return monthly_statement_of(self._cur("fin_indicators"), MONTHLY_FIN_COLUMNS)
+        return self._statements("fin_indicators", MONTHLY_FIN_COLUMNS)
 
     def income(self) -> DataFrame:
-        return monthly_statement_of(self._cur("income_statements"), MONTHLY_INCOME_COLUMNS)
+        return self._statements("income_statements", MONTHLY_INCOME_COLUMNS)
 
     def balance(self) -> DataFrame:
-        return monthly_statement_of(self._cur("balance_sheets"), MONTHLY_BALANCE_COLUMNS)
+        return self._statements("balance_sheets", MONTHLY_BALANCE_COLUMNS)
 
     def aux(self, table: str) -> DataFrame:
+        if self.as_announced and table == "cash_flows":
+            return month_grid(self._cur(table), "ts_code", "ann_date", STATEMENT_EXTENSION)
         return aux_grid_of(self._cur(table), table)
 
     def frames(self) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@
 * ``restatement_audit``: statement periods delivered in more than one version.
 * ``suspension_days_monthly``: market days without a quote while listed, and
   suspension and resumption events, per symbol and month.
+* ``feed_repair_plan``: ranges of trading dates that a daily feed lacks.
 """
 
 from __future__ import annotations
@@ -119,6 +120,33 @@ def suspension_days_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     return suspension_days_of(inputs.table("daily_quotes"), inputs.table("suspensions"))
 
 
+# Feeds whose rows prove that a symbol traded on a day.
+PROOFS_OF_TRADING = ["daily_quotes", "daily_basic", "money_flows"]
+
+
+def missing_ranges_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per feed and symbol, each run of the symbol's own trading dates on which the feed has no row."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = " UNION ALL ".join(f"SELECT ts_code, trade_date, '{t}' AS feed FROM {{{t}}}" for t in tables)
+    proofs, names = (", ".join(f"'{t}'" for t in some) for some in (PROOFS_OF_TRADING, tables))
+    text = f"""
+    WITH d AS (SELECT ts_code, trade_date, collect_set(feed) AS held FROM ({rows}) GROUP BY ts_code, trade_date),
+    t AS (SELECT *, row_number() OVER (PARTITION BY ts_code ORDER BY trade_date) AS place FROM d
+          WHERE arrays_overlap(held, array({proofs}))),
+    m AS (SELECT ts_code, trade_date, place, explode(array_except(array({names}), held)) AS table_name FROM t),
+    g AS (SELECT *, place - row_number() OVER (PARTITION BY ts_code, table_name ORDER BY place) AS run FROM m)
+    SELECT table_name, ts_code, min(trade_date) AS first_date, max(trade_date) AS last_date, CAST(count(1) AS INT) AS n_days
+    FROM g GROUP BY table_name, ts_code, run"""
+    return spark.sql(text, **tables)
+
+
+def feed_repair_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What to deliver again: ranges of trading dates that a daily feed lacks although the symbol traded."""
+    tune(spark)
+    inputs = CuratedInputs(spark, input_dir)
+    return missing_ranges_of({t: inputs.table(t) for t in DAILY_TABLES})
+
+
 # ---------------------------------------------------------------- reference SQL
 
 QUOTE_QUALITY_REPORT_SQL = (
@@ -167,3 +195,13 @@ SUSPENSION_DAYS_MONTHLY_SQL = (
     "AND e.suspend_type = 'S' AND e.suspend_timing IS NULL) AS INTEGER) AS suspend_events, "
     "CAST((SELECT count(DISTINCT trade_date) FROM e WHERE e.ts_code = s.ts_code AND last_day(e.trade_date) = s.month_end "
     "AND e.suspend_type = 'R') AS INTEGER) AS resume_events FROM s")
+
+FEED_REPAIR_PLAN_SQL = f"""
+WITH h AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, ts_code, trade_date FROM ({_CURATED_SQL[t]}) x" for t in DAILY_TABLES)}),
+t AS (SELECT ts_code, trade_date, row_number() OVER (PARTITION BY ts_code ORDER BY trade_date) AS place
+      FROM (SELECT DISTINCT ts_code, trade_date FROM h WHERE table_name IN ('daily_quotes', 'daily_basic', 'money_flows')) u),
+n AS (SELECT DISTINCT n.table_name, t.* FROM t, (SELECT unnest({DAILY_TABLES!r}) AS table_name) n
+      ANTI JOIN h ON h.table_name = n.table_name AND h.ts_code = t.ts_code AND h.trade_date = t.trade_date),
+g AS (SELECT *, place - row_number() OVER (PARTITION BY table_name, ts_code ORDER BY place) AS run FROM n)
+SELECT table_name, ts_code, min(trade_date) AS first_date, max(trade_date) AS last_date, CAST(count(*) AS INTEGER) AS n_days
+FROM g GROUP BY table_name, ts_code, run"""
