@@ -33,7 +33,8 @@ from alphapanel.plans import ingest, monthly
 from alphapanel.plans.inputs import CuratedInputs
 from alphapanel.plans.monthly import MonthlyTables
 from alphapanel.session import tune
-from alphapanel.sources.raw import raw_path
+from alphapanel.sources.files import read_feed
+from alphapanel.sources.raw import RAW_SCHEMAS, raw_path
 from alphapanel.sources.store import TableStore
 
 PANEL_COLUMNS = ["close", "pe", "pe_ttm", "pb", "ps_ttm", "dv_ratio", "netprofit_yoy", "basic_eps_yoy",
@@ -281,6 +282,21 @@ def clustered_panel(panel: DataFrame) -> DataFrame:
         "SELECT /*+ REPARTITION(ts_code) */ * FROM {src} SORT BY ts_code, trade_date", src=panel)
 
 
+def factor_panel_from_csv(spark: SparkSession, folder: str, index_code: str = ingest.MAIN_INDEX) -> DataFrame:
+    """The factor panel from feeds kept as CSV: one folder per table in ``folder``, any number of files in each.
+
+    Each file's header says which column a value belongs to. The feeds are landed
+    first, bad rows in quarantine, and the panel is then built from the landed tables and written.
+    """
+    tune(spark)
+    store = TableStore.for_inputs(spark, folder, "alphapanel-csv")
+    for table in PANEL_INPUTS:
+        raw = store.write(read_feed(spark, f"{folder}/{table}", RAW_SCHEMAS[table]), f"delivered/{table}")
+        ingest.land_feed(raw, table, store)
+    panel = panel_of(spark, folder, index_code, CuratedInputs(spark, folder, store))
+    return store.write(clustered_panel(factor_panel_of(panel)), f"factor_panel/{index_code}")
+
+
 def members_as_of(panel: DataFrame, members: DataFrame, index_code: str = ingest.MAIN_INDEX) -> DataFrame:
     """Panel rows of symbols in the index's latest membership snapshot on or before their trade_date.
 

@@ -208,6 +208,26 @@ def _land(spark: SparkSession, input_dir: str, table: str, curated: DataFrame, b
     return store.write(curated, f"curated/{table}")
 
 
+def land_feed(raw: DataFrame, table: str, store: TableStore) -> DataFrame:
+    """Write the curated table and the quarantine of one raw feed, wherever its rows come from."""
+    if table == "daily_quotes":
+        good, bad = split_valid(validate_quotes(raw))
+        curated = curate_quotes(good.drop("raw_trade_date"))
+    elif table in DAILY_VALUES:
+        good, bad = split_valid(validate_daily(raw, table))
+        curated = greatest_per_key(good, ["ts_code", "trade_date"], DAILY_VALUES[table])
+    elif table in STATEMENT_VALUES:
+        _, bad = split_valid(validate_statements(raw, table))
+        curated = statement_versions(raw, table)
+    elif table == "index_members":
+        _, bad = split_valid(validate_members(raw))
+        curated = curated_members(raw)
+    else:
+        raise KeyError(table)
+    store.write(bad, f"quarantine/{table}")
+    return store.write(curated, f"curated/{table}")
+
+
 def ingest_daily_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land daily quotes: latest delivery per symbol and day; bad rows quarantined."""
     tune(spark)

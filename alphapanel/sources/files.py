@@ -5,6 +5,7 @@ Some feeds arrive as one CSV per symbol, the symbol being the file name
 as one directory scan, never a loop over files: the symbol comes from each
 row's ``_metadata.file_name``. Written panels are partitioned by symbol (one
 folder per symbol) in Parquet by default, or CSV with a header for exchange.
+``read_feed`` takes files that already name their symbol and may order their columns differently.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+QUOTED_EMPTY = "\x00"  # stands for a quoted empty cell while a file is parsed
 SYMBOL_FROM_FILE = r"^(.*?)\.(?:csv|CSV)$"
 
 
@@ -31,6 +33,28 @@ def _by_header(spark: SparkSession, path: str, schema: T.StructType, as_text: tu
     return rows.select(*[typed(f) for f in schema.fields])
 
 
+def read_feed(spark: SparkSession, path: str, schema: T.StructType, extra_columns: int = 8) -> DataFrame:
+    """CSV files of one feed, each value in the column that its own file's header names.
+
+    Files may list their columns in any order, miss some (those are NULL) or have
+    up to ``extra_columns`` that the schema doesn't know. A header is a row
+    whose cells hold at least half of the schema's column names. The headers, one
+    row per file, are joined back to the files' rows, so any number of files is
+    one scan plan. Text keeps its white space; an empty cell is NULL unless it is quoted.
+    """
+    names = [f.name for f in schema.fields]
+    cells = [f"c{i}" for i in range(len(names) + extra_columns)]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).options(
+        header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"', emptyValue=QUOTED_EMPTY).csv(path).select(
+        F.transform(F.array(*cells), lambda c: F.when(c == QUOTED_EMPTY, "").otherwise(c)).alias("cells"),
+        F.col("_metadata.file_path").alias("file"))
+    known = F.size(F.array_intersect("cells", F.array(*map(F.lit, names))))
+    headers = rows.where(known * 2 >= len(names)).groupBy("file").agg(F.min("cells").alias("header"))
+    named = rows.where(known * 2 < len(names)).join(headers, "file")
+    value = lambda name: F.get("cells", F.nullif(F.array_position("header", F.lit(name)), F.lit(0)) - 1)
+    return named.select(*[value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_symbol_files(spark: SparkSession, folder: str, schema: T.StructType, date_columns: tuple[str, ...] = (),
                       date_format: str = "yyyyMMdd", key: str = "ts_code") -> DataFrame:
     """Scan every per-symbol CSV in ``folder``; add the symbol taken from the file name.

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from alphapanel.sources.files import read_symbol_files, read_table, write_panel, write_table
+from alphapanel.sources.files import read_feed, read_symbol_files, read_table, write_panel, write_table
 
 
 def test_per_symbol_csv_scan_and_round_trips(spark):
@@ -37,3 +37,15 @@ def test_csv_columns_are_matched_by_name(spark):
         fh.write("close,extra,trade_date\n7.5,x,2020-01-02\n")
     schema = T.StructType([T.StructField("trade_date", T.DateType()), T.StructField("close", T.DoubleType())])
     assert [tuple(r) for r in read_table(spark, folder, schema).collect()] == [(dt.date(2020, 1, 2), 7.5)]
+
+
+def test_feed_files_may_order_their_columns_differently(spark, tmp_path):
+    # Made-up files: other orders, an unknown column, a missing one, white space, quotes and empty cells.
+    (tmp_path / "a.csv").write_text('code,day,note,price\nA," 1 ","say ""hi"", ok",0.1\nA,2,,1e-7\n')
+    (tmp_path / "b.csv").write_text('price,extra,note,day,code\n2.5,x,"",3,B\nbad,y, n ,4,B\n')
+    (tmp_path / "c.csv").write_text("day,code,price\n5,C,7\n")
+    (tmp_path / "d.csv").write_text("code,day,note,price\n")
+    schema = T.StructType().add("code", "string").add("day", "string").add("price", "double").add("note", "string")
+    got = sorted(map(tuple, read_feed(spark, str(tmp_path), schema).collect()))
+    assert got == [("A", " 1 ", 0.1, 'say "hi", ok'), ("A", "2", 1e-7, None), ("B", "3", 2.5, ""), ("B", "4", None, " n "),
+                   ("C", "5", 7.0, None)]

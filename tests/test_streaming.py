@@ -102,3 +102,20 @@ def test_stream_portfolio_value_equals_batch(spark, sf001):
     assert streamed.keys() == batch.keys() and len(batch) > 0
     for k, (v, c) in batch.items():
         assert abs(streamed[k][0] - v) <= 1e-9 * abs(v) and abs(streamed[k][1] - c) <= 1e-6 + 1e-9 * abs(c)
+
+
+def test_a_stopped_merge_leaves_no_row_twice(spark, monkeypatch):
+    """The job ends after merging and before it writes that down; later the same batches are cut into other steps."""
+    t = dt.datetime(2020, 1, 2, 18)  # made-up deliveries, one bad date in each batch
+    raw = _raw(spark, [_row("A.XH", day, 10.0, t, batch) for batch in range(1, 7) for day in (f"2020010{batch}", "20200230")])
+    store = TableStore(spark, f"{session_root(spark)}/alphapanel-tests/stopped-{dt.datetime.now().timestamp()}")
+    merger = quotes.QuoteMerger(store, "q")
+    with monkeypatch.context() as stop:
+        stop.setattr(quotes.BatchLedger, "record", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        try:
+            quotes.upsert_batches(spark, raw, merger, steps=2)
+        except KeyboardInterrupt:
+            pass
+    assert merger.quarantined().count() == 3
+    quotes.upsert_batches(spark, raw, merger, steps=3)
+    assert merger.curated().count() == 6 and merger.quarantined().count() == 6
