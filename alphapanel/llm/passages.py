@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphapanel.llm.components import connected_components
-from alphapanel.llm.runtime import checkpointed, deal_buckets, least_places, read_table, text_slices, whole_groups
+from alphapanel.llm.runtime import checkpointed, deal_buckets, discard, least_places, read_table, text_slices, whole_groups
 from alphapanel.llm.substrings import bit_map, marked
 
 SHINGLE_WORDS = 5
@@ -29,6 +30,7 @@ WINDOW_SHINGLES = 6  # shingles end to end: 30 words
 ANCHOR_SPAN = 16  # any 16 words in a row hold the start of a window
 MIN_WORDS = SHINGLE_WORDS * WINDOW_SHINGLES
 SIDE_WORDS = ANCHOR_SPAN - 1  # a shared passage goes on for at most so many words beyond its outer windows
+TOO_FAR = 255  # bytes that a word adds to a passage, from which widening stops there
 RECALL = 0.99
 BAND_ROWS = 2
 BUCKET_ROWS = 1024
@@ -97,10 +99,10 @@ def find_units(text: str, bands: int) -> tuple[list[tuple], np.ndarray]:
         return [], windows
     firsts, lasts = edges[long], edges[long + 1] - SHINGLE_WORDS + 1
     ranges = np.stack([firsts, lasts], axis=1).ravel()
-    least = []
-    for seed in range(bands * BAND_ROWS):
-        mixed = np.append(_mix(shingles ^ np.uint64(seed * 0x51ED270B + 1)), np.uint64(0))
-        least.append(np.minimum.reduceat(mixed, ranges)[::2])
+    # Shingle hashes are mixed already, so a product with an odd number puts them in a new order.
+    orders = _mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    padded = np.append(shingles, np.uint64(0))
+    least = [np.minimum.reduceat(padded * order, ranges)[::2] for order in orders]
     keys = np.stack([_mix(x * _ODD + y) + np.uint64(band) for band, (x, y) in enumerate(zip(least[::2], least[1::2]))], axis=1)
     marks = _mix(shingles)
     paragraphs = []
@@ -159,13 +161,32 @@ def link_similar(buckets: np.ndarray, names: np.ndarray, shingles: list[bytes],
     return links
 
 
+def shared_bits(hashes: DataFrame) -> Broadcast:
+    """Bit map, of fixed size, of the one column of ``hashes`` for every task."""
+    return hashes.sparkSession.sparkContext.broadcast(bit_map(hashes.toDF("hash")).tobytes())
+
+
+def only_marked(rows: DataFrame, flags: Broadcast) -> DataFrame:
+    """The rows whose last column is in the bit map, and a few others; nothing is shuffled."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(flags.value, np.uint8)
+        for batch in batches:
+            seen = marked(bits, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
+            if len(seen):
+                yield batch.take(pa.array(seen))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def similar_paragraphs(paragraphs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(node, component) over the set hashes of all paragraphs that resemble another, different one."""
     keyed = paragraphs.select("unit", F.explode("bands").alias("key")).distinct()
     shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    buckets = deal_buckets(keyed.join(shared, "key"), "key", "unit", BUCKET_ROWS).select("unit", "bucket")
-    wanted = buckets.select("unit").distinct()
-    contents = paragraphs.join(wanted, "unit", "left_semi").groupBy("unit").agg(F.min("shingles").alias("shingles"))
+    buckets = checkpointed(deal_buckets(keyed.join(shared, "key"), "key", "unit", BUCKET_ROWS).select("unit", "bucket"))
+    # Most paragraphs meet no other, so their shingles are left out before the shuffle.
+    contents = only_marked(paragraphs.select("shingles", "unit"), shared_bits(buckets.select("unit"))).groupBy("unit").agg(
+        F.min("shingles").alias("shingles"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", 20_000):
@@ -184,22 +205,14 @@ def likely_repeated(paragraphs: DataFrame, windows: DataFrame, docs: DataFrame)
 
     Only counts are shuffled; a bit map of fixed size then lets each task leave
     out most of its unique rows. Windows are read from the texts again, so that
-    only repeated ones carry ``around``, the hashes of the words on either side
-    from the nearest outwards, and ``edges``, the places to widen them to.
+    only repeated ones carry ``around``, short hashes of the words on either side
+    from the nearest outwards, and ``steps``, how many bytes each of them would add.
     """
-    repeated = paragraphs.select("cluster").unionByName(windows).groupBy("cluster").count().where("count > 1").select(
-        F.col("cluster").alias("hash"))
-    flags = docs.sparkSession.sparkContext.broadcast(bit_map(repeated).tobytes())
+    repeated = paragraphs.select("cluster").unionByName(windows).groupBy("cluster").count().where("count > 1").select("cluster")
+    flags = shared_bits(repeated)
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
-                        ("cluster", pa.int64()), ("around", pa.binary()), ("edges", pa.binary())])
-    columns = "doc_id long, text_hash long, start int, end int, cluster long, around binary, edges binary"
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(flags.value, np.uint8)
-        for batch in batches:
-            seen = marked(bits, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
-            if len(seen):
-                yield batch.take(pa.array(seen))
+                        ("cluster", pa.int64()), ("around", pa.binary()), ("steps", pa.binary())])
+    columns = "doc_id long, text_hash long, start int, end int, cluster long, around binary, steps binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(flags.value, np.uint8)
@@ -213,19 +226,21 @@ def likely_repeated(paragraphs: DataFrame, windows: DataFrame, docs: DataFrame)
                 if not len(seen):
                     continue
                 first, hashes = chosen[seen][:, None], hashes[seen].view(np.int64)
-                # Beyond the text, words count as 0 and edges stay where they are.
-                padded = np.pad((words >> np.uint64(32)).astype("<u4"), SIDE_WORDS)
-                around = padded[np.hstack([first - near[1:], first + MIN_WORDS - 1 + near[1:]]) + SIDE_WORDS]
-                edges = np.hstack([starts[np.maximum(first - near, 0)],
-                                   ends[np.minimum(first + MIN_WORDS - 1 + near, len(ends) - 1)]]).astype("<i4")
-                rows += [(doc_id, mark, e[0], e[SIDE_WORDS + 1], h, a.tobytes(), e.tobytes())
-                         for h, a, e in zip(hashes.tolist(), around, edges)]
+                last = first + MIN_WORDS - 1
+                # Beyond the text, words count as 0 and add nothing.
+                padded = np.pad((words >> np.uint64(48)).astype("<u2"), SIDE_WORDS)
+                around = padded[np.hstack([first - near[1:], last + near[1:]]) + SIDE_WORDS]
+                steps = np.hstack([-np.diff(starts[np.maximum(first - near, 0)], axis=1),
+                                   np.diff(ends[np.minimum(last + near, len(ends) - 1)], axis=1)])
+                steps = np.minimum(steps, TOO_FAR).astype(np.uint8)
+                rows += [(doc_id, mark, start, end, h, a.tobytes(), s.tobytes()) for start, end, h, a, s in zip(
+                    starts[first[:, 0]].tolist(), ends[last[:, 0]].tolist(), hashes.tolist(), around, steps)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return checkpointed(paragraphs.mapInArrow(keep, paragraphs.schema).withColumns(
-        {"around": F.lit(None).cast("binary"), "edges": F.lit(None).cast("binary")}).unionByName(texts.mapInArrow(read, columns)))
+    return checkpointed(only_marked(paragraphs, flags).withColumns(
+        {"around": F.lit(None).cast("binary"), "steps": F.lit(None).cast("binary")}).unionByName(texts.mapInArrow(read, columns)))
 
 
 def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,10 +250,12 @@ def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.flatnonzero(batch.column(5).is_valid().to_numpy(zero_copy_only=False) &
                               batch.column(6).is_valid().to_numpy(zero_copy_only=False))
         if len(rows):
-            own, first, edges = (np.frombuffer(b"".join(batch.column(k).take(pa.array(rows)).to_pylist()), "<i4").reshape(
-                len(rows), 2, -1) for k in (5, 6, 7))
-            agreed = np.logical_and.accumulate(own == first, axis=2).sum(axis=2)
-            start[rows], end[rows] = np.take_along_axis(edges, agreed[:, :, None], axis=2)[:, :, 0].T
+            own, first, steps = (np.frombuffer(b"".join(batch.column(k).take(pa.array(rows)).to_pylist()), kind).reshape(
+                len(rows), 2, -1) for k, kind in ((5, "<u2"), (6, "<u2"), (7, np.uint8)))
+            agreed = np.logical_and.accumulate((own == first) & (steps < TOO_FAR), axis=2)
+            added = np.where(agreed, steps, 0).sum(axis=2, dtype=np.int32)
+            start[rows] -= added[:, 0]
+            end[rows] += added[:, 1]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:2], pa.array(start), pa.array(end), batch.column(4)], batch.schema.names[:5])
 
@@ -258,12 +275,13 @@ def repeated_spans(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         found.where("bands is not null").join(groups, F.col("unit") == F.col("node"), "left").select(
             "doc_id", "text_hash", "start", "end", F.coalesce("component", "unit").alias("cluster")),
         found.where("bands is null").select(F.col("unit").alias("cluster")), docs)
+    discard(found)
     first = named.groupBy("cluster").agg(
         F.min(F.struct(place.alias("place"), "around")).alias("first"), F.max(place).alias("last")).where(
         "first.place <> last").select("cluster", "first")
     removed = named.join(first, "cluster").where(place != F.col("first.place")).select(
         "doc_id", "text_hash", "start", "end", F.col("first.place.doc_id").alias("kept"), "around",
-        F.col("first.around").alias("first_around"), "edges").mapInArrow(
+        F.col("first.around").alias("first_around"), "steps").mapInArrow(
         widen, "doc_id long, text_hash long, start int, end int, kept long")
     # Spans in order; one that starts within or next to the last merged span widens it.
     merged = F.aggregate(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphapanel.llm.runtime import checkpointed, deal_buckets, least_places, read_table, text_slices, whole_groups
+from alphapanel.llm.runtime import checkpointed, deal_buckets, discard, least_places, read_table, text_slices, whole_groups
 from alphapanel.llm.suffixes import suffix_array
 
 WINDOW = 100
@@ -85,12 +85,13 @@ def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, by
 def bit_map(hashes: DataFrame) -> np.ndarray:
     """One bit per value of the column ``hash``, modulo the map's size: 16 MB at most, whatever the number of rows."""
     place = F.col("hash").bitwiseAND((1 << MAP_BITS) - 1) + 1
-    rows = hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    rows = checkpointed(hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
     out = np.zeros((1 << MAP_BITS) // 8, np.uint8)
     width = MAP_BUCKET_BITS // 8
     for row in rows.toLocalIterator():
         out[(row.bucket - 1) * width:row.bucket * width] = np.frombuffer(row.bits, np.uint8)
+    discard(rows)
     return out
 
 

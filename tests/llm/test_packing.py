@@ -66,3 +66,14 @@ def test_matrices_give_the_documents_back(spark):
         joined = [t for _, part in sorted(found[i]) for t in part]
         assert joined == tokens.document_ids(text, tokens.default_ranks()).tolist()
     assert matrices.pack_matrices(docs.limit(0), tokens.default_ranks()).count() == 0
+
+
+def test_ids_are_those_of_the_tokeniser_file():
+    from tokenizers import Tokenizer
+
+    from alphapanel.llm import bpe
+
+    library = Tokenizer.from_file(bpe.default_vocabulary())
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "<|endoftext", "plain text", ""):
+        want = [*library.encode(text, add_special_tokens=False).ids, 2]
+        assert tokens.document_ids(text, tokens.default_ranks()).tolist() == want

@@ -148,3 +148,28 @@ def test_archive_gives_pages_back(spark):
     damaged = warc.Archive(archive.headers, archive.payloads.selectExpr("digest", "concat(payload, cast('!' as binary)) payload"))
     with pytest.raises(Exception, match="damaged payload"):
         warc.read_archive(damaged).collect()
+
+
+def test_number_signs_are_no_language(spark):
+    letters = {"de": "der die und ein nicht", "en": "the and of not with"}
+    known = [(i, f"{letters[k]} " * 9, k) for i in range(20) for k in letters]
+    model = language.fit_languages(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, "½ ² ⅷ"), (2, "½ the and"), (3, "12 _")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.label_languages(docs, model).collect()} == {1: "und", 2: "en", 3: "und"}
+
+
+def test_quality_learns_from_a_bounded_number_of_labels(spark):
+    labels = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 10 = 0, 0, 1) AS quality")
+    chosen = {r.quality: r["count"] for r in quality.choose_labels(labels, 8_000).groupBy("quality").count().collect()}
+    assert chosen[0] == 4_000 and 3_700 < chosen[1] < 4_300
+    few = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (None, 1), (3, None)], "doc_id long, quality int")
+    assert {tuple(r) for r in quality.choose_labels(few).collect()} == {(1, 0), (2, 1)}
+    assert quality.choose_labels(few.limit(0)).count() == 0
+
+
+def test_long_words_end_a_repeated_passage(spark):
+    rng = np.random.default_rng(12)
+    shared, long = _sentence(rng, 45), "x" * 300
+    texts = [f"{_sentence(rng, 20)} {long} {shared} {_sentence(rng, 20)}", f"{_sentence(rng, 9)} {long} {shared} {_sentence(rng, 30)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert passages.remove_repeats(docs).where("doc_id = 1").first().text.split() == texts[1].replace(shared, "").split()
