@@ -13,6 +13,12 @@ def month_starts(first: str, last: str) -> tuple[str, str]:
     return a.replace(day=1).isoformat(), b.replace(day=1).isoformat()
 
 
+def month_numbers(first: str, last: str) -> list[int]:
+    """The months from one ISO date to another as yyyyMM numbers."""
+    a, b = (int(d[:4]) * 12 + int(d[5:7]) - 1 for d in (first, last))
+    return [m // 12 * 100 + m % 12 + 1 for m in range(a, b + 1)]
+
+
 def key_day_grid(keys: DataFrame, key: str, days: DataFrame, day: str, first: str, last: str) -> DataFrame:
     """Every key on every market day in [first, last]: an equi-join on the month.
 

@@ -74,7 +74,7 @@ def rebalance_positions(entries: DataFrame, aligned: DataFrame) -> tuple[DataFra
 def _growth(rebalances: DataFrame, traded: DataFrame) -> DataFrame:
     """x_k from the previous rebalance's invested share and cost fraction."""
     text = """
-    SELECT portfolio_id, k, exec_date, rate, S, A, t, c,
+    SELECT portfolio_id, k, exec_date, rate, start, known, S, A, t, c,
            CASE WHEN k = 1 THEN 1.0 ELSE 1.0 - lag(S) OVER w - lag(c) OVER w + A END AS x
     FROM (SELECT r.*, coalesce(c.t, 0.0) AS t, r.rate * coalesce(c.t, 0.0) AS c FROM {r} r LEFT JOIN {c} c
           ON r.portfolio_id = c.portfolio_id AND r.k = c.k)
@@ -84,16 +84,18 @@ def _growth(rebalances: DataFrame, traded: DataFrame) -> DataFrame:
 
 def _traded(positions: DataFrame, growth: DataFrame) -> DataFrame:
     """t_k: traded value as a fraction of V_k."""
-    text = ("SELECT p.portfolio_id, p.k, sum(abs(p.w - p.a / g.x)) AS t FROM {p} p JOIN {g} g "
+    text = ("SELECT p.portfolio_id, p.k, coalesce(max(g.known), sum(abs(p.w - p.a / g.x))) AS t FROM {p} p JOIN {g} g "
             "ON p.portfolio_id = g.portfolio_id AND p.k = g.k GROUP BY p.portfolio_id, p.k")
     return positions.sparkSession.sql(text, p=positions, g=growth)
 
 
 def solve_rebalances(positions: DataFrame, rebalances: DataFrame, store: TableStore, name: str,
-                     rate: float = COST_RATE, initial: float = INITIAL_CASH) -> DataFrame:
+                     rate: float = COST_RATE, initial: float = INITIAL_CASH, opening: DataFrame | None = None) -> DataFrame:
     """Per portfolio and rebalance: V (value at the open before trading), cost fraction c, S and cash after.
 
     ``rate`` is the cost per unit traded of all portfolios, unless ``rebalances`` has a column of that name.
+    ``opening`` goes on from an earlier solution: for each portfolio that it names (repeats allowed), the first
+    rebalance is done already, at ``value`` and with the share ``traded`` of it.
 
     Each pass writes the traded shares, which cuts the lineage so the plan of a
     pass never grows with the number of passes.
@@ -102,6 +104,13 @@ def solve_rebalances(positions: DataFrame, rebalances: DataFrame, store: TableSt
     positions = store.write(positions, f"{name}/positions")
     if "rate" not in rebalances.columns:
         rebalances = rebalances.withColumn("rate", F.lit(rate))
+    if opening is None:
+        rebalances = rebalances.withColumns({"start": F.lit(initial), "known": F.lit(None).cast("double")})
+    else:
+        rebalances = spark.sql(
+            f"SELECT r.*, coalesce(o.value, {initial!r}D) AS start, CASE WHEN r.k = 1 THEN o.traded END AS known FROM {{r}} r "
+            "LEFT JOIN (SELECT portfolio_id, max(value) AS value, max(traded) AS traded FROM {o} GROUP BY portfolio_id) o "
+            "ON r.portfolio_id = o.portfolio_id", r=rebalances, o=opening)
     rebalances = store.write(rebalances, f"{name}/rebalances")
     traded = spark.sql("SELECT portfolio_id, k, CAST(0.0 AS DOUBLE) AS t FROM {r}", r=rebalances)
     limit = spark.sql("SELECT coalesce(max(k), 0) AS n FROM {r}", r=rebalances).first()["n"] + 1
@@ -114,7 +123,7 @@ def solve_rebalances(positions: DataFrame, rebalances: DataFrame, store: TableSt
         if diff is None or diff <= CONVERGED:
             break
     chain = Window.partitionBy("portfolio_id").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    valued = _growth(rebalances, traded).withColumn("V", F.lit(initial) * F.product("x").over(chain))
+    valued = _growth(rebalances, traded).withColumn("V", F.col("start") * F.product("x").over(chain))
     text = "SELECT portfolio_id, k, exec_date, rate, S, c, V, V * (1.0 - S - c) AS cash, V * t AS traded_value FROM {g}"
     return spark.sql(text, g=valued)
 

@@ -79,7 +79,7 @@ def incremental_factor_refresh(spark: SparkSession, input_dir: str, run: str | N
     steps = ledger.pending(read_raw(spark, input_dir, "daily_quotes"), loads)[:stop_after]
     for name, rows, ids in steps:
         ledger.begin(name, ids)
-        refresh_buckets(merger, input_dir, waiting | set(merger.merge(rows, name)))
+        refresh_buckets(merger, input_dir, waiting | set(merger.merge(rows, name)["buckets"]))
         ledger.record(ids)
         if waiting:
             store.write(signatures, "signatures")

@@ -23,7 +23,7 @@ resumes with the first batch it lacks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from alphapanel.plans import ingest
@@ -60,8 +60,8 @@ class QuoteMerger:
     def monthly_name(self) -> str:
         return f"{self.prefix}/monthly_quotes"
 
-    def merge(self, raw: DataFrame, tag: str) -> list[int]:
-        """Merge one delivery; returns the buckets of the symbols that it has rows of."""
+    def merge(self, raw: DataFrame, tag: str) -> Row:
+        """Merge one delivery; returns the ``months`` and ``buckets`` of symbols that it has rows of."""
         # Land the delivery first: it is then a durable input, read back in this job's session.
         with self.store.staged(raw, f"{self.prefix}/staging/delivery") as delivered:
             good, bad = ingest.split_valid(ingest.validate_quotes(delivered))
@@ -71,7 +71,7 @@ class QuoteMerger:
             with self.store.staged(incoming, f"{self.prefix}/staging/incoming") as rows:
                 return self._apply(rows)
 
-    def _apply(self, incoming: DataFrame) -> list[int]:
+    def _apply(self, incoming: DataFrame) -> Row:
         spark = self.spark
         touched = spark.sql(f"SELECT collect_set(month) AS months, collect_set({bucket_sql()}) AS buckets FROM {{i}}",
                             i=incoming).first()
@@ -79,7 +79,7 @@ class QuoteMerger:
         candidates = incoming
         if self.store.exists(f"{self.curated_name}/index"):
             if not touched["months"]:
-                return []
+                return touched
             candidates = spark.sql(
                 f"SELECT {columns} FROM {{c}} WHERE month IN ({', '.join(map(str, touched['months']))}) "
                 f"UNION ALL SELECT {columns} FROM {{i}}", c=self._stored(), i=incoming)
@@ -91,7 +91,7 @@ class QuoteMerger:
             series = monthly_quotes_of(spark.sql(f"SELECT * FROM {{c}} WHERE {bucket_sql()} IN ({wanted})", c=self.curated()))
             self.store.replace_partitions(spark.sql(f"SELECT *, {bucket_sql()} AS bucket FROM {{s}}", s=series),
                                           self.monthly_name, "bucket", touched["buckets"])
-        return touched["buckets"]
+        return touched
 
     def _stored(self) -> DataFrame:
         if not self.store.exists(f"{self.curated_name}/index"):  # nothing has been merged yet

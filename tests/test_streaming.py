@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from alphapanel.plans import ingest, monthly
 from alphapanel.sources.store import TableStore, session_root
 from alphapanel.streaming import quotes
@@ -104,6 +106,36 @@ def test_stream_portfolio_value_equals_batch(spark, sf001):
         assert abs(streamed[k][0] - v) <= 1e-9 * abs(v) and abs(streamed[k][1] - c) <= 1e-6 + 1e-9 * abs(c)
 
 
+def test_values_are_revised_from_the_touched_month_on(spark, sf001):
+    """Quotes land as history, then the last months, then late rows of one month in between."""
+    from alphapanel.plans import backtest
+    from alphapanel.streaming.portfolio import ValuingMerger
+
+    raw = spark.read.parquet(f"{sf001}/daily_quotes.parquet").withColumn("day", F.regexp_replace("trade_date", "-", ""))
+    late = "coalesce(day LIKE '202208%' AND ts_code < '3', false)"
+    newest = "coalesce(day >= '20230701', false)"
+    store = TableStore(spark, f"{session_root(spark)}/alphapanel-tests/valued-{dt.datetime.now().timestamp()}")
+    merger = ValuingMerger(store, "v", sf001)
+
+    def versions():
+        return {r.value: r.version for r in store.read(f"{merger.state}/portfolio_value/index").collect()}
+
+    merger.merge(raw.where(f"NOT {late} AND NOT {newest}").drop("day"), "history")
+    before = versions()
+    merger.merge(raw.where(f"{newest} AND NOT {late}").drop("day"), "newest")
+    after = versions()
+    assert min(before) == 202102 and max(after) == 202309
+    assert all(after[m] == v for m, v in before.items() if m < 202307) and not set(before.values()) & {after[202307]}
+    merger.merge(raw.where(late).drop("day"), "late")
+    assert all((versions()[m] == v) == (m < 202208) for m, v in after.items())
+
+    streamed = {(r.portfolio_id, r.trade_date): (r.value, r.cash) for r in merger.values().collect()}
+    batch = {(r.portfolio_id, r.trade_date): (r.value, r.cash) for r in backtest.portfolio_value(spark, sf001).collect()}
+    assert streamed.keys() == batch.keys()
+    for k, (value, cash) in batch.items():
+        assert abs(streamed[k][0] - value) <= 1e-9 * value and abs(streamed[k][1] - cash) <= 1e-9 * value
+
+
 def test_a_stopped_merge_leaves_no_row_twice(spark, monkeypatch):
     """The job ends after merging and before it writes that down; later the same batches are cut into other steps."""
     t = dt.datetime(2020, 1, 2, 18)  # made-up deliveries, one bad date in each batch
