@@ -222,9 +222,15 @@ def land_feed(raw: DataFrame, table: str, store: TableStore) -> DataFrame:
     elif table == "index_members":
         _, bad = split_valid(validate_members(raw))
         curated = curated_members(raw)
+    elif table == "suspensions":
+        _, bad = split_valid(validate_suspensions(raw))
+        curated = curated_suspensions(raw)
+    elif table == "target_weights":
+        bad, curated = None, curated_target_weights(raw)
     else:
         raise KeyError(table)
-    store.write(bad, f"quarantine/{table}")
+    if bad is not None:
+        store.write(bad, f"quarantine/{table}")
     return store.write(curated, f"curated/{table}")
 
 

@@ -9,8 +9,9 @@ recompute only from the last written table.
 No file is ever overwritten. Each write goes to a new version folder, which
 counts once its success marker is there, and readers take the newest one. A
 DataFrame that a caller still holds goes on reading its own version, and a write
-that is stopped half-way changes nothing. Older versions stay until whoever runs
-the jobs deletes them.
+that is stopped half-way changes nothing. ``tidy`` merges small files and removes
+the outdated versions that the same ``TableStore`` wrote, sparing those marked as
+in use; versions of other runs stay until whoever runs the jobs deletes them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT_KEY = "spark.checkpoint.dir"
+FILE_BYTES = 128 << 20
 
 
 @functools.lru_cache(maxsize=1)
@@ -55,6 +57,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: dict[str, set[str]] = {}  # versions written by this object, by table
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, input_dir: str, namespace: str = "alphapanel") -> "TableStore":
@@ -86,6 +89,7 @@ class TableStore:
         newest = self._newest(name)
         number = int(newest.split("=")[1].split("-")[0]) + 1 if newest else 1
         version = f"version={number:08d}-{uuid.uuid4().hex[:8]}"
+        self._made.setdefault(name, set()).add(version)
         if partition_by:  # each partition gets files of even size instead of one from every task
             df = df.hint("rebalance", *partition_by)
         df.write.partitionBy(*partition_by).parquet(self.path(f"{name}/{version}"))
@@ -113,6 +117,51 @@ class TableStore:
         finally:
             fs.delete(path, True)
 
+    @contextmanager
+    def holding(self, name: str) -> Iterator[DataFrame]:
+        """The newest version of a table, marked as in use for one ``with`` block so that no upkeep removes it."""
+        version = self._newest(name)
+        mark, fs = self._fs(self.path(f"{name}/{version}/_reader-{uuid.uuid4().hex}"))
+        fs.create(mark).close()
+        try:
+            yield self.spark.read.parquet(self.path(f"{name}/{version}"))
+        finally:
+            fs.delete(mark, False)
+
+    def discard(self, name: str, keep: str | None = None) -> None:
+        """Remove the versions of a table that this object wrote, but for ``keep`` and those in use."""
+        for version in sorted(self._made.get(name, set()) - {keep}):
+            path, fs = self._fs(self.path(f"{name}/{version}"))
+            if not fs.globStatus(self._fs(f"{path.toString()}/_reader-*")[0]):
+                fs.delete(path, True)
+                self._made[name].discard(version)
+
+    def size(self, name: str, version: str = "version=*") -> tuple[int, int]:
+        """Number and bytes of a table's data files, by default of all versions; Spark lists and adds them up."""
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", True).load(self.path(f"{name}/{version}")))
+        return tuple(files.selectExpr("count(1)", "coalesce(sum(length), 0)").first())
+
+    def tidy(self, name: str, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the small files of an unpartitioned table's newest version and remove outdated versions.
+
+        The merged copy is a new version, so a stop at any point leaves a table that reads in full. It is
+        only kept if it is no larger. Versions that other objects or runs wrote are never removed.
+        """
+        newest = self._newest(name)
+        if newest is None:
+            return
+        files, size = self.size(name, newest)
+        wanted = max(1, -(-size // file_bytes))
+        if files > wanted and newest in self._made.get(name, ()):
+            merged = self._write_version(self.read(name).coalesce(wanted), name)
+            if self.size(name, merged)[1] <= size:
+                newest = merged
+            else:
+                self._fs(self.path(f"{name}/{merged}"))[1].delete(self._fs(self.path(f"{name}/{merged}"))[0], True)
+                self._made[name].discard(merged)
+        self.discard(name, keep=newest)
+
     def read_parts(self, name: str, column: str, schema: str) -> DataFrame:
         """All tables written as ``name/column=value``, each in its newest version, with ``column`` added.
 
