@@ -63,7 +63,8 @@ def anchors(values: np.ndarray, span: int = ANCHOR_SPAN) -> np.ndarray:
     """Places that hold the smallest value of some ``span`` neighbours: equal runs give equal anchors."""
     if len(values) < span:
         return np.array([values.argmin()]) if len(values) else np.empty(0, np.int64)
-    return np.unique(least_places(values, span))
+    places = least_places(values, span)  # ascending
+    return places[np.append(True, places[1:] != places[:-1])]
 
 
 def split_words(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,15 +103,22 @@ def find_units(text: str, bands: int) -> tuple[list[tuple], np.ndarray]:
     # Shingle hashes are mixed already, so a product with an odd number puts them in a new order.
     orders = _mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     padded = np.append(shingles, np.uint64(0))
-    least = [np.minimum.reduceat(padded * order, ranges)[::2] for order in orders]
-    keys = np.stack([_mix(x * _ODD + y) + np.uint64(band) for band, (x, y) in enumerate(zip(least[::2], least[1::2]))], axis=1)
-    marks = _mix(shingles)
-    paragraphs = []
-    for first, last, bands_of in zip(firsts.tolist(), lasts.tolist(), keys.view(np.int64).tolist()):
-        found, at = np.unique(shingles[first:last], return_index=True)
-        together = np.bitwise_xor.reduce(marks[first:last][at]) + np.uint64(len(found))
-        paragraphs.append((int(starts[first]), int(ends[last + SHINGLE_WORDS - 2]), int(_mix(np.array([together])).view(np.int64)[0]),
-                           bands_of, (found >> np.uint64(32)).astype("<u4").tobytes()))
+    least = np.array([np.minimum.reduceat(padded * order, ranges)[::2] for order in orders])
+    keys = (_mix(least[::2] * _ODD + least[1::2]) + np.arange(bands, dtype=np.uint64)[:, None]).T
+    # Each paragraph's distinct shingles in ascending order, one paragraph after the other.
+    sizes = lasts - firsts
+    owners = np.repeat(np.arange(len(long)), sizes)
+    begins = np.cumsum(sizes) - sizes
+    values = shingles[np.arange(len(owners)) + np.repeat(firsts - begins, sizes)]
+    values = values[np.lexsort((values, owners))]
+    fresh = np.append(True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1]))
+    found, counts = values[fresh], np.add.reduceat(fresh, begins, dtype=np.int64)
+    stops = np.cumsum(counts)
+    sets = _mix(np.bitwise_xor.reduceat(_mix(found), stops - counts) + counts.astype(np.uint64)).view(np.int64)
+    content = (found >> np.uint64(32)).astype("<u4").tobytes()
+    paragraphs = [(start, end, unit, bands_of, content[4 * (stop - count):4 * stop]) for start, end, unit, bands_of, count, stop in zip(
+        starts[firsts].tolist(), ends[lasts + SHINGLE_WORDS - 2].tolist(), sets.tolist(), keys.view(np.int64).tolist(),
+        counts.tolist(), stops.tolist())]
     return paragraphs, windows
 
 
