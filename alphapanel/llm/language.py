@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from alphapanel.llm.fertility import SCRIPT_RANGES, SCRIPTS
 from alphapanel.llm.runtime import read_table, text_slices
 
-# Signs such as fractions and superscripts count as word characters in patterns, but aren't letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 LONGEST_GRAM = 4
 SWITCH_PENALTY = 6.0
@@ -32,18 +30,53 @@ LEAST_SCRIPT_SHARE = 0.01
 KNOWN_WORDS = 400_000
 UNKNOWN = "und"
 
+CRC_STEPS = np.arange(256, dtype=np.uint32)
+for _ in range(8):
+    CRC_STEPS = CRC_STEPS >> 1 ^ (CRC_STEPS & 1) * np.uint32(0xEDB88320)
+
+
+def blank_number_signs(text: str) -> str:
+    """The text with a space for each fraction, superscript and the like, which patterns take for letters.
+
+    Few texts have any, and testing whole words for them is far cheaper than a pattern that names them all.
+    """
+    if text.isascii() or "".join(WORD.findall(text)).isalpha():
+        return text
+    return WORD.sub(lambda m: "".join(c if c.isalpha() else " " for c in m[0]), text)
+
+
+def last_letter(text: str) -> int:
+    """Place after the last word of a text that has one."""
+    end = len(text)
+    while not text[end - 1].isalpha():
+        end -= 1
+    return end
+
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of the byte n-grams of lower-case words, edges marked, one word after the other; and each word's count."""
-    buckets, counts, digest = [], np.empty(len(words), np.int64), zlib.crc32
-    for k, word in enumerate(words):
-        marked = f" {word} ".encode("utf-8", "surrogatepass")
-        before = len(buckets)
-        for n in range(2, LONGEST_GRAM + 1):
-            buckets += [digest(marked[i:i + n]) for i in range(len(marked) - n + 1)]
-        buckets.append(digest(marked))
-        counts[k] = len(buckets) - before
-    return np.array(buckets, np.int64) % BUCKETS, counts
+    """Hash buckets of the byte n-grams of lower-case words, edges marked, one word after the other; and each word's count.
+
+    A bucket comes from the n-gram's CRC-32. All words' bytes are taken at once, and each n-gram goes on from the shorter one.
+    """
+    marked = [f" {word} ".encode("utf-8", "surrogatepass") for word in words]
+    lengths = np.fromiter(map(len, marked), np.int64, len(marked))
+    counts = 1 + sum(np.maximum(lengths - n + 1, 0) for n in range(2, LONGEST_GRAM + 1))
+    ends = np.cumsum(counts)
+    buckets = np.empty(counts.sum(), np.int64)
+    buckets[ends - 1] = np.fromiter(map(zlib.crc32, marked), np.int64, len(marked))
+    text = np.frombuffer(b"".join(marked), np.uint8)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    left = np.repeat(lengths, lengths) - place
+    target = np.repeat(ends - counts, lengths) + place
+    state = np.full(len(text), 0xFFFFFFFF, np.uint32)
+    for n in range(1, LONGEST_GRAM + 1):
+        size = max(len(text) - n + 1, 0)
+        state = CRC_STEPS[(state[:size] ^ text[n - 1:]) & 0xFF] ^ (state[:size] >> 8)
+        if n > 1:
+            fits = np.flatnonzero(left[:size] >= n)
+            buckets[target[fits]] = ~state[fits]
+            target += np.repeat(np.maximum(lengths - n + 1, 0), lengths)
+    return buckets % BUCKETS, counts
 
 
 def word_script(word: str) -> int:
@@ -69,6 +102,7 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Evidence per word and language, 0 for the likeliest; languages not written in a word's script trail far."""
+        words = [w.lower() for w in words]
         buckets, counts = word_grams(words)
         means = np.add.reduceat(self.gram_scores[buckets], np.cumsum(counts) - counts, axis=0)
         means *= WORD_WEIGHT / counts[:, None]
@@ -139,7 +173,7 @@ def fit_languages(examples: DataFrame, penalty: float = SWITCH_PENALTY) -> Langu
                 if not counter:
                     continue
                 held = grams.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS) + 1))
-                found, times = list(counter), np.fromiter(counter.values(), np.int64, len(counter))
+                found, times = [w.lower() for w in counter], np.fromiter(counter.values(), np.int64, len(counter))
                 buckets, counts = word_grams(found)
                 held[:BUCKETS] += np.bincount(buckets, np.repeat(times, counts), BUCKETS)
                 scripts, sizes = (np.fromiter(map(f, found), np.int64, len(found)) for f in (word_script, len))
@@ -148,7 +182,7 @@ def fit_languages(examples: DataFrame, penalty: float = SWITCH_PENALTY) -> Langu
 
         for batch in text_slices(batches):
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words.setdefault(lang, Counter()).update(w.lower() for w in WORD.findall(text))
+                words.setdefault(lang, Counter()).update(WORD.findall(blank_number_signs(text)))
             if sum(map(len, words.values())) > KNOWN_WORDS:
                 fold()
         fold()
@@ -184,7 +218,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, columns: tuple[str, .
     def judge(text: str, words: list[str], path: np.ndarray) -> tuple[str, float, list[dict]]:
         if not words or not names:
             return UNKNOWN, 0.0, []
-        letters = np.bincount(path, weights=[len(w) for w in words], minlength=len(names))
+        if (path == path[0]).all():  # most texts: one span from the first word to the last
+            start = WORD.search(text).start()
+            return names[path[0]], 1.0, [{"lang": names[path[0]], "start": start, "length": last_letter(text) - start}]
+        letters = np.bincount(path, weights=[len(w.lower()) for w in words], minlength=len(names))
         top = int(letters.argmax())
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1, [len(path)]])
         places = [m.span() for m in WORD.finditer(text)]
@@ -194,8 +231,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, columns: tuple[str, .
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "_text"):
-            texts = [t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]
-            words = [[w.lower() for w in WORD.findall(t)] for t in texts]
+            texts = [blank_number_signs(t or "") for t in batch.column(batch.num_columns - 1).to_pylist()]
+            words = [WORD.findall(t) for t in texts]
             paths = model.label(words) if names else [np.empty(0, np.int64)] * len(texts)
             found = [judge(*x) for x in zip(texts, words, paths)]
             arrays = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),

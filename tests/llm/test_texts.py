@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import re
+import timeit
 
 import numpy as np
 import pytest
@@ -158,6 +160,18 @@ def test_number_signs_are_no_language(spark):
     assert {r.doc_id: r.lang_pred for r in language.label_languages(docs, model).collect()} == {1: "und", 2: "en", 3: "und"}
 
 
+def test_words_are_split_without_testing_letters_one_by_one():
+    """Made-up text; naming every number sign in the pattern took over ten times as long as the plain pattern."""
+    split = lambda text: language.WORD.findall(language.blank_number_signs(text))
+    assert split("x² 1½a ⅷ über_Maß 𐄇b 一二") == ["x", "a", "über", "Maß", "b", "一二"]
+    long = "größe and some words, " * 20_000
+
+    def seconds(find):
+        return min(timeit.repeat(lambda: find(long), number=1, repeat=5))
+
+    assert seconds(split) < 6 * seconds(re.compile(r"[^\W\d_]+").findall)
+
+
 def test_quality_learns_from_a_bounded_number_of_labels(spark):
     labels = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 10 = 0, 0, 1) AS quality")
     chosen = {r.quality: r["count"] for r in quality.choose_labels(labels, 8_000).groupBy("quality").count().collect()}
