@@ -36,6 +36,7 @@ from alphapanel.sources.store import TableStore
 
 
 SYMBOL_BUCKETS = 64
+CATCH_UP_BATCHES = 4  # micro-batches for the files that wait when a stream starts
 
 
 def bucket_sql(symbol: str = "ts_code") -> str:
@@ -122,14 +123,25 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def _file_count(spark: SparkSession, path: str) -> int:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getFileCount()
+
+
 def start_quote_stream(spark: SparkSession, source: str, merger: QuoteMerger, checkpoint: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream raw quote files from ``source`` into the merger, one micro-batch per trigger.
 
     ``source`` is a folder that new files land in, or a single file, which is
-    then picked out of its folder by name.
+    then picked out of its folder by name. Each micro-batch rewrites the months it
+    touches, so files that wait at the start are taken in a few large micro-batches
+    rather than one by one: the work then grows with the rows, not with rows times files.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS["daily_quotes"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(RAW_SCHEMAS["daily_quotes"])
+    if max_files_per_trigger is None and available_now:
+        max_files_per_trigger = max(1, -(-_file_count(spark, source) // CATCH_UP_BATCHES))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if not _is_dir(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         reader, source = reader.option("pathGlobFilter", name), folder

@@ -136,6 +136,18 @@ def test_values_are_revised_from_the_touched_month_on(spark, sf001):
         assert abs(streamed[k][0] - value) <= 1e-9 * value and abs(streamed[k][1] - cash) <= 1e-9 * value
 
 
+def test_waiting_files_are_merged_in_few_steps(spark, tmp_path):
+    """Made-up deliveries: twelve files with quotes of one month, each revising the last day and holding a bad date."""
+    for k in range(1, 13):
+        loaded = dt.datetime(2020, 1, k, 18)
+        _raw(spark, [_row("A.XH", f"202001{k:02d}", float(k), loaded, k), _row("A.XH", "20200131", float(k), loaded, k),
+                     _row("A.XH", "20200230", 1.0, loaded, k)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/daily_quotes.parquet")
+    found = {r.trade_date.day: r.close for r in quotes.stream_daily_quotes(spark, str(tmp_path)).collect()}
+    assert found == {k: float(k) for k in range(1, 13)} | {31: 12.0}
+    bad = quotes.QuoteMerger(TableStore.for_inputs(spark, str(tmp_path)), f"stream/{quotes.DEFAULT_RUN}").quarantined()
+    assert bad.count() == 12 and 1 < bad.select("delivery").distinct().count() <= quotes.CATCH_UP_BATCHES
+
+
 def test_a_stopped_merge_leaves_no_row_twice(spark, monkeypatch):
     """The job ends after merging and before it writes that down; later the same batches are cut into other steps."""
     t = dt.datetime(2020, 1, 2, 18)  # made-up deliveries, one bad date in each batch
