@@ -8,11 +8,12 @@ merge therefore:
 
 1. validates and normalises the incoming rows and writes the bad ones to a
    quarantine partition named after the delivery (rewriting it on a replay);
-2. re-chooses every (ts_code, trade_date) key of the incoming rows together
-   with the stored rows of the months they touch, and replaces just those month
-   partitions of the curated table;
-3. optionally rebuilds the monthly series of the touched symbols, whose forward
-   fill may change in every later month, and replaces their buckets.
+2. chooses one row per (ts_code, trade_date) key of the incoming rows and adds them
+   to the curated table as a layer of their own, so that a merge costs no more than
+   its delivery; readers choose among the layers by the same rule, and once
+   ``MOST_LAYERS`` wait, they are folded into the months that they touch;
+3. optionally chooses the last values of every touched month anew. The monthly
+   series is filled forward from these few rows when it is read.
 
 A Structured Streaming query drives the merge with ``foreachBatch``; its
 checkpoint records the files already merged, so a restart neither loses nor
@@ -23,7 +24,10 @@ resumes with the first batch it lacks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alphapanel.plans import ingest
@@ -36,6 +40,7 @@ from alphapanel.sources.store import TableStore
 
 
 SYMBOL_BUCKETS = 64
+MOST_LAYERS = 16  # deliveries that readers merge with the folded table
 CATCH_UP_BATCHES = 4  # micro-batches for the files that wait when a stream starts
 
 
@@ -45,7 +50,7 @@ def bucket_sql(symbol: str = "ts_code") -> str:
 
 
 class QuoteMerger:
-    """Curated quotes (by yyyyMM month) and optional monthly quotes (by bucket of symbols) under one prefix."""
+    """Curated quotes (by yyyyMM month, newest deliveries apart) and optional monthly quotes under one prefix."""
 
     def __init__(self, store: TableStore, prefix: str, monthly: bool = False):
         self.store = store
@@ -59,7 +64,11 @@ class QuoteMerger:
 
     @property
     def monthly_name(self) -> str:
-        return f"{self.prefix}/monthly_quotes"
+        return f"{self.prefix}/month_values"
+
+    @property
+    def layers_name(self) -> str:
+        return f"{self.prefix}/layers"
 
     def merge(self, raw: DataFrame, tag: str) -> Row:
         """Merge one delivery; returns the ``months`` and ``buckets`` of symbols that it has rows of."""
@@ -69,36 +78,49 @@ class QuoteMerger:
             self.store.write(bad, f"{self.prefix}/quarantine/delivery={tag}")
             incoming = self.spark.sql("SELECT *, year(trade_date) * 100 + month(trade_date) AS month FROM {g}",
                                       g=ingest.curate_quotes(good.drop("raw_trade_date")))
-            with self.store.staged(incoming, f"{self.prefix}/staging/incoming") as rows:
-                return self._apply(rows)
+            return self._apply(self.store.write(incoming, f"{self.layers_name}/delivery={tag}"))
 
     def _apply(self, incoming: DataFrame) -> Row:
-        spark = self.spark
-        touched = spark.sql(f"SELECT collect_set(month) AS months, collect_set({bucket_sql()}) AS buckets FROM {{i}}",
-                            i=incoming).first()
-        columns = f"{', '.join(QUOTE_COLUMNS)}, month"
-        candidates = incoming
-        if self.store.exists(f"{self.curated_name}/index"):
-            if not touched["months"]:
-                return touched
-            candidates = spark.sql(
-                f"SELECT {columns} FROM {{c}} WHERE month IN ({', '.join(map(str, touched['months']))}) "
-                f"UNION ALL SELECT {columns} FROM {{i}}", c=self._stored(), i=incoming)
-        merged = latest_per_key(candidates, ["ts_code", "trade_date", "month"], "loaded_at", [*QUOTE_VALUES, "batch_id"])
-        self.store.replace_partitions(spark.sql(f"SELECT {columns} FROM {{m}}", m=merged), self.curated_name, "month",
-                                      touched["months"])
+        touched = self.spark.sql(f"SELECT collect_set(month) AS months, collect_set({bucket_sql()}) AS buckets FROM {{i}}",
+                                 i=incoming).first()
+        if len(self._layers()) > MOST_LAYERS:
+            self.fold()
         if self.monthly:
-            wanted = ", ".join(map(str, touched["buckets"])) or "NULL"
-            series = monthly_quotes_of(spark.sql(f"SELECT * FROM {{c}} WHERE {bucket_sql()} IN ({wanted})", c=self.curated()))
-            self.store.replace_partitions(spark.sql(f"SELECT *, {bucket_sql()} AS bucket FROM {{s}}", s=series),
-                                          self.monthly_name, "bucket", touched["buckets"])
+            days, months = self._stored(), touched["months"]
+            if self.store.exists(f"{self.monthly_name}/index"):
+                days = days.where(F.col("month").isin(months))
+            self.store.replace_partitions(last_values(days), self.monthly_name, "month", months)
         return touched
 
+    def _folded(self) -> set[str]:
+        name = f"{self.layers_name}/folded"
+        return {r["delivery"] for r in self.store.read(name).collect()} if self.store.exists(name) else set()
+
+    def _layers(self) -> dict[str, str]:
+        """Folders of the deliveries that are not folded into the months yet."""
+        folded = self._folded()
+        return {tag: path for tag, path in self.store.parts(self.layers_name, "delivery").items() if tag not in folded}
+
+    def fold(self) -> None:
+        """Fold all layers into the months that they touch. A layer that is folded twice, after a stop, changes nothing."""
+        layers = self._layers()
+        months = [r["month"] for r in self.spark.read.parquet(*layers.values()).select("month").distinct().collect()]
+        self.store.replace_partitions(self._stored().where(F.col("month").isin(months)), self.curated_name, "month", months)
+        self.store.write(self.spark.createDataFrame([(t,) for t in sorted({*layers, *self._folded()})], "delivery string"),
+                         f"{self.layers_name}/folded")
+
     def _stored(self) -> DataFrame:
-        if not self.store.exists(f"{self.curated_name}/index"):  # nothing has been merged yet
+        columns = [*QUOTE_COLUMNS, "month"]
+        found = [self.spark.read.parquet(path).select(*columns) for path in self._layers().values()]
+        if self.store.exists(f"{self.curated_name}/index"):
+            found.append(self.store.read_partitions(self.curated_name, "month").select(*columns))
+        if not found:  # nothing has been merged yet
             none = self.spark.createDataFrame([], RAW_SCHEMAS["daily_quotes"])
             return ingest.curated_quotes(none).selectExpr("*", "0 AS month")
-        return self.store.read_partitions(self.curated_name, "month")
+        if len(found) == 1:
+            return found[0]
+        return latest_per_key(reduce(DataFrame.unionAll, found), ["ts_code", "trade_date", "month"], "loaded_at",
+                              [*QUOTE_VALUES, "batch_id"]).select(*columns)
 
     def curated(self) -> DataFrame:
         return self.spark.sql(f"SELECT {', '.join(QUOTE_COLUMNS)} FROM {{c}}", c=self._stored())
@@ -112,8 +134,13 @@ class QuoteMerger:
     def monthly_quotes(self) -> DataFrame:
         if not self.store.exists(f"{self.monthly_name}/index"):
             return monthly_quotes_of(self.curated())
-        cols = ["ts_code", "month_end", "open", "high", "low", "close", "pre_close", "vol", "amount"]
-        return self.spark.sql(f"SELECT {', '.join(cols)} FROM {{m}}", m=self.store.read_partitions(self.monthly_name, "bucket"))
+        return monthly_quotes_of(self.store.read_partitions(self.monthly_name, "month"))
+
+
+def last_values(days: DataFrame) -> DataFrame:
+    """Last non-null value of each column per symbol and ``month``, dated on the month's last quote."""
+    values = ", ".join(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN trade_date END) AS {c}" for c in QUOTE_VALUES)
+    return days.sparkSession.sql(f"SELECT ts_code, max(trade_date) AS trade_date, {values}, month FROM {{d}} GROUP BY ts_code, month", d=days)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -163,3 +163,19 @@ def test_a_stopped_merge_leaves_no_row_twice(spark, monkeypatch):
     assert merger.quarantined().count() == 3
     quotes.upsert_batches(spark, raw, merger, steps=3)
     assert merger.curated().count() == 6 and merger.quarantined().count() == 6
+
+
+def test_a_merge_writes_no_more_than_its_delivery(spark, monkeypatch):
+    """Made-up deliveries that all touch one month; the layers are folded once more than three wait."""
+    monkeypatch.setattr(quotes, "MOST_LAYERS", 3)
+    store = TableStore(spark, f"{session_root(spark)}/alphapanel-tests/layers-{dt.datetime.now().timestamp()}")
+    merger = quotes.QuoteMerger(store, "q", monthly=True)
+    folds = []
+    monkeypatch.setattr(merger, "fold", lambda fold=merger.fold: (folds.append(k), fold()))
+    for k in range(1, 7):
+        loaded = dt.datetime(2020, 1, k, 18)
+        merger.merge(_raw(spark, [_row("A.XH", f"202001{k:02d}", float(k), loaded, k), _row("A.XH", "20200110", float(k), loaded, k)]), f"d{k}")
+        assert {r.trade_date.day: r.close for r in merger.curated().collect()} == {i: float(i) for i in range(1, k + 1)} | {10: float(k)}
+        assert [r.close for r in merger.monthly_quotes().collect()] == [float(k)]
+        assert spark.read.parquet(store.parts(merger.layers_name, "delivery")[f"d{k}"]).count() == 2
+    assert folds == [4]
