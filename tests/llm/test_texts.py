@@ -96,6 +96,22 @@ def test_a_copy_behind_a_reordered_version_is_found(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 5)]
 
 
+def test_latent_space_brings_words_used_alike_together(spark):
+    """Made-up corpus in which "kitten" and "cat" never meet but have the same neighbours; items outnumber the directions."""
+    rng = np.random.default_rng(12)
+    near, far = _sentence(rng, 6).split(), _sentence(rng, 6).split()
+    texts = [" ".join([word, *rng.permutation(around)[:4]]) for word, around in (("cat", near), ("kitten", near), ("stone", far))
+             for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(i, contamination.words_of(f"{w} {_sentence(rng, 5)}")) for i, w in enumerate(["cat", "kitten", "stone"] + 117 * ["cat"])]
+    items.append((120, contamination.words_of(" ".join(near + far))))
+    index = contamination.index_items(spark, items, contamination.word_weights(docs), contamination.sample_passages(docs))
+    assert index.basis.shape[1] <= contamination.RANK < len(items)
+    cat, kitten, stone = index.basis[index.place[contamination.terms_of([b"cat", b"kitten", b"stone"])], :2]  # the strongest two
+    cosine = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+    assert cosine(cat, kitten) > 0.9 and abs(cosine(cat, stone)) < 0.5
+
+
 def test_common_subsequence():
     used = contamination.common_subsequence([b"a", b"b", b"c", b"d"], [b"x", b"a", b"c", b"y", b"d"])
     assert used == [True, False, True, True]
