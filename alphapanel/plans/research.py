@@ -3,10 +3,9 @@
 Stages, each written under ``research/<run>`` of the landing folder's store:
 ingest of every raw feed (curated tables and quarantines), the universe, the
 nine monthly tables, the factor panel, the per-fold model matrix, GBT and
-kernel walk-forward predictions (one written table per fold), the model
-rebalance table, daily bars, and the backtest of the signals as portfolio
-'model' (entry prices, daily values, annual returns, report). A stage whose
-table is complete is read instead of rebuilt, so calling the job again resumes
+kernel walk-forward predictions, the model rebalance table, daily bars, and the
+backtest of the signals as portfolio 'model' (entry prices, daily values, annual
+returns, report). A stage whose table is complete is read instead of rebuilt, so calling the job again resumes
 at the first unfinished stage. Unless named, a run belongs to the raw files and
 the code as they are, so new data starts a new one.
 """
