@@ -199,35 +199,42 @@ def later_windows(runs: list[tuple[int, int, int, int, bytes]]) -> list[tuple[in
     span = WINDOW - GRAM + 1  # a window is the anchor, as one symbol, and the bytes beside it
     anchors: dict[int, int] = {}
     text: list[int] = []
-    owner: list[tuple[int, int] | None] = []
+    held: list[tuple[int, int, int, int]] = []  # first place in the text, number of windows, doc_id and start of the first
     for k, low, high in shared_parts(runs):
         anchor, doc_id, start, before, sides = runs[k]
+        held.append((len(text), min(high, len(sides)) - low + 2 - span, doc_id, start + low))
         text += sides[low:before]
         text.append(anchors.setdefault(anchor, 257 + len(anchors)))
         text += sides[before:high]
         text.append(256)
-        first, last = start + low, start + min(high, len(sides)) + 2 - span
-        owner += [(doc_id, at) for at in range(first, last)]
-        owner += [None] * (len(text) - len(owner))
-    found: list[tuple[int, int]] = []
-    last_window, group = None, []
-    for place in suffix_array(text):
-        if owner[place]:
-            window = text[place:place + span]
-            if window == last_window:
-                group.append(owner[place])
-                continue
-            if len(group) > 1:
-                found += sorted(group)[1:]
-            last_window, group = window, [owner[place]]
-    found += sorted(group)[1:]
-    spans: list[tuple[int, int, int]] = []
-    for doc_id, start in sorted(found):
-        if spans and spans[-1][0] == doc_id and start <= spans[-1][2]:
-            spans[-1] = (doc_id, spans[-1][1], start + WINDOW)
-        else:
-            spans.append((doc_id, start, start + WINDOW))
-    return spans
+    if not held:
+        return []
+    place, count, doc_ids, starts = np.array(held, np.int64).T
+    count = np.maximum(count, 0)
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    places, doc_ids, starts = (np.repeat(v, count) for v in (place, doc_ids, starts))
+    places, starts = places + step, starts + step
+    # Equal windows are neighbours in the suffix array.
+    window_at = np.full(len(text), -1)
+    window_at[places] = np.arange(len(places))
+    ordered = window_at[suffix_array(text)]
+    ordered = ordered[ordered >= 0]
+    symbols, same = np.array(text), np.arange(1, len(ordered))
+    for k in range(span):
+        same = same[symbols[places[ordered[same]] + k] == symbols[places[ordered[same - 1]] + k]]
+    opens = np.ones(len(ordered), np.int64)
+    opens[same] = 0
+    group = np.cumsum(opens)
+    doc_ids, starts = doc_ids[ordered], starts[ordered]
+    by_age = np.lexsort((starts, doc_ids, group))
+    later = by_age[1:][group[by_age[1:]] == group[by_age[:-1]]]
+    later = later[np.lexsort((starts[later], doc_ids[later]))]
+    doc_ids, starts = doc_ids[later], starts[later]
+    apart = np.flatnonzero((np.diff(doc_ids) != 0) | (np.diff(starts) > WINDOW)) + 1
+    if not len(later):
+        return []
+    return list(zip(doc_ids[np.append(0, apart)].tolist(), starts[np.append(0, apart)].tolist(),
+                    (starts[np.append(apart - 1, len(later) - 1)] + WINDOW).tolist()))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -1,87 +1,46 @@
-"""Suffix sorting in linear grouping steps, without recursion.
+"""Suffix sorting by prefix doubling.
 
-Suffixes are first grouped by their Lyndon prefix. Groups are handled from the
-largest down: each member points to the nearest smaller suffix before it, and
-whatever is pointed at gets a longer prefix and so a group of its own right
-after its old one. The sorted groups then emit the final order in one sweep.
+Suffixes are ranked by a few first symbols, then by twice as many, as the rank of
+the suffix that starts where the known prefix ends orders the next part. Only
+suffixes that still share their rank with others are sorted again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+
 
 def suffix_array(text: Sequence[int]) -> list[int]:
     """Start positions of all suffixes of a list of non-negative numbers, in ascending order."""
-    size = len(text) + 1  # an end mark below every symbol closes the text
-    symbols = [*text, -1]
-    order = sorted(set(symbols))
-    number = {symbol: g for g, symbol in enumerate(order)}
-    members: list[set[int]] = [set() for _ in order]
-    group = [number[s] for s in symbols]
-    for i, g in enumerate(group):
-        members[g].add(i)
-    # Groups form a linked list in ascending order.
-    before = list(range(-1, len(order) - 1))
-    after = [*range(1, len(order)), -1]
-
-    smaller = [-1] * size  # previous smaller suffix of each handled one
-    left = list(range(-1, size - 1))  # towards the nearest suffix not handled yet
-    handled = bytearray(size)
-    current = len(order) - 1
-    while current >= 0:
-        mine = members[current]
-        for i in mine:
-            handled[i] = 1
-        pointed: dict[int, int] = {}
-        for i in mine:
-            j = left[i]
-            while j >= 0 and handled[j]:
-                j = left[j]
-            k = i
-            while left[k] != j:
-                left[k], k = j, left[k]
-            smaller[i] = j
-            if j >= 0:
-                pointed[j] = pointed.get(j, 0) + 1
-        moves: dict[tuple[int, int], list[int]] = {}
-        for p, times in pointed.items():
-            if len(members[group[p]]) > 1:
-                moves.setdefault((times, group[p]), []).append(p)
-        for times, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
-            moved = moves[times, old]
-            if len(moved) == len(members[old]):
-                continue  # the whole group has the longer prefix: its place stays
-            new = len(members)
-            members[old].difference_update(moved)
-            members.append(set(moved))
-            for p in moved:
-                group[p] = new
-            following = after[old]
-            before.append(old)
-            after.append(following)
-            after[old] = new
-            if following >= 0:
-                before[following] = new
-        current = before[current]
-
-    head = 0
-    free = [0] * len(members)  # next free place of each group
-    place = 0
-    while head >= 0:
-        free[head] = place
-        place += len(members[head])
-        head = after[head]
-    out = [-1] * size
-    out[0] = size - 1
-    placed = bytearray(size)
-    placed[size - 1] = 1
-    for i in range(size):
-        j = out[i] - 1
-        while j >= 0 and not placed[j]:
-            g = group[j]
-            out[free[g]] = j
-            free[g] += 1
-            placed[j] = 1
-            j = smaller[j]
-    return out[1:]
+    size = len(text)
+    if not size:
+        return []
+    bits = (max(text) + 1).bit_length()
+    width = max(1, 63 // bits)  # symbols that fit in one number
+    symbols = np.zeros(size + width, np.int64)  # the end is below every symbol
+    symbols[:size] = text
+    symbols[:size] += 1
+    first = np.zeros(size, np.int64)
+    for k in range(width):
+        first = first << bits | symbols[k:size + k]
+    order = np.argsort(first, kind="stable")
+    rank = np.zeros(size, np.int64)  # 1 + number of suffixes before the group of equal ones
+    slots = np.arange(size)  # places of ``order`` that are not settled yet
+    keys = first[order]
+    while len(slots):
+        opens = np.ones(len(slots), bool)
+        opens[1:] = keys[1:] != keys[:-1]
+        starts = np.flatnonzero(opens)
+        lengths = np.diff(starts, append=len(slots))
+        rank[order[slots]] = np.repeat(slots[starts] + 1, lengths)
+        slots = slots[np.repeat(lengths > 1, lengths)]
+        members = order[slots]
+        beyond = members + width
+        following = np.where(beyond < size, rank[np.minimum(beyond, size - 1)], 0)
+        keys = rank[members] * (size + 1) + following
+        again = np.argsort(keys, kind="stable")
+        order[slots], keys = members[again], keys[again]
+        width *= 2
+    return order.tolist()
