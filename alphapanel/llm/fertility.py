@@ -45,6 +45,7 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+SLICE_BYTES = 500_000  # text encoded at a time: its token ids take some ten times as much memory
 
 RESULT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -148,7 +149,7 @@ def score_fertility(docs: DataFrame, vocabulary: str, bands: Mapping[str, tuple[
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, is_byte = _vocabulary(vocabulary)
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", SLICE_BYTES):
             texts = batch.column(batch.num_columns - 1).to_pylist()
             ids = model.encode([t or "" for t in texts], num_threads=1)
             rows = [measure(t, i, is_byte, bands) for t, i in zip(texts, ids)]
