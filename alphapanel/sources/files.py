@@ -10,7 +10,9 @@ folder per symbol) in Parquet by default, or CSV with a header for exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,21 +40,25 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, extra_column
 
     Files may list their columns in any order, miss some (those are NULL) or have
     up to ``extra_columns`` that the schema doesn't know. A header is a row
-    whose cells hold at least half of the schema's column names. The headers, one
-    row per file, are joined back to the files' rows, so any number of files is
-    one scan plan. Text keeps its white space; an empty cell is NULL unless it is quoted.
+    whose cells hold at least half of the schema's column names. Where each file has
+    its columns, one short row per file, is sent to all tasks, so any number of files is
+    one scan plan and their rows are not shuffled. Text keeps its white space; an empty cell is NULL unless it is quoted.
     """
     names = [f.name for f in schema.fields]
     cells = [f"c{i}" for i in range(len(names) + extra_columns)]
+    # Folders may be nested, one per symbol for instance; their names are no columns.
     rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).options(
-        header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"', emptyValue=QUOTED_EMPTY).csv(path).select(
-        F.transform(F.array(*cells), lambda c: F.when(c == QUOTED_EMPTY, "").otherwise(c)).alias("cells"),
+        header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"', emptyValue=QUOTED_EMPTY,
+        recursiveFileLookup=True).csv(path).select(
+        F.array(*[F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)) for c in cells]).alias("cells"),
+        reduce(Column.__add__, [F.when(F.col(c).isin(names), 1).otherwise(0) for c in cells]).alias("known"),
         F.col("_metadata.file_path").alias("file"))
-    known = F.size(F.array_intersect("cells", F.array(*map(F.lit, names))))
-    headers = rows.where(known * 2 >= len(names)).groupBy("file").agg(F.min("cells").alias("header"))
-    named = rows.where(known * 2 < len(names)).join(headers, "file")
-    value = lambda name: F.get("cells", F.nullif(F.array_position("header", F.lit(name)), F.lit(0)) - 1)
-    return named.select(*[value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Counting cells is quick and never too low; only rows that pass are searched for different names.
+    is_header = (F.col("known") * 2 >= len(names)) & (F.size(F.array_intersect("cells", F.array(*map(F.lit, names)))) * 2 >= len(names))
+    headers = rows.where(is_header).groupBy("file").agg(F.min("cells").alias("header")).select(
+        "file", *[(F.nullif(F.array_position("header", F.lit(n)), F.lit(0)) - 1).cast("int").alias(f"at_{i}") for i, n in enumerate(names)])
+    named = rows.where(~is_header).join(F.broadcast(headers), "file")
+    return named.select(*[F.get("cells", F.col(f"at_{i}")).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def read_symbol_files(spark: SparkSession, folder: str, schema: T.StructType, date_columns: tuple[str, ...] = (),

@@ -49,3 +49,20 @@ def test_feed_files_may_order_their_columns_differently(spark, tmp_path):
     got = sorted(map(tuple, read_feed(spark, str(tmp_path), schema).collect()))
     assert got == [("A", " 1 ", 0.1, 'say "hi", ok'), ("A", "2", 1e-7, None), ("B", "3", 2.5, ""), ("B", "4", None, " n "),
                    ("C", "5", 7.0, None)]
+
+
+def test_rows_of_feed_files_are_not_shuffled(spark, tmp_path):
+    # Made-up files, one folder per symbol; without size limits for small tables the join must still send only the headers.
+    for symbol, body in {"A": "code,price\nA,1\n", "B": "price,code\n2,B\n"}.items():
+        (tmp_path / f"symbol={symbol}").mkdir()
+        (tmp_path / f"symbol={symbol}" / "part.csv").write_text(body)
+    schema = T.StructType().add("code", "string").add("price", "double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = read_feed(spark, str(tmp_path), schema)
+        plan = feed._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, feed.collect())) == [("A", 1.0), ("B", 2.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
